@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickframe.plans import market
+from tickframe.plans import ingest, market
 
 JOBS = {
     "trade_summaries": market.trade_summaries,
@@ -27,3 +27,27 @@ JOBS = {
     "bad_ticks": market.bad_ticks,
     "conditions_breakdown": market.conditions_breakdown,
 }
+
+JOBS.update({
+    "trade_ingest_batch": ingest.trade_ingest_batch,
+    "trade_frame_decode": ingest.trade_frame_decode,
+    "trade_rejects": ingest.trade_rejects,
+    "trade_dedup": ingest.trade_dedup,
+    "append_new_trades": ingest.append_new_trades,
+    "trade_archive": ingest.trade_archive,
+    "ingest_counts": ingest.ingest_counts,
+    "tracked_symbol_trades": ingest.tracked_symbol_trades,
+    "frame_replay_report": ingest.frame_replay_report,
+    "conflicting_trade_copies": ingest.conflicting_trade_copies,
+    "news_ingest_batch": ingest.news_ingest_batch,
+    "news_explode": ingest.news_explode,
+    "news_fetch_range": ingest.news_fetch_range,
+    "news_dedup": ingest.news_dedup,
+    "news_rejects": ingest.news_rejects,
+    "news_normalize": ingest.news_normalize,
+    "append_new_news": ingest.append_new_news,
+    "news_archive": ingest.news_archive,
+    "article_revisions": ingest.article_revisions,
+    "feed_duplicate_rate": ingest.feed_duplicate_rate,
+    "news_ingest_counts": ingest.news_ingest_counts,
+})
