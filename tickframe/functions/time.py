@@ -81,3 +81,16 @@ def instant_lit(value: datetime | str) -> Column:
 
 def instant_us(value: datetime | str) -> int:
     return (as_instant(value) - _EPOCH) // timedelta(microseconds=1)
+
+
+def at_or_after(col: str, us: int) -> Column:
+    """``col >= instant`` with the instant as a literal, so Parquet scans can skip row groups."""
+    return F.col(col) >= F.timestamp_micros(F.lit(us))
+
+
+def before(col: str, us: int) -> Column:
+    return F.col(col) < F.timestamp_micros(F.lit(us))
+
+
+def at_or_before(col: str, us: int) -> Column:
+    return F.col(col) <= F.timestamp_micros(F.lit(us))

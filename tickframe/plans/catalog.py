@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickframe.plans import ingest, market
+from tickframe.plans import curation, ingest, market
 
 JOBS = {
     "trade_summaries": market.trade_summaries,
@@ -51,3 +51,22 @@ JOBS.update({
     "feed_duplicate_rate": ingest.feed_duplicate_rate,
     "news_ingest_counts": ingest.news_ingest_counts,
 })
+
+JOBS.update({
+    "refresh_trade_summaries": curation.refresh_trade_summaries,
+    "refresh_news_windows": curation.refresh_news_windows,
+    "refresh_company_events": curation.refresh_company_events,
+    "curate_hourly": curation.curate_hourly,
+    "pending_news": curation.pending_news,
+    "orphan_reactions": curation.orphan_reactions,
+    "quality_report": curation.quality_report,
+    "ingestion_health": curation.ingestion_health,
+    "missing_symbols": curation.missing_symbols,
+    "ingestion_gaps": curation.ingestion_gaps,
+    "late_trades_missed": curation.late_trades_missed,
+    "ingest_latency_quantiles": curation.ingest_latency_quantiles,
+    "trade_size_quantiles": curation.trade_size_quantiles,
+    "news_freshness": curation.news_freshness,
+    "stale_bars": curation.stale_bars,
+    "history_reconciliation": curation.history_reconciliation,
+})
