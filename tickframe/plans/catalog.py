@@ -70,3 +70,8 @@ JOBS.update({
     "stale_bars": curation.stale_bars,
     "history_reconciliation": curation.history_reconciliation,
 })
+
+JOBS.update({
+    "asof_price_at_publication": market.asof_price_at_publication,
+    "price_path_after_news": market.price_path_after_news,
+})

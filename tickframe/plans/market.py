@@ -121,3 +121,15 @@ def bad_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conditions_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.conditions_breakdown(_trades(spark, tables_dir))
+
+
+def asof_price_at_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import asof
+
+    return asof.asof_price_at_publication(_news(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def price_path_after_news(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import asof
+
+    return asof.price_path_after_news(_news(spark, tables_dir), _trades(spark, tables_dir))
