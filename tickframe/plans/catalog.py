@@ -75,3 +75,19 @@ JOBS.update({
     "asof_price_at_publication": market.asof_price_at_publication,
     "price_path_after_news": market.price_path_after_news,
 })
+
+JOBS.update({
+    "category_reactions": market.category_reactions,
+    "news_bursts": market.news_bursts,
+    "syndicated_stories": market.syndicated_stories,
+    "headline_near_duplicates": market.headline_near_duplicates,
+    "co_mention_components": market.co_mention_components,
+    "co_mention_rank": market.co_mention_rank,
+})
+
+JOBS.update({
+    "intraday_volume_profile": market.intraday_volume_profile,
+    "missing_bars": market.missing_bars,
+    "return_correlation": market.return_correlation,
+    "symbol_clusters": market.symbol_clusters,
+})

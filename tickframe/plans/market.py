@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickframe.operators import bars as B
 from tickframe.operators import daily as D
 from tickframe.operators import reactions as R
-from tickframe.session import prepare, scratch_path
+from tickframe.session import checkpoint_dir, prepare, scratch_path
 from tickframe.sources.sinks import read_written, write_table
 from tickframe.sources.tables import read_table
 
@@ -133,3 +133,65 @@ def price_path_after_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickframe.operators import asof
 
     return asof.price_path_after_news(_news(spark, tables_dir), _trades(spark, tables_dir))
+
+
+def category_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import news_analytics as NA
+
+    return NA.category_reactions(news_trade_windows(spark, tables_dir), _news(spark, tables_dir))
+
+
+def news_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import news_analytics as NA
+
+    return NA.news_bursts(_news(spark, tables_dir), 60, 3)
+
+
+def syndicated_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import news_analytics as NA
+
+    return NA.syndicated_stories(_news(spark, tables_dir))
+
+
+def headline_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import news_analytics as NA
+
+    return NA.headline_near_duplicates(_news(spark, tables_dir), 0.9, 24)
+
+
+def co_mention_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import news_analytics as NA
+
+    checkpoint_dir(spark)
+    return NA.co_mention_components(spark, _news(spark, tables_dir))
+
+
+def co_mention_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import news_analytics as NA
+
+    checkpoint_dir(spark)
+    return NA.co_mention_rank(spark, _news(spark, tables_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import profile
+
+    return profile.intraday_volume_profile(_trades(spark, tables_dir))
+
+
+def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import profile
+
+    return profile.missing_bars(read_table(prepare(spark), tables_dir, "watchlist"), _trades(spark, tables_dir))
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import profile
+
+    return profile.return_correlation(spark, bar_returns(spark, tables_dir), 30)
+
+
+def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickframe.operators import profile
+
+    return profile.symbol_clusters(spark, _trades(spark, tables_dir), 5)
