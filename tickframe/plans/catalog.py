@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickframe.plans import curation, ingest, market
+from tickframe.plans import curation, ingest, market, streams
 
 JOBS = {
     "trade_summaries": market.trade_summaries,
@@ -91,3 +91,10 @@ JOBS.update({
     "return_correlation": market.return_correlation,
     "symbol_clusters": market.symbol_clusters,
 })
+
+JOBS.update({
+    "trade_ingest_stream": streams.trade_ingest_stream,
+    "news_ingest_stream": streams.news_ingest_stream,
+    "stream_trade_bars": streams.stream_trade_bars,
+    "stream_news_windows": streams.stream_news_windows,
+})
