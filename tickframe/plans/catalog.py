@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tickframe.plans import curation, ingest, market, streams
+from tickframe.plans import curation, ingest, market, replay, streams
 
 JOBS = {
     "trade_summaries": market.trade_summaries,
@@ -98,3 +98,5 @@ JOBS.update({
     "stream_trade_bars": streams.stream_trade_bars,
     "stream_news_windows": streams.stream_news_windows,
 })
+
+JOBS["replay_rebuild"] = replay.replay_rebuild
