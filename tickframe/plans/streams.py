@@ -51,7 +51,8 @@ def stream_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     checkpoint_dir(spark)
     root = scratch_path(spark, "bar_stream")
-    _run(P.bar_stream(spark, read_table_stream(spark, tables_dir, "trade_ticks"), read_table(spark, tables_dir, "trade_ticks"),
+    _run(P.bar_stream(spark, read_table_stream(spark, tables_dir, "trade_ticks"),
+                      lambda: read_table(spark, tables_dir, "trade_ticks"),
                       f"{root}/bars", f"{root}/_checkpoint", drain=True))
     return read_written(spark, f"{root}/bars", BARS).select(*BAR_COLUMNS)
 
@@ -62,7 +63,8 @@ def stream_news_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     root = scratch_path(spark, "reaction_stream")
     _run(P.reaction_stream(spark, read_table_stream(spark, tables_dir, "news_articles"),
-                           read_table_stream(spark, tables_dir, "trade_ticks"), read_table(spark, tables_dir, "news_articles"),
-                           read_table(spark, tables_dir, "trade_ticks"), f"{root}/reactions", f"{root}/_checkpoint",
+                           read_table_stream(spark, tables_dir, "trade_ticks"),
+                           lambda: read_table(spark, tables_dir, "news_articles"),
+                           lambda: read_table(spark, tables_dir, "trade_ticks"), f"{root}/reactions", f"{root}/_checkpoint",
                            drain=True))
     return read_written(spark, f"{root}/reactions", REACTIONS).drop("created_at")

@@ -30,6 +30,11 @@ from tickframe.schemas import ARTICLES, BARS, REACTIONS, TRADES
 from tickframe.sources.sinks import read_written
 
 
+def _current(table) -> DataFrame:
+    """A stored table as of now: ``table`` may be a DataFrame or a function that reads it afresh."""
+    return table() if callable(table) else table
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, trigger_seconds: int, drain: bool, name: str) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=f"{trigger_seconds} seconds")
@@ -92,7 +97,7 @@ def bar_stream(spark: SparkSession, trade_stream: DataFrame, stored_trades: Data
         span = touched.agg(F.min("_bar_us").alias("lo"), F.max("_bar_us").alias("hi")).first()
         if span["lo"] is None:
             return
-        scope = stored_trades.where(at_or_after("trade_timestamp", span["lo"]) & at_or_before("trade_timestamp", span["hi"] + width))
+        scope = _current(stored_trades).where(at_or_after("trade_timestamp", span["lo"]) & at_or_before("trade_timestamp", span["hi"] + width))
         scope = scope.withColumn("_bar_us", bar_start_us("trade_timestamp", bar_minutes)) \
             .join(touched, ["symbol", "_bar_us"], "left_semi").drop("_bar_us")
         fresh = B.trade_summaries(scope, bar_minutes).withColumn("created_at", F.current_timestamp())
@@ -112,6 +117,8 @@ def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: D
     symbol whose window holds it. Touched articles are recomputed from the
     stored tables and upserted by article id, so a trade that arrives after
     its article still counts and every article keeps exactly one row.
+    ``stored_news`` and ``stored_trades`` may be functions that read the
+    tables afresh for every batch.
     """
     touches = news_stream.select("symbol", F.col("published_at").alias("ts"), F.lit("n").alias("kind"),
                                  F.col("article_id")).unionByName(
@@ -125,16 +132,16 @@ def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: D
         if span["lo"] is not None:
             lo = span["lo"] - post_minutes * MICROS_PER_MINUTE
             hi = span["hi"] + pre_minutes * MICROS_PER_MINUTE
-            near = stored_news.where(at_or_after("published_at", lo) & at_or_before("published_at", hi)).select(
+            near = _current(stored_news).where(at_or_after("published_at", lo) & at_or_before("published_at", hi)).select(
                 "article_id", "symbol", epoch_us("published_at").alias("_t"))
             hit = near.join(trade_touch.withColumnRenamed("symbol", "_s"),
                             (near["symbol"] == F.col("_s")) & (F.col("_ts") >= F.col("_t") - F.lit(pre_minutes * MICROS_PER_MINUTE))
                             & (F.col("_ts") <= F.col("_t") + F.lit(post_minutes * MICROS_PER_MINUTE)), "left_semi")
             ids = ids.unionByName(hit.select("article_id"))
-        articles = stored_news.join(ids.distinct(), "article_id", "left_semi")
+        articles = _current(stored_news).join(ids.distinct(), "article_id", "left_semi")
         if articles.isEmpty():
             return
-        fresh = R.news_trade_windows(articles, stored_trades, pre_minutes, post_minutes) \
+        fresh = R.news_trade_windows(articles, _current(stored_trades), pre_minutes, post_minutes) \
             .withColumn("created_at", F.current_timestamp())
         upsert_partitions(spark, table_path, REACTIONS, fresh, ["news_id"], "pub_date",
                           F.to_date("published_at"))
