@@ -30,15 +30,14 @@ def epoch_us(ts: Column | str) -> Column:
 
 
 def floor_us(us: Column, step_us: int) -> Column:
-    """Largest multiple of ``step_us`` not above ``us`` (also for instants before 1970)."""
-    return F.floor(us / F.lit(step_us)).cast("long") * F.lit(step_us)
+    """Largest multiple of ``step_us`` not above ``us`` (also before 1970), in exact long arithmetic."""
+    return us - F.pmod(us, F.lit(step_us))
 
 
 def bar_start_us(ts: Column | str, minutes: int) -> Column:
     us = epoch_us(ts)
     hour = floor_us(us, MICROS_PER_HOUR)
-    minute = F.floor((us - hour) / F.lit(MICROS_PER_MINUTE)).cast("long")
-    return hour + F.floor(minute / F.lit(minutes)).cast("long") * F.lit(minutes * MICROS_PER_MINUTE)
+    return hour + floor_us(floor_us(us - hour, MICROS_PER_MINUTE), minutes * MICROS_PER_MINUTE)
 
 
 def bar_start(ts: Column | str, minutes: int) -> Column:

@@ -1,66 +1,131 @@
 """Market reaction around news: trades before and after each article.
 
 The pre window of an article published at ``t`` is ``[t - pre, t)`` and the
-post window ``[t, t + post]``, closed at both ends. Spark has no range join,
-so the join is an equi-join on ``(symbol, time bucket)`` with the exact range
-as an extra condition: buckets are as wide as the widest window span, so an
-article touches at most two of them and every trade lies in exactly one.
-
-Trades are first collapsed to one row per (symbol, second, on-the-second
-flag). Articles carry whole-second publication times, so for them every
-window boundary falls on a second boundary and the flag decides the closed
-upper end exactly. That caps the work per article at two rows per second of
-window, however dense the trading, and a hot symbol no longer multiplies the
-join. Articles with sub-second publication times (none come from the feed,
-whose times are epoch seconds) are matched against raw trades instead, so the
-result stays exact for any input.
+post window ``[t, t + post]``, closed at both ends. Window statistics are
+differences of cumulative sums: with C(<x) the count, volume and notional of
+a symbol's trades before x and C(<=x) those at or before x,
+
+    pre  = C(<t) - C(<t - pre)        post = C(<=t + post) - C(<t)
+
+Cumulative sums at the query instants come from one sorted pass per
+(symbol, UTC hour) in which query instants are interleaved with that hour's
+trades, plus the totals of all earlier hours from a per-(symbol, hour)
+table. The work is linear in trades plus articles: no article is paired
+with the trades of its window, a busy symbol is split by hour, and any
+window length costs the same. Sums are exact integer-unit decimals, so the
+differences are exact too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.decimals import from_units, notional_units, pct_change_units, units, vwap_change_pct, vwap_from_sums
-from tickframe.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, epoch_us, floor_us
+from tickframe.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_us, floor_us
+
+_INT = T.DecimalType(38, 0)
+# Sort rank of rows sharing one instant: "before x" queries, then trades, then "at or before x" queries.
+_BEFORE, _TRADE, _AT_OR_BEFORE = 0, 1, 2
+
 
 def _zero_int():
-    return F.lit(0).cast(T.DecimalType(38, 0))
+    return F.lit(0).cast(_INT)
 
 
-def trade_points(trades: DataFrame, per_second: bool = True) -> DataFrame:
-    """Trades as (symbol, instant, count, volume units, notional units) rows.
+def cumulative_at(points: DataFrame, trades: DataFrame) -> DataFrame:
+    """Cumulative count, volume and notional of a symbol's trades up to each query instant.
 
-    With ``per_second`` the rows are collapsed per (symbol, second, whether the
-    trade is exactly on the second); the instant of an off-second group is the
-    middle of its second, which compares with any whole-second bound exactly
-    as each of its trades would.
+    ``points`` has ``pid``, ``symbol``, ``q_us`` and ``inclusive``; the sums
+    cover trades with time < q_us, or <= q_us when ``inclusive``. Returns
+    ``pid``, ``cnt``, ``vu`` (1e-4 units), ``nu`` (1e-8 units); a point
+    without an instant gets no row.
     """
     us = epoch_us("trade_timestamp")
-    base = trades.select(
-        "symbol", us.alias("_us"),
-        units("volume").alias("_vu"), notional_units("price", "volume").alias("_nu"),
-    )
-    if not per_second:
-        return base.select("symbol", F.col("_us").alias("rep_us"), F.lit(1).cast("long").alias("cnt"),
-                           F.col("_vu").alias("vu"), F.col("_nu").alias("nu"))
-    sec = floor_us(F.col("_us"), MICROS_PER_SECOND)
-    rep = F.when(F.col("_us") == sec, sec).otherwise(sec + F.lit(MICROS_PER_SECOND // 2))
-    return base.groupBy("symbol", rep.alias("rep_us")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("_vu").alias("vu"), F.sum("_nu").alias("nu"))
+    t = trades.select(
+        "symbol", us.alias("_us"), floor_us(us, MICROS_PER_HOUR).alias("_h"), F.lit(_TRADE).alias("_k"),
+        F.lit(None).cast(points.schema["pid"].dataType).alias("pid"), F.lit(1).cast("long").alias("cnt"),
+        units("volume").alias("vu"), notional_units("price", "volume").alias("nu"))
+    p = points.where(F.col("q_us").isNotNull()).select(
+        "symbol", F.col("q_us").alias("_us"), floor_us(F.col("q_us"), MICROS_PER_HOUR).alias("_h"),
+        F.when(F.col("inclusive"), F.lit(_AT_OR_BEFORE)).otherwise(F.lit(_BEFORE)).alias("_k"), "pid",
+        F.lit(0).cast("long").alias("cnt"), _zero_int().alias("vu"), _zero_int().alias("nu"))
+    w = Window.partitionBy("symbol", "_h").orderBy("_us", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    in_hour = t.unionByName(p).select(
+        "pid", "symbol", "_h", "_k", F.sum("cnt").over(w).alias("_c"), F.sum("vu").over(w).alias("_v"),
+        F.sum("nu").over(w).alias("_n")).where(F.col("_k") != _TRADE)
+    # Totals of every earlier hour: hour rows sorted per symbol, query hours placed before their own hour's total.
+    hours = t.groupBy("symbol", "_h").agg(F.sum("cnt").alias("cnt"), F.sum("vu").alias("vu"), F.sum("nu").alias("nu")) \
+        .withColumn("_k", F.lit(1))
+    wanted = p.select("symbol", "_h").distinct().select(
+        "symbol", "_h", F.lit(0).cast("long").alias("cnt"), _zero_int().alias("vu"), _zero_int().alias("nu"),
+        F.lit(0).alias("_k"))
+    wh = Window.partitionBy("symbol").orderBy("_h", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    before = hours.unionByName(wanted).select(
+        "symbol", "_h", "_k", F.sum("cnt").over(wh).alias("_pc"), F.sum("vu").over(wh).alias("_pv"),
+        F.sum("nu").over(wh).alias("_pn")).where(F.col("_k") == 0).drop("_k")
+    both = in_hour.join(before, ["symbol", "_h"], "left")
+    return both.select(
+        "pid", (F.col("_c") + F.coalesce(F.col("_pc"), F.lit(0).cast("long"))).alias("cnt"),
+        (F.col("_v") + F.coalesce(F.col("_pv"), _zero_int())).cast(_INT).alias("vu"),
+        (F.col("_n") + F.coalesce(F.col("_pn"), _zero_int())).cast(_INT).alias("nu"))
+
+
+def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: list[str],
+                span: tuple[int, int] | None = None) -> DataFrame:
+    """Per article row (identified by ``keys``), count, volume and notional in each window.
+
+    ``articles`` needs ``symbol`` and ``t_us``; ``windows`` lists (pre, post)
+    minutes, as integers or as per-row integer columns. Output columns per
+    window i: ``pre_cnt_i``, ``pre_vu_i``, ``pre_nu_i``, ``post_cnt_i``,
+    ``post_vu_i``, ``post_nu_i`` (zeros when empty). Every article row
+    appears once, with or without trades nearby; a side whose size is NULL
+    holds no trades. ``span`` is accepted for callers that know the largest
+    window; it is not needed.
+    """
+    art = articles.select(*keys, "symbol", "t_us").withColumn("_row", F.monotonically_increasing_id())
+    minutes = lambda m: (m if isinstance(m, F.Column) else F.lit(m)).cast("long") * F.lit(MICROS_PER_MINUTE)
+    queries = [F.struct(F.lit("mid").alias("role"), F.col("t_us").alias("q_us"), F.lit(False).alias("inclusive"))]
+    for i, (pre, post) in enumerate(windows):
+        queries.append(F.struct(F.lit(f"lo{i}").alias("role"), (F.col("t_us") - minutes(pre)).alias("q_us"),
+                                F.lit(False).alias("inclusive")))
+        queries.append(F.struct(F.lit(f"hi{i}").alias("role"), (F.col("t_us") + minutes(post)).alias("q_us"),
+                                F.lit(True).alias("inclusive")))
+    pts = art.select("_row", "symbol", F.explode(F.array(*queries)).alias("_q")).select(
+        F.struct("_row", F.col("_q.role").alias("role")).alias("pid"), "symbol", "_q.q_us", "_q.inclusive")
+    cum = cumulative_at(pts, trades).select(F.col("pid._row").alias("_row"), F.col("pid.role").alias("role"),
+                                            "cnt", "vu", "nu")
+    roles = ["mid"] + [f"{r}{i}" for i in range(len(windows)) for r in ("lo", "hi")]
+    wide = cum.groupBy("_row").agg(*[
+        F.max(F.when(F.col("role") == r, F.col(c))).alias(f"{c}_{r}") for r in roles for c in ("cnt", "vu", "nu")])
+    joined = art.join(wide, "_row", "left")
+    out = [F.col(k) for k in keys] + [F.col("symbol"), F.col("t_us")]
+    for i in range(len(windows)):
+        for c in ("cnt", "vu", "nu"):
+            mid, lo, hi = F.col(f"{c}_mid"), F.col(f"{c}_lo{i}"), F.col(f"{c}_hi{i}")
+            zero = F.lit(0).cast("long") if c == "cnt" else _zero_int()
+            pre = F.coalesce(mid - lo, zero)
+            post = F.coalesce(hi - mid, zero)
+            if c != "cnt":
+                pre, post = pre.cast(_INT), post.cast(_INT)
+            out += [pre.alias(f"pre_{c}_{i}"), post.alias(f"post_{c}_{i}")]
+    return joined.select(*out)
 
 
 def _bucket_join(articles: DataFrame, points: DataFrame, lo_us: int, hi_us: int, how: str) -> DataFrame:
-    """Pairs of articles and trade points with ``t + lo <= instant <= t + hi``, same symbol."""
+    """Pairs of articles and trades with ``t + lo <= instant <= t + hi``, same symbol.
+
+    An equi-join on (symbol, time bucket) with the exact range as an extra
+    condition; buckets are as wide as the range, so an article touches at
+    most two of them and each trade lies in exactly one.
+    """
     width = hi_us - lo_us
     a = articles.withColumn(
         "_bucket",
-        F.explode(F.sequence(
-            F.floor((F.col("t_us") + F.lit(lo_us)) / F.lit(width)).cast("long"),
-            F.floor((F.col("t_us") + F.lit(hi_us)) / F.lit(width)).cast("long"))))
-    p = points.withColumn("_bucket", F.floor(F.col("rep_us") / F.lit(width)).cast("long")) \
-        .withColumnRenamed("symbol", "_psymbol")
+        F.explode(F.sequence(floor_us(F.col("t_us") + F.lit(lo_us), width),
+                             floor_us(F.col("t_us") + F.lit(hi_us), width), F.lit(width))))
+    p = points.withColumn("_bucket", floor_us(F.col("rep_us"), width)).withColumnRenamed("symbol", "_psymbol")
     cond = (
         (a["symbol"] == p["_psymbol"]) & (a["_bucket"] == p["_bucket"])
         & (p["rep_us"] >= a["t_us"] + F.lit(lo_us)) & (p["rep_us"] <= a["t_us"] + F.lit(hi_us))
@@ -68,52 +133,6 @@ def _bucket_join(articles: DataFrame, points: DataFrame, lo_us: int, hi_us: int,
     return a.join(p, cond, how).drop(p["_bucket"]).drop(a["_bucket"]).drop("_psymbol")
 
 
-def _has_sub_second(articles: DataFrame) -> bool:
-    """Cheap driver-side probe: does any article carry a sub-second publication time?"""
-    if articles.isStreaming:
-        return False
-    return bool(articles.where(F.col("t_us") % F.lit(MICROS_PER_SECOND) != 0).limit(1).count())
-
-
-def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: list[str],
-                span: tuple[int, int] | None = None) -> DataFrame:
-    """Per article row (identified by ``keys``), count, volume and notional in each window.
-
-    ``articles`` needs ``symbol`` and ``t_us``; ``windows`` lists (pre, post)
-    minutes, as integers or as per-row integer columns (then ``span`` gives the
-    largest (pre, post) they take). Output columns per window i: ``pre_cnt_i``, ``pre_vu_i``,
-    ``pre_nu_i``, ``post_cnt_i``, ``post_vu_i``, ``post_nu_i`` (zeros when empty).
-    Every article row appears once, with or without trades nearby.
-    """
-    if span is None:
-        span = (max(pre for pre, _ in windows), max(post for _, post in windows))
-    lo = -span[0] * MICROS_PER_MINUTE
-    hi = span[1] * MICROS_PER_MINUTE
-    art = articles.select(*keys, "symbol", "t_us")
-    if _has_sub_second(art):
-        whole = art.where(F.col("t_us") % F.lit(MICROS_PER_SECOND) == 0)
-        frac = art.where(F.col("t_us") % F.lit(MICROS_PER_SECOND) != 0)
-        joined = _bucket_join(whole, trade_points(trades), lo, hi, "left").unionByName(
-            _bucket_join(frac, trade_points(trades, per_second=False), lo, hi, "left"))
-    else:
-        joined = _bucket_join(art, trade_points(trades), lo, hi, "left")
-    aggs = []
-    for i, (pre, post) in enumerate(windows):
-        t = F.col("t_us")
-        r = F.col("rep_us")
-        pre_us = (pre if isinstance(pre, F.Column) else F.lit(pre)).cast("long") * F.lit(MICROS_PER_MINUTE)
-        post_us = (post if isinstance(post, F.Column) else F.lit(post)).cast("long") * F.lit(MICROS_PER_MINUTE)
-        in_pre = (r >= t - pre_us) & (r < t)
-        in_post = (r >= t) & (r <= t + post_us)
-        for side, cond in (("pre", in_pre), ("post", in_post)):
-            aggs += [
-                F.coalesce(F.sum(F.when(cond, F.col("cnt"))), F.lit(0)).cast("long").alias(f"{side}_cnt_{i}"),
-                F.coalesce(F.sum(F.when(cond, F.col("vu"))), _zero_int()).alias(f"{side}_vu_{i}"),
-                F.coalesce(F.sum(F.when(cond, F.col("nu"))), _zero_int()).alias(f"{side}_nu_{i}"),
-            ]
-    return joined.groupBy(*keys, "symbol", "t_us").agg(*aggs)
-
-
 def reaction_columns(i: int, with_volume_change: bool = True) -> list:
     """Contract columns for window i from the sums of ``window_sums``."""
     pre_n, pre_v = F.col(f"pre_nu_{i}"), F.col(f"pre_vu_{i}")
