@@ -156,13 +156,14 @@ def news_freshness(news: DataFrame, late_after_s: int = 1800, accuracy: int = 10
 def stale_bars(history: DataFrame, trades: DataFrame) -> DataFrame:
     """Stored bars that differ from a recomputation over the trades of their own interval.
 
-    Each stored bar is matched to trades with an equi-join on (symbol, time
-    bucket) plus its exact ``[window_start, window_end)`` range, buckets being
+    Stored bars are unique by (symbol, window_start, window_end). Each is
+    matched to trades with an equi-join on (symbol, time bucket) plus its
+    exact ``[window_start, window_end)`` range, buckets being
     as wide as the widest stored bar; the trade scan is limited to the stored
     bars' time span by literal bounds that reach the Parquet reader.
     """
-    rows = history.withColumn("_row", F.monotonically_increasing_id()).withColumns({
-        "_s": epoch_us("window_start"), "_e": epoch_us("window_end")})
+    keys = ["symbol", "window_start", "window_end"]
+    rows = history.withColumns({"_s": epoch_us("window_start"), "_e": epoch_us("window_end")})
     span = rows.agg(F.max(F.col("_e") - F.col("_s")).alias("w"), F.min("_s").alias("lo"), F.max("_e").alias("hi")).first()
     width = max(int(span["w"] or 1), 1)
     lo, hi = span["lo"], span["hi"]
@@ -172,20 +173,20 @@ def stale_bars(history: DataFrame, trades: DataFrame) -> DataFrame:
     t = t.select(F.col("symbol").alias("_tsym"), "price", "volume", "trade_timestamp",
                  epoch_us("trade_timestamp").alias("_us"))
     t = t.withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-    keys = rows.select("_row", "symbol", "_s", "_e").withColumn(
+    spans = rows.select(*keys, "_s", "_e").withColumn(
         "_b", F.explode(F.sequence(F.floor(F.col("_s") / F.lit(width)).cast("long"),
                                    F.floor((F.col("_e") - 1) / F.lit(width)).cast("long"))))
-    pairs = keys.join(t, (keys["symbol"] == t["_tsym"]) & (keys["_b"] == t["_b"])
-                      & (t["_us"] >= keys["_s"]) & (t["_us"] < keys["_e"]))
-    fresh = pairs.groupBy("_row").agg(*bar_aggregates("fresh_")).select(
-        "_row",
+    pairs = spans.join(t, (spans["symbol"] == t["_tsym"]) & (spans["_b"] == t["_b"])
+                       & (t["_us"] >= spans["_s"]) & (t["_us"] < spans["_e"]))
+    fresh = pairs.groupBy(*keys).agg(*bar_aggregates("fresh_")).select(
+        *keys,
         F.col("fresh_open_price").cast(PRICE).alias("fresh_open_price"),
         F.col("fresh_close_price").cast(PRICE).alias("fresh_close_price"),
         F.col("fresh_high_price").cast(PRICE).alias("fresh_high_price"),
         F.col("fresh_low_price").cast(PRICE).alias("fresh_low_price"),
         "fresh_total_volume", "fresh_trade_count",
         vwap_from_sums(F.col("fresh__notional_u"), F.col("fresh__volume_u")).alias("fresh_vwap"))
-    both = rows.join(fresh, "_row", "left").withColumn(
+    both = rows.join(fresh, keys, "left").withColumn(
         "fresh_trade_count", F.coalesce(F.col("fresh_trade_count"), F.lit(0).cast("long")))
     compared = ["open_price", "close_price", "high_price", "low_price", "total_volume", "trade_count", "vwap"]
     differs = None

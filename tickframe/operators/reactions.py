@@ -74,17 +74,18 @@ def cumulative_at(points: DataFrame, trades: DataFrame) -> DataFrame:
 
 def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: list[str],
                 span: tuple[int, int] | None = None) -> DataFrame:
-    """Per article row (identified by ``keys``), count, volume and notional in each window.
-
-    ``articles`` needs ``symbol`` and ``t_us``; ``windows`` lists (pre, post)
-    minutes, as integers or as per-row integer columns. Output columns per
-    window i: ``pre_cnt_i``, ``pre_vu_i``, ``pre_nu_i``, ``post_cnt_i``,
-    ``post_vu_i``, ``post_nu_i`` (zeros when empty). Every article row
-    appears once, with or without trades nearby; a side whose size is NULL
-    holds no trades. ``span`` is accepted for callers that know the largest
-    window; it is not needed.
+    """Per article row, count, volume and notional in each window.
+
+    ``keys`` must identify the rows of ``articles`` (they are compared
+    null-safely); ``articles`` also needs ``symbol`` and ``t_us``.
+    ``windows`` lists (pre, post) minutes, as integers or as per-row integer
+    columns. Output columns per window i: ``pre_cnt_i``, ``pre_vu_i``,
+    ``pre_nu_i``, ``post_cnt_i``, ``post_vu_i``, ``post_nu_i`` (zeros when
+    empty). Every article row appears once, with or without trades nearby; a
+    side whose size is NULL holds no trades. ``span`` is accepted for callers
+    that know the largest window; it is not needed.
     """
-    art = articles.select(*keys, "symbol", "t_us").withColumn("_row", F.monotonically_increasing_id())
+    art = articles.select(*keys, "symbol", "t_us")
     minutes = lambda m: (m if isinstance(m, F.Column) else F.lit(m)).cast("long") * F.lit(MICROS_PER_MINUTE)
     queries = [F.struct(F.lit("mid").alias("role"), F.col("t_us").alias("q_us"), F.lit(False).alias("inclusive"))]
     for i, (pre, post) in enumerate(windows):
@@ -92,14 +93,15 @@ def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: lis
                                 F.lit(False).alias("inclusive")))
         queries.append(F.struct(F.lit(f"hi{i}").alias("role"), (F.col("t_us") + minutes(post)).alias("q_us"),
                                 F.lit(True).alias("inclusive")))
-    pts = art.select("_row", "symbol", F.explode(F.array(*queries)).alias("_q")).select(
-        F.struct("_row", F.col("_q.role").alias("role")).alias("pid"), "symbol", "_q.q_us", "_q.inclusive")
-    cum = cumulative_at(pts, trades).select(F.col("pid._row").alias("_row"), F.col("pid.role").alias("role"),
+    pts = art.select(F.struct(*keys).alias("_key"), "symbol", F.explode(F.array(*queries)).alias("_q")).select(
+        F.struct("_key", F.col("_q.role").alias("role")).alias("pid"), "symbol", "_q.q_us", "_q.inclusive")
+    cum = cumulative_at(pts, trades).select(F.col("pid._key").alias("_key"), F.col("pid.role").alias("role"),
                                             "cnt", "vu", "nu")
     roles = ["mid"] + [f"{r}{i}" for i in range(len(windows)) for r in ("lo", "hi")]
-    wide = cum.groupBy("_row").agg(*[
+    wide = cum.groupBy("_key").agg(*[
         F.max(F.when(F.col("role") == r, F.col(c))).alias(f"{c}_{r}") for r in roles for c in ("cnt", "vu", "nu")])
-    joined = art.join(wide, "_row", "left")
+    keyed = art.withColumn("_key", F.struct(*keys))
+    joined = keyed.join(wide, keyed["_key"].eqNullSafe(wide["_key"]), "left").drop(wide["_key"])
     out = [F.col(k) for k in keys] + [F.col("symbol"), F.col("t_us")]
     for i in range(len(windows)):
         for c in ("cnt", "vu", "nu"):
@@ -208,21 +210,25 @@ def event_trades(news: DataFrame, trades: DataFrame, pre_minutes: int = 15, post
 def stale_reactions(history: DataFrame, trades: DataFrame) -> DataFrame:
     """Stored reaction rows whose values differ from a recomputation over the current trades.
 
-    Each stored row is recomputed with its own window sizes, taken as columns
-    in the window conditions; the join spans the largest sizes present, read
-    with one small aggregate. Repeated rows are kept apart by a row id.
+    Fresh statistics depend only on (symbol, published_at, window sizes), so
+    they are computed once per distinct such tuple, with the sizes taken as
+    per-row window columns, and matched back null-safely; repeated rows are
+    each compared.
     """
-    rows = history.withColumn("_row", F.monotonically_increasing_id()) \
-        .withColumn("t_us", epoch_us("published_at"))
-    span = rows.agg(F.max("pre_window_minutes").alias("pre"), F.max("post_window_minutes").alias("post")).first()
-    pre_max = max(int(span["pre"] or 0), 0)
-    post_max = max(int(span["post"] or 0), 0)
-    sums = window_sums(rows, trades, [(F.col("pre_window_minutes"), F.col("post_window_minutes"))],
-                       ["_row", "pre_window_minutes", "post_window_minutes"], span=(pre_max, max(post_max, 1)))
+    spec = ["symbol", "published_at", "pre_window_minutes", "post_window_minutes"]
+    distinct = history.select(*spec).distinct().withColumns(
+        {"t_us": epoch_us("published_at"), "_symbol_key": F.col("symbol")})
+    sums = window_sums(distinct, trades, [(F.col("pre_window_minutes"), F.col("post_window_minutes"))],
+                       ["_symbol_key", "published_at", "pre_window_minutes", "post_window_minutes"])
     names = ["pre_trade_count", "pre_total_volume", "pre_vwap", "post_trade_count", "post_total_volume",
              "post_vwap", "price_change_pct", "volume_change_pct"]
-    fresh = sums.select("_row", *[c.alias("fresh_" + n) for c, n in zip(reaction_columns(0), names)])
-    both = rows.join(fresh, "_row")
+    fresh = sums.select(*[F.col(c).alias("_f_" + c) for c in spec],
+                        *[c.alias("fresh_" + n) for c, n in zip(reaction_columns(0), names)])
+    cond = None
+    for c in spec:
+        e = history[c].eqNullSafe(fresh["_f_" + c])
+        cond = e if cond is None else cond & e
+    both = history.join(fresh, cond, "left")
     differs = None
     for c in names:
         d = ~F.col(c).eqNullSafe(F.col("fresh_" + c))
