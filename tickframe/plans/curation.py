@@ -83,14 +83,18 @@ def upsert_partitions(spark: SparkSession, path: str, schema, fresh: DataFrame,
                       part_col: str, part_expr) -> None:
     """Upsert ``fresh`` into the Parquet table at ``path``, rewriting only the partitions it touches.
 
-    The merged partitions are checkpointed before the overwrite because they
-    are read from the same location.
+    The fresh rows are checkpointed once (they feed the partition list and the
+    merge), and the merged partitions are checkpointed before the overwrite
+    because they are read from the same location.
     """
-    fresh = fresh.withColumn(part_col, part_expr)
+    fresh = fresh.withColumn(part_col, part_expr).checkpoint()
     full = T.StructType(list(schema.fields) + [T.StructField(part_col, T.DateType())])
     current = read_written(spark, path, full)
-    touched = fresh.select(part_col).distinct()
-    kept = current.join(touched, part_col, "left_semi").join(fresh.select(*keys), keys, "left_anti")
+    # The dates a refresh touches are few (its lookback); as literals they prune the partitions read.
+    touched = [r[0] for r in fresh.select(part_col).distinct().collect()]
+    if not touched:
+        return
+    kept = current.where(F.col(part_col).isin(touched)).join(fresh.select(*keys), keys, "left_anti")
     merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged.write.mode("overwrite").partitionBy(part_col).parquet(path)
