@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.joins import bounded_broadcast
 from tickframe.functions.time import utc_date
 from tickframe.schemas import MAX_SYMBOL_CHARS, PRICE, VOLUME
 
@@ -249,5 +248,6 @@ def tracked_symbol_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     The watchlist is a configured list of tracked names; after a size check it
     is broadcast, so the trades are filtered where they are read.
     """
-    symbols = bounded_broadcast(watchlist.select("symbol").where(F.col("symbol").isNotNull()).distinct())
-    return trades.join(symbols, "symbol", "left_semi").select(*trades.columns)
+    from tickframe.operators.filters import for_symbols
+
+    return for_symbols(trades, watchlist).select(*trades.columns)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.time import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, at_or_after, at_or_before, before, epoch_us, instant_lit,
-    instant_us,
+    MICROS_PER_MINUTE, at_or_after, at_or_before, before, epoch_us, instant_lit, instant_us,
 )
 from tickframe.operators import bars as B
+from tickframe.operators.filters import lookback_cutoff_us
 from tickframe.operators import daily as D
 from tickframe.operators import quality as Q
 from tickframe.operators import reactions as R
@@ -46,17 +46,11 @@ def resolve_as_of(spark: SparkSession, as_of: datetime | str | None = None) -> d
 
 
 def bar_cutoff_us(as_of: datetime | str, lookback_minutes: int, bar_minutes: int, align: bool) -> int:
-    cut = instant_us(as_of) - lookback_minutes * MICROS_PER_MINUTE
-    if not align:
-        return cut
-    hour = (cut // MICROS_PER_HOUR) * MICROS_PER_HOUR
-    minute = (cut - hour) // MICROS_PER_MINUTE
-    return hour + (minute // bar_minutes) * bar_minutes * MICROS_PER_MINUTE
+    return lookback_cutoff_us(as_of, lookback_minutes, bar_minutes if align else None)
 
 
 def day_cutoff_us(as_of: datetime | str, lookback_days: int, align: bool) -> int:
-    cut = instant_us(as_of) - lookback_days * MICROS_PER_DAY
-    return (cut // MICROS_PER_DAY) * MICROS_PER_DAY if align else cut
+    return lookback_cutoff_us(as_of, lookback_days * 24 * 60, 24 * 60 if align else None)
 
 
 def recent_bars(trades: DataFrame, as_of, lookback_minutes: int = 120, bar_minutes: int = 5,

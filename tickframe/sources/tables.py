@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_table_since(spark: SparkSession, tables_dir: str, name: str, column: str, since_us: int) -> DataFrame:
+    """Scan of a table restricted to ``column >= since``; the bound reaches the Parquet reader."""
+    from tickframe.functions.time import at_or_after
+
+    return read_table(spark, tables_dir, name).where(at_or_after(column, since_us))
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
