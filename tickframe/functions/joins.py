@@ -20,3 +20,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition ``df`` over all cores when it arrives in fewer partitions than that.
+
+    Meant for CPU-heavy per-row work (JSON decoding) on inputs stored as a few
+    large files: one file with one row group is read by one task. Large
+    inputs, already split into many partitions, pass through unchanged.
+    Hashing on ``keys`` keeps the split deterministic for task retries.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

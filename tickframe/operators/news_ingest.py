@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.joins import bounded_broadcast
+from tickframe.functions.joins import bounded_broadcast, spread
 from tickframe.functions.time import utc_date
 from tickframe.schemas import MAX_CATEGORY_CHARS, MAX_SOURCE_CHARS
 
@@ -45,7 +45,7 @@ def explode_responses(responses: DataFrame) -> DataFrame:
     """
     v = F.try_parse_json("payload")
     arr = F.try_variant_get(v, "$", "array<variant>")
-    exploded = responses.select("response_id", "symbol", "fetched_at", F.posexplode(arr).alias("pos", "_e"))
+    exploded = spread(responses, "response_id").select("response_id", "symbol", "fetched_at", F.posexplode(arr).alias("pos", "_e"))
     e = F.col("_e")
     seconds = F.coalesce(_get(e, "datetime", "decimal(38,6)"),
                          _get(e, "datetime", "string").try_cast(T.DecimalType(38, 6)))

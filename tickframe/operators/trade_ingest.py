@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.functions.joins import spread
 from tickframe.functions.time import utc_date
 from tickframe.schemas import MAX_SYMBOL_CHARS, PRICE, VOLUME
 
@@ -47,9 +48,12 @@ def _field_text(element: Column, name: str) -> Column:
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Frames with their parsed payload: ``_v`` (NULL when not JSON), ``_is_object``, ``_type``."""
+    frames = spread(frames, "frame_seq")
     v = F.try_parse_json("payload")
+    # A payload that parses and opens with a brace is an object; this avoids deriving its full schema.
+    is_object = F.col("_v").isNotNull() & F.ltrim(F.col("payload")).startswith("{")
     return frames.withColumn("_v", v).withColumns({
-        "_is_object": F.coalesce(_json_type(F.col("_v")).startswith("OBJECT"), F.lit(False)),
+        "_is_object": F.coalesce(is_object, F.lit(False)),
         "_type": F.try_variant_get(F.col("_v"), "$.type", "string"),
     })
 
@@ -64,16 +68,17 @@ def trade_elements(frames: DataFrame) -> DataFrame:
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
     exploded = parsed.select("frame_seq", "received_at", F.posexplode(data).alias("pos", "_e"))
     e = F.col("_e")
-    c_type = _json_type(F.try_variant_get(e, "$.c", "variant"))
+    c_items = F.try_variant_get(e, "$.c", "array<variant>")
+    c_any = F.try_variant_get(e, "$.c", "array<string>")
+    all_strings = F.forall(c_items, lambda x: F.schema_of_variant(x) == "STRING")
     return exploded.select(
         "frame_seq", F.col("pos").cast("int").alias("pos"), "received_at",
         _field_text(e, "s").alias("s"), _field_text(e, "p").alias("p"),
         _field_text(e, "v").alias("v"), _field_text(e, "t").alias("t"),
-        F.when(c_type.isin("ARRAY<STRING>", "ARRAY<VOID>"),
-               F.try_variant_get(e, "$.c", "array<string>")).alias("c"),
+        F.when(c_items.isNotNull() & all_strings, c_any).alias("c"),
         F.coalesce(_is_number(F.try_variant_get(e, "$.p", "variant")), F.lit(False)).alias("_p_num"),
         F.coalesce(_is_number(F.try_variant_get(e, "$.v", "variant")), F.lit(False)).alias("_v_num"),
-        F.when(c_type.startswith("ARRAY"), F.try_variant_get(e, "$.c", "array<string>")).alias("_c_any"),
+        F.when(c_items.isNotNull(), c_any).alias("_c_any"),
     )
 
 

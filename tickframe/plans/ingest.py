@@ -161,7 +161,8 @@ def archive_news(spark: SparkSession, rows: DataFrame, path: str) -> None:
         kept = old.join(touched, ["fetch_date", "symbol"], "left_semi").join(rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns)).checkpoint()
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy("fetch_date", "symbol").json(path)
+    # One writer per (fetch date, symbol): a poll's articles per symbol are few, so this avoids many tiny files.
+    merged.repartition("fetch_date", "symbol").write.mode("overwrite").partitionBy("fetch_date", "symbol").json(path)
 
 
 def ingest_news_responses(spark: SparkSession, responses: DataFrame, watchlist: DataFrame, stored: DataFrame,
