@@ -1,16 +1,12 @@
-"""Writing tables: append, keyed upsert and partition-replacing archives.
+"""Writing and reading back tables written by the jobs.
 
-Parquet has no MERGE, so an upsert rewrites only the partitions it touches:
-the untouched rows of those partitions are carried over with a left-anti join
-on the key and the partitions are replaced with dynamic partition overwrite.
-Reruns with the same input produce the same files' contents, which makes a
-retried job harmless.
+Keyed upserts (``plans.curation.upsert_partitions``) and per-batch archives
+(``plans.ingest``) build on these helpers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,34 +30,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def append_new(spark: SparkSession, rows: DataFrame, existing: DataFrame, keys: list[str], path: str,
-               partition_by: list[str] | None = None) -> DataFrame:
-    """Append the rows whose key is not in ``existing`` to the table at ``path``; returns those rows.
-
-    ``existing`` is the stored table as a DataFrame (it may span several
-    locations); the anti join on the key is what makes a rerun add nothing.
-    """
-    new = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-    write_table(new, path, partition_by, mode="append")
-    return new
-
-
-def upsert(spark: SparkSession, current: DataFrame, fresh: DataFrame, keys: list[str], path: str,
-           partition_by: list[str]) -> None:
-    """Replace rows of ``current`` by key with ``fresh`` and write only the partitions touched.
-
-    ``path`` must not be a location ``current`` is read from: the merged
-    partitions are materialised first (left-anti plus union) and written with
-    dynamic partition overwrite.
-    """
-    touched = fresh.select(*partition_by).distinct()
-    kept = current.join(touched, partition_by, "left_semi").join(fresh.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(fresh)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
-def with_partition_date(df: DataFrame, ts_col: str, name: str) -> DataFrame:
-    return df.withColumn(name, F.to_date(F.col(ts_col)))
