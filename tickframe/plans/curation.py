@@ -162,18 +162,30 @@ def refresh_company_events(spark: SparkSession, tables_dir: str, as_of=None, ali
     return read_written(spark, path, DAILY)
 
 
+def refresh_reaction_table(spark: SparkSession, trades: DataFrame, news: DataFrame, path: str, as_of,
+                           pre_minutes: int = 15, post_minutes: int = 60, wait_for_close: bool = True) -> DataFrame:
+    """Append reaction rows for the pending articles to the table at ``path``; returns the appended rows.
+
+    Pending is judged against the table as stored, so a second run at the
+    same ``as_of`` appends nothing.
+    """
+    current = read_written(spark, path, REACTIONS)
+    rows = new_reaction_rows(trades, news, current, as_of, pre_minutes, post_minutes, wait_for_close).checkpoint()
+    rows.write.mode("append").parquet(path)
+    return rows
+
+
 def refresh_news_windows(spark: SparkSession, tables_dir: str, as_of=None, wait_for_close: bool = True) -> DataFrame:
     """Reaction rows appended by a refresh at ``as_of``; existing rows are left as they are."""
     prepare(spark)
     checkpoint_dir(spark)
     as_of = resolve_as_of(spark, as_of)
-    path = scratch_path(spark, "reactions_added")
-    history = read_table(spark, tables_dir, "reaction_history")
-    rows = new_reaction_rows(read_table(spark, tables_dir, "trade_ticks"),
-                             read_table(spark, tables_dir, "news_articles"), history, as_of,
-                             wait_for_close=wait_for_close)
-    rows.write.mode("append").parquet(path)
-    return read_written(spark, path, REACTIONS)
+    path = scratch_path(spark, "reactions")
+    _seed(spark, read_table(spark, tables_dir, "reaction_history"), path, None)
+    rows = refresh_reaction_table(spark, read_table(spark, tables_dir, "trade_ticks"),
+                                  read_table(spark, tables_dir, "news_articles"), path, as_of,
+                                  wait_for_close=wait_for_close)
+    return rows
 
 
 def curate_hourly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -188,8 +200,7 @@ def curate_hourly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     _seed(spark, read_table(spark, tables_dir, "daily_history"), f"{root}/daily", "day", F.col("event_date"))
     _seed(spark, read_table(spark, tables_dir, "reaction_history"), f"{root}/reactions", None)
     refresh_bar_table(spark, trades, f"{root}/bars", as_of)
-    reactions = read_written(spark, f"{root}/reactions", REACTIONS)
-    new_reaction_rows(trades, news, reactions, as_of).write.mode("append").parquet(f"{root}/reactions")
+    refresh_reaction_table(spark, trades, news, f"{root}/reactions", as_of)
     refresh_daily_table(spark, trades, news, f"{root}/daily", as_of)
     return Q.quality_report(trades, news, read_written(spark, f"{root}/bars", BARS),
                             read_written(spark, f"{root}/reactions", REACTIONS), as_of)

@@ -54,7 +54,9 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     """One ingestion run over a set of frames; returns the rows it inserted.
 
     Refused elements go to the quarantine, every parsed element to the archive
-    (not deduplicated), and the first arrival of each unseen key to the store.
+    (not deduplicated), and the first arrival of each unseen key to the store;
+    a one-row report of received, refused, inserted and duplicate elements is
+    written next to the store (``<store>_counts``), per batch.
     The decoded elements are checkpointed once, since all three outputs and
     the insert read them.
     """
@@ -73,6 +75,14 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
         *TI.TRADE_KEY, "conditions", "frame_seq", "pos", "received_at")
     new = TI.new_trades(TI.dedup_trades(valid), stored).withColumn("ingested_at", instant_lit(run_time))
     new.write.mode("append").parquet(store_path)
+    report = elements.agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")) \
+        .withColumn("_one", F.lit(1))
+    inserted = spark.read.parquet(store_path).where(F.col("ingested_at") == instant_lit(run_time)) \
+        .agg(F.count(F.lit(1)).alias("inserted")).withColumn("_one", F.lit(1))
+    counts = report.join(inserted, "_one").select(
+        instant_lit(run_time).alias("run_at"), "received", "rejected", "inserted",
+        (F.col("received") - F.col("rejected") - F.col("inserted")).alias("duplicates"))
+    _write_batch_partition(spark, counts, f"{store_path}_counts", batch_label)
     return new
 
 
