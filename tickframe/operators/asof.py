@@ -58,9 +58,11 @@ def asof_trade(points: DataFrame, trades: DataFrame, direction: str = "prev") ->
     in_hour = rows.select("pid", "symbol", "_h", F.last("_val", ignorenulls=True).over(w).alias("_in")) \
         .where(F.col("pid").isNotNull())
 
-    # Nearest trade of another hour: per (symbol, hour) summary, scanned per symbol in hour order.
+    # Nearest trade of another hour: a per-(symbol, hour) summary (map-side combined over a column-pruned
+    # scan), scanned per symbol in hour order.
     agg = F.max if prev else F.min
-    summary = t.groupBy("symbol", "_h").agg(agg(F.struct("_us", "price", "volume")).alias("_s")).select(
+    summary = t.groupBy("symbol", "_h").agg(
+        agg(F.struct("_us", "price", "volume")).alias("_s")).select(
         "symbol", "_h", F.lit(1).alias("_kind"),
         F.struct(F.col("_s._us").alias("trade_us"), F.col("_s.price").alias("trade_price")).alias("_val"))
     wanted = p.select("symbol", "_h").distinct().select(

@@ -52,15 +52,18 @@ def cumulative_at(points: DataFrame, trades: DataFrame) -> DataFrame:
         F.when(F.col("inclusive"), F.lit(_AT_OR_BEFORE)).otherwise(F.lit(_BEFORE)).alias("_k"), "pid",
         F.lit(0).cast("long").alias("cnt"), _zero_int().alias("vu"), _zero_int().alias("nu"))
     w = Window.partitionBy("symbol", "_h").orderBy("_us", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    in_hour = t.unionByName(p).select(
-        "pid", "symbol", "_h", "_k", F.sum("cnt").over(w).alias("_c"), F.sum("vu").over(w).alias("_v"),
-        F.sum("nu").over(w).alias("_n")).where(F.col("_k") != _TRADE)
-    # Totals of every earlier hour: hour rows sorted per symbol, query hours placed before their own hour's total.
-    hours = t.groupBy("symbol", "_h").agg(F.sum("cnt").alias("cnt"), F.sum("vu").alias("vu"), F.sum("nu").alias("nu")) \
-        .withColumn("_k", F.lit(1))
-    wanted = p.select("symbol", "_h").distinct().select(
+    ordered = t.unionByName(p).select(
+        "pid", "symbol", "_h", "_k", F.sum("cnt").over(w).alias("_c"),
+        F.sum("vu").over(w).alias("_v"), F.sum("nu").over(w).alias("_n"))
+    in_hour = ordered.where(F.col("_k") != _TRADE)
+    # Hour totals: a map-side combined aggregate over a column-pruned scan of the trades, which is
+    # cheaper than sorting the shuffled rows a second time.
+    hours = t.groupBy("symbol", "_h").agg(
+        F.sum("cnt").alias("cnt"), F.sum("vu").alias("vu"), F.sum("nu").alias("nu")).withColumn("_k", F.lit(1))
+    wanted = in_hour.select("symbol", "_h").distinct().select(
         "symbol", "_h", F.lit(0).cast("long").alias("cnt"), _zero_int().alias("vu"), _zero_int().alias("nu"),
         F.lit(0).alias("_k"))
+    # Totals of every earlier hour: hour rows sorted per symbol, query hours placed before their own hour's total.
     wh = Window.partitionBy("symbol").orderBy("_h", "_k").rowsBetween(Window.unboundedPreceding, 0)
     before = hours.unionByName(wanted).select(
         "symbol", "_h", "_k", F.sum("cnt").over(wh).alias("_pc"), F.sum("vu").over(wh).alias("_pv"),
