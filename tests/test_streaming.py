@@ -58,20 +58,27 @@ def test_trade_stream_restarts_without_loss_or_duplicates(spark, small_dir, work
     assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
 
 
-def test_news_stream_one_file_per_poll(spark, small_dir, work):
+def test_news_stream_handles_polls_split_across_landings(spark, small_dir, work):
+    import pyarrow.compute as pc
+
     table = pq.read_table(f"{small_dir}/news_responses.parquet")
     polls = sorted(set(table.column("fetched_at").to_pylist()))
     folder = os.path.join(work, "news_responses.parquet")
     os.makedirs(folder)
-    import pyarrow.compute as pc
     base = read_table(spark, small_dir, "news_articles")
     wl = read_table(spark, small_dir, "watchlist")
     out, ck = f"{work}/out", f"{work}/ck"
+    n = 0
     for i, poll in enumerate(polls):
-        pq.write_table(table.filter(pc.equal(table.column("fetched_at"), poll)), os.path.join(folder, f"poll-{i:03d}.parquet"))
-        if i % 2 == 1:
-            run(P.news_ingest_stream(spark, read_table_stream(spark, work, "news_responses", 1), wl, base, out, ck, drain=True))
-    run(P.news_ingest_stream(spark, read_table_stream(spark, work, "news_responses", 1), wl, base, out, ck, drain=True))
+        part = table.filter(pc.equal(table.column("fetched_at"), poll))
+        half = part.num_rows // 2
+        # Each poll lands in two files, picked up by different micro-batches.
+        for piece in (part.slice(0, half), part.slice(half)):
+            pq.write_table(piece, os.path.join(folder, f"part-{n:04d}.parquet"))
+            n += 1
+            run(P.news_ingest_stream(spark, read_table_stream(spark, work, "news_responses", 1), wl, base, out, ck,
+                                     drain=True))
+    P.ingest_complete_polls(spark, wl, base, out, "final", include_latest=True)
     streamed = base.unionByName(read_written(spark, f"{out}/articles", ARTICLES)).drop("ingested_at")
     batch = ingest.news_ingest_batch(spark, small_dir).drop("ingested_at")
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))

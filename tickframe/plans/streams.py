@@ -41,8 +41,10 @@ def news_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     root = scratch_path(spark, "news_stream")
     base = read_table(spark, tables_dir, "news_articles")
-    _run(P.news_ingest_stream(spark, read_table_stream(spark, tables_dir, "news_responses"),
-                              read_table(spark, tables_dir, "watchlist"), base, root, f"{root}/_checkpoint", drain=True))
+    watchlist = read_table(spark, tables_dir, "watchlist")
+    _run(P.news_ingest_stream(spark, read_table_stream(spark, tables_dir, "news_responses"), watchlist, base, root,
+                              f"{root}/_checkpoint", drain=True))
+    P.ingest_complete_polls(spark, watchlist, base, root, "final", include_latest=True)
     return base.unionByName(read_written(spark, f"{root}/articles", ARTICLES))
 
 

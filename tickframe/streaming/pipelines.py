@@ -19,6 +19,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.time import MICROS_PER_MINUTE, at_or_after, at_or_before, bar_start_us, epoch_us
@@ -26,7 +27,7 @@ from tickframe.operators import bars as B
 from tickframe.operators import reactions as R
 from tickframe.plans.curation import upsert_partitions
 from tickframe.plans.ingest import ingest_news_responses, ingest_trade_frames
-from tickframe.schemas import ARTICLES, BARS, REACTIONS, TRADES
+from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
 from tickframe.sources.sinks import read_written
 
 
@@ -59,20 +60,57 @@ def trade_ingest_stream(spark: SparkSession, frames: DataFrame, stored: DataFram
     return _start(frames, handle, checkpoint, trigger_seconds, drain, "trade_ingest")
 
 
+def _landed_polls(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_written(spark, f"{out_root}/landed", NEWS_RESPONSES)
+
+
+def _done_polls(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_written(spark, f"{out_root}/polls_done", T.StructType([T.StructField("fetched_at", T.TimestampType())]))
+
+
+def ingest_complete_polls(spark: SparkSession, watchlist: DataFrame, stored: DataFrame, out_root: str,
+                          label: str, include_latest: bool) -> None:
+    """Ingest every landed poll not ingested yet, each as a whole.
+
+    A poll counts as complete once a later poll has started landing; with
+    ``include_latest`` (when draining or shutting down) the latest one is
+    taken too. Completed polls are recorded, so reruns skip them.
+    """
+    landed = _landed_polls(spark, out_root)
+    open_polls = landed.select("fetched_at").distinct().join(_done_polls(spark, out_root), "fetched_at", "left_anti")
+    if not include_latest:
+        latest = landed.agg(F.max("fetched_at").alias("m")).first()["m"]
+        if latest is None:
+            return
+        open_polls = open_polls.where(F.col("fetched_at") < F.lit(latest))
+    ready = open_polls.checkpoint()
+    if ready.isEmpty():
+        return
+    responses = landed.join(ready, "fetched_at", "left_semi")
+    current = stored.unionByName(read_written(spark, f"{out_root}/articles", ARTICLES))
+    ingest_news_responses(spark, responses, watchlist, current, f"{out_root}/articles", f"{out_root}/archive",
+                          f"{out_root}/quarantine", label, datetime.now(timezone.utc))
+    ready.write.mode("append").parquet(f"{out_root}/polls_done")
+
+
 def news_ingest_stream(spark: SparkSession, responses: DataFrame, watchlist: DataFrame, stored: DataFrame,
                        out_root: str, checkpoint: str, trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
     """Ingest streamed news responses into ``out_root/articles`` (plus archive and quarantine).
 
-    Deduplication and symbol ownership are decided within a poll, so the
-    landing side writes each poll as its own file and a micro-batch holds
-    whole polls.
+    Deduplication and symbol ownership are decided within a poll, so each
+    micro-batch is first landed (per batch id, overwritten on retry) and only
+    polls known to be complete are ingested, each as a whole: a poll is
+    complete when a later poll has begun to land. After a drain, call
+    ``ingest_complete_polls(..., include_latest=True)`` to take the last one.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        current = stored.unionByName(read_written(spark, f"{out_root}/articles", ARTICLES))
-        ingest_news_responses(spark, batch, watchlist, current, f"{out_root}/articles", f"{out_root}/archive",
-                              f"{out_root}/quarantine", f"b{batch_id:012d}", datetime.now(timezone.utc))
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        label = f"b{batch_id:012d}"
+        batch.withColumn("batch", F.lit(label)).write.mode("overwrite").partitionBy("batch") \
+            .parquet(f"{out_root}/landed")
+        ingest_complete_polls(spark, watchlist, stored, out_root, label, include_latest=False)
 
     return _start(responses, handle, checkpoint, trigger_seconds, drain, "news_ingest")
 
