@@ -57,10 +57,10 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     (not deduplicated), and the first arrival of each unseen key to the store;
     a one-row report of received, refused, inserted and duplicate elements is
     written next to the store (``<store>_counts``), per batch.
-    The decoded elements are checkpointed once, since all three outputs and
-    the insert read them.
+    The decoded elements are persisted once, since all three outputs and the
+    insert read them; a lost block is recomputed from the landed frames.
     """
-    elements = TI.checked_elements(TI.trade_elements(frames)).checkpoint()
+    elements = TI.checked_elements(TI.trade_elements(frames)).persist()
     bad = TI.parse_frames(frames).where(~F.col("_is_object")).select(
         "frame_seq", F.lit(-1).alias("pos"), "received_at", F.lit("bad_json").alias("reason"))
     refused = elements.where(F.col("reason").isNotNull()).select("frame_seq", "pos", "received_at", "reason")
@@ -83,6 +83,7 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
         instant_lit(run_time).alias("run_at"), "received", "rejected", "inserted",
         (F.col("received") - F.col("rejected") - F.col("inserted")).alias("duplicates"))
     _write_batch_partition(spark, counts, f"{store_path}_counts", batch_label)
+    elements.unpersist()
     return new
 
 
@@ -179,12 +180,13 @@ def ingest_news_responses(spark: SparkSession, responses: DataFrame, watchlist:
                           store_path: str, archive_path: str, quarantine_path: str, batch_label: str,
                           run_time: datetime) -> DataFrame:
     """One ingestion run over whole polls of responses; returns the articles it inserted."""
-    ranked = N.with_symbol_rank(N.explode_responses(responses), watchlist).checkpoint()
+    ranked = N.with_symbol_rank(N.explode_responses(responses), watchlist).persist()
     _write_batch_partition(spark, N.news_rejects(ranked), quarantine_path, batch_label)
     normalized = N.normalize(ranked)
     archive_news(spark, N.archive_rows(normalized), archive_path)
     new = N.new_articles(normalized, stored).withColumn("ingested_at", instant_lit(run_time))
     new.write.mode("append").parquet(store_path)
+    ranked.unpersist()
     return new
 
 
