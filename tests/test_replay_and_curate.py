@@ -19,8 +19,8 @@ def test_replay_matches_fresh_ingestion(spark, small_dir):
 
 def test_archive_round_trip_keeps_trades(spark, small_dir):
     frames = read_table(spark, small_dir, "trade_frames")
-    rebuilt = replay.trades_from_archive(TI.trade_archive(frames)).select(*TI.TRADE_KEY, "conditions")
-    direct = TI.dedup_trades(TI.valid_trades(frames)).select(*TI.TRADE_KEY, "conditions")
+    rebuilt = replay.trades_from_archive(TI.trade_archive(frames)).select(*TI.TRADE_COLUMNS, "conditions")
+    direct = TI.dedup_trades(TI.valid_trades(frames)).select(*TI.TRADE_COLUMNS, "conditions")
     assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, direct.collect()))
 
 

@@ -22,6 +22,8 @@ from tickframe.functions.time import utc_date
 from tickframe.schemas import MAX_SYMBOL_CHARS, PRICE, VOLUME
 
 TRADE_KEY = ["symbol", "trade_timestamp", "price", "volume"]
+# Column order of the stored trade table.
+TRADE_COLUMNS = ["symbol", "price", "volume", "trade_timestamp"]
 
 # Text that reads as a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent, surrounding spaces allowed.
@@ -139,7 +141,7 @@ def dedup_trades(valid: DataFrame) -> DataFrame:
     """
     winner = F.min_by(F.struct("conditions", "frame_seq", "pos"), arrival_order())
     return valid.groupBy(*TRADE_KEY).agg(winner.alias("_w")).select(
-        *TRADE_KEY, "_w.conditions", "_w.frame_seq", "_w.pos")
+        *TRADE_COLUMNS, "_w.conditions", "_w.frame_seq", "_w.pos")
 
 
 def time_bounded(existing: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def time_bounded(existing: DataFrame, candidates: DataFrame) -> DataFrame:
 def new_trades(deduped: DataFrame, existing: DataFrame) -> DataFrame:
     """Deduplicated trades whose key is not stored yet; stored rows win whatever their conditions."""
     stored = time_bounded(existing, deduped).select(*TRADE_KEY)
-    return deduped.join(stored, TRADE_KEY, "left_anti").select(*TRADE_KEY, "conditions")
+    return deduped.join(stored, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS, "conditions")
 
 
 def trade_archive(frames: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def append_new_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
                         read_table(spark, tables_dir, "trade_ticks"))
     path = scratch_path(spark, "appended_trades")
     new.withColumn("ingested_at", instant_lit(_now())).write.mode("append").parquet(path)
-    return read_written(spark, path, TRADES).select(*TI.TRADE_KEY, "conditions")
+    return read_written(spark, path, TRADES).select(*TI.TRADE_COLUMNS, "conditions")
 
 
 def trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def replay_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     frames = read_table(spark, tables_dir, "trade_frames")
     archive_trades(spark, TI.trade_archive(frames), f"{root}/trade_archive", "replay")
     archive = spark.read.parquet(f"{root}/trade_archive")
-    trades = trades_from_archive(archive).select(*TI.TRADE_KEY, "conditions") \
+    trades = trades_from_archive(archive).select(*TI.TRADE_COLUMNS, "conditions") \
         .withColumn("ingested_at", instant_lit(run_time))
     trades.write.mode("overwrite").parquet(f"{root}/trades")
     ranked = N.with_symbol_rank(N.explode_responses(read_table(spark, tables_dir, "news_responses")),
