@@ -69,17 +69,15 @@ def quality_report(trades: DataFrame, news: DataFrame, bars: DataFrame, reaction
 def ingestion_health(trades: DataFrame, as_of: datetime | str, stale_minutes: int = 10) -> DataFrame:
     """Whether trades are still being stored: counts and latest times since ``as_of - stale_minutes``."""
     cut = instant_us(as_of) - stale_minutes * MICROS_PER_MINUTE
-    # The recent set is read through a pushed-down filter on storage time; the
-    # whole-table maximum is a separate one-row aggregate over one column.
-    recent = trades.where(at_or_after("ingested_at", cut)).agg(
-        F.count(F.lit(1)).alias("recent_count"),
-        F.max("trade_timestamp").alias("latest_trade"),
-        F.max("ingested_at").alias("latest_ingested"),
-    ).withColumn("_one", F.lit(1))
-    known = trades.agg(F.max("trade_timestamp").alias("last_known_trade")).withColumn("_one", F.lit(1))
-    return recent.join(known, "_one").select(
-        "recent_count", "latest_trade", "latest_ingested", "last_known_trade",
-        (F.col("recent_count") == 0).alias("is_stale"))
+    # One pass over two columns: the whole-table maximum needs every row anyway.
+    recent = F.col("ingested_at") >= F.timestamp_micros(F.lit(cut))
+    agg = trades.agg(
+        F.count(F.when(recent, 1)).alias("recent_count"),
+        F.max(F.when(recent, F.col("trade_timestamp"))).alias("latest_trade"),
+        F.max(F.when(recent, F.col("ingested_at"))).alias("latest_ingested"),
+        F.max("trade_timestamp").alias("last_known_trade"),
+    )
+    return agg.withColumn("is_stale", F.col("recent_count") == 0)
 
 
 def missing_symbols(watchlist: DataFrame, trades: DataFrame, as_of: datetime | str) -> DataFrame:
