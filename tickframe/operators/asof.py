@@ -32,49 +32,56 @@ def _trade_rows(trades: DataFrame) -> DataFrame:
         "price", "volume")
 
 
-def asof_trade(points: DataFrame, trades: DataFrame, direction: str = "prev") -> DataFrame:
-    """For each point (``pid``, ``symbol``, ``q_us``), the nearest trade on one side.
-
-    ``direction="prev"``: greatest trade by (time, price, volume) with time <= q.
-    ``direction="next"``: smallest trade by (time, price, volume) with time > q.
-    Returns ``pid`` with ``trade_us`` and ``trade_price`` (NULL when none exists).
+def asof_trades(points: DataFrame, trades: DataFrame, directions: tuple[str, ...] = ("prev", "next")) -> DataFrame:
+    """For each point (``pid``, ``symbol``, ``q_us``), the nearest trade on each requested side.
+
+    ``prev``: greatest trade by (time, price, volume) with time <= q.
+    ``next``: smallest trade by (time, price, volume) with time > q.
+    Both sides come from one shuffle of the trades by (symbol, hour), sorted
+    once per direction. Returns ``pid`` and, per direction d, ``d_us`` and
+    ``d_price`` (NULL when no such trade exists).
     """
-    prev = direction == "prev"
     t = _trade_rows(trades)
     p = points.select("pid", "symbol", "q_us", F.floor(F.col("q_us") / F.lit(MICROS_PER_HOUR)).cast("long").alias("_h"))
+    val_type = trade_val_type(trades)
     trade_val = F.struct(F.col("_us").alias("trade_us"), F.col("price").alias("trade_price"))
-    # Trades sort before points at equal time for "prev" (at-or-before), after them for "next" (strictly after).
-    rows = t.select("symbol", "_h", "_us", F.lit(0 if prev else 1).alias("_kind"), "price", "volume",
+    rows = t.select("symbol", "_h", "_us", F.lit(False).alias("_point"), "price", "volume",
                     F.lit(None).cast(points.schema["pid"].dataType).alias("pid"), trade_val.alias("_val")).unionByName(
-        p.select("symbol", "_h", F.col("q_us").alias("_us"), F.lit(1 if prev else 0).alias("_kind"),
+        p.select("symbol", "_h", F.col("q_us").alias("_us"), F.lit(True).alias("_point"),
                  F.lit(None).cast(trades.schema["price"].dataType).alias("price"),
                  F.lit(None).cast(trades.schema["volume"].dataType).alias("volume"), "pid",
-                 F.lit(None).cast(trade_val_type(trades)).alias("_val")))
-    if prev:
-        order = [F.col("_us").asc(), F.col("_kind").asc(), F.col("price").asc(), F.col("volume").asc()]
-    else:
-        order = [F.col("_us").desc(), F.col("_kind").asc(), F.col("price").desc(), F.col("volume").desc()]
-    w = Window.partitionBy("symbol", "_h").orderBy(*order).rowsBetween(_LATEST, 0)
-    in_hour = rows.select("pid", "symbol", "_h", F.last("_val", ignorenulls=True).over(w).alias("_in")) \
-        .where(F.col("pid").isNotNull())
+                 F.lit(None).cast(val_type).alias("_val")))
+    orders = {
+        # At equal time, trades sort before points for "at or before" and after them for "strictly after".
+        "prev": [F.col("_us").asc(), F.col("_point").asc(), F.col("price").asc(), F.col("volume").asc()],
+        "next": [F.col("_us").desc(), F.col("_point").desc(), F.col("price").desc(), F.col("volume").desc()],
+    }
+    in_hour = rows.select("pid", "symbol", "_h", *[
+        F.last("_val", ignorenulls=True).over(
+            Window.partitionBy("symbol", "_h").orderBy(*orders[d]).rowsBetween(_LATEST, 0)).alias(f"_in_{d}")
+        for d in directions]).where(F.col("pid").isNotNull())
 
     # Nearest trade of another hour: a per-(symbol, hour) summary (map-side combined over a column-pruned
     # scan), scanned per symbol in hour order.
-    agg = F.max if prev else F.min
-    summary = t.groupBy("symbol", "_h").agg(
-        agg(F.struct("_us", "price", "volume")).alias("_s")).select(
+    key = F.struct("_us", "price", "volume")
+    summary = t.groupBy("symbol", "_h").agg(F.max(key).alias("_last"), F.min(key).alias("_first")).select(
         "symbol", "_h", F.lit(1).alias("_kind"),
-        F.struct(F.col("_s._us").alias("trade_us"), F.col("_s.price").alias("trade_price")).alias("_val"))
+        F.struct(F.col("_last._us").alias("trade_us"), F.col("_last.price").alias("trade_price")).alias("_prev"),
+        F.struct(F.col("_first._us").alias("trade_us"), F.col("_first.price").alias("trade_price")).alias("_next"))
     wanted = p.select("symbol", "_h").distinct().select(
-        "symbol", "_h", F.lit(0).alias("_kind"), F.lit(None).cast(trade_val_type(trades)).alias("_val"))
-    hour_order = [F.col("_h").asc() if prev else F.col("_h").desc(), F.col("_kind").asc()]
-    wh = Window.partitionBy("symbol").orderBy(*hour_order).rowsBetween(_LATEST, 0)
-    other = summary.unionByName(wanted).select(
-        "symbol", "_h", "_kind", F.last("_val", ignorenulls=True).over(wh).alias("_other")) \
-        .where(F.col("_kind") == 0).drop("_kind")
+        "symbol", "_h", F.lit(0).alias("_kind"), F.lit(None).cast(val_type).alias("_prev"),
+        F.lit(None).cast(val_type).alias("_next"))
+    hour_orders = {"prev": [F.col("_h").asc(), F.col("_kind").asc()], "next": [F.col("_h").desc(), F.col("_kind").asc()]}
+    other = summary.unionByName(wanted).select("symbol", "_h", "_kind", *[
+        F.last(f"_{d}", ignorenulls=True).over(
+            Window.partitionBy("symbol").orderBy(*hour_orders[d]).rowsBetween(_LATEST, 0)).alias(f"_other_{d}")
+        for d in directions]).where(F.col("_kind") == 0).drop("_kind")
     found = in_hour.join(other, ["symbol", "_h"], "left")
-    best = F.coalesce(F.col("_in"), F.col("_other"))
-    return found.select("pid", best.trade_us.alias("trade_us"), best.trade_price.alias("trade_price"))
+    out = [F.col("pid")]
+    for d in directions:
+        best = F.coalesce(F.col(f"_in_{d}"), F.col(f"_other_{d}"))
+        out += [best.trade_us.alias(f"{d}_us"), best.trade_price.alias(f"{d}_price")]
+    return found.select(*out)
 
 
 def trade_val_type(trades: DataFrame) -> T.StructType:
@@ -85,30 +92,33 @@ def trade_val_type(trades: DataFrame) -> T.StructType:
 def asof_price_at_publication(news: DataFrame, trades: DataFrame) -> DataFrame:
     """For each article, the last trade at or before publication and the first trade after it."""
     pts = news.select(F.col("article_id").alias("pid"), "symbol", epoch_us("published_at").alias("q_us"))
-    prev = asof_trade(pts, trades, "prev").select(
-        "pid", F.timestamp_micros("trade_us").alias("prev_trade_time"), F.col("trade_price").alias("prev_price"))
-    nxt = asof_trade(pts, trades, "next").select(
-        "pid", F.timestamp_micros("trade_us").alias("next_trade_time"), F.col("trade_price").alias("next_price"))
+    both = asof_trades(pts, trades, ("prev", "next"))
     base = news.select(F.col("article_id").alias("pid"), "symbol", "published_at")
-    return base.join(prev, "pid", "left").join(nxt, "pid", "left").select(
-        F.col("pid").alias("news_id"), "symbol", "published_at", "prev_trade_time", "prev_price",
-        "next_trade_time", "next_price")
+    return base.join(both, "pid", "left").select(
+        F.col("pid").alias("news_id"), "symbol", "published_at",
+        F.timestamp_micros("prev_us").alias("prev_trade_time"), F.col("prev_price"),
+        F.timestamp_micros("next_us").alias("next_trade_time"), F.col("next_price"))
 
 
 def price_path_after_news(news: DataFrame, trades: DataFrame, offsets: tuple[int, ...] = (1, 5, 15, 30, 60)) -> DataFrame:
-    """Return from the last price at publication to the last price at each offset after it."""
+    """Return from the last price at publication to the last price at each offset after it.
+
+    Each article asks for the last trade at publication and at every offset
+    in one lookup; the base price is spread to the offsets with a window over
+    the article's few rows rather than a self-join.
+    """
     all_offsets = (0,) + tuple(offsets)
     pts = news.select(
         F.col("article_id").alias("news_id"), "symbol", epoch_us("published_at").alias("_t"),
         F.explode(F.array(*[F.lit(o) for o in all_offsets])).alias("offset_minutes"))
     pts = pts.select(F.struct("news_id", "offset_minutes").alias("pid"), "symbol",
                      (F.col("_t") + F.col("offset_minutes").cast("long") * F.lit(60_000_000)).alias("q_us"))
-    found = asof_trade(pts, trades, "prev").select(
-        F.col("pid.news_id").alias("news_id"), F.col("pid.offset_minutes").alias("offset_minutes"), "trade_price")
-    base = found.where(F.col("offset_minutes") == 0).select("news_id", F.col("trade_price").alias("base_price"))
-    later = found.where(F.col("offset_minutes") > 0)
-    out = later.join(base.where(F.col("base_price").isNotNull()), "news_id")
+    found = asof_trades(pts, trades, ("prev",)).select(
+        F.col("pid.news_id").alias("news_id"), F.col("pid.offset_minutes").alias("offset_minutes"),
+        F.col("prev_price").alias("price"))
+    base = F.max(F.when(F.col("offset_minutes") == 0, F.col("price"))).over(Window.partitionBy("news_id"))
+    out = found.withColumn("base_price", base).where((F.col("offset_minutes") > 0) & F.col("base_price").isNotNull())
     ret = F.when(F.col("base_price") > 0,
-                 F.col("trade_price").cast("double") / F.col("base_price").cast("double") - F.lit(1.0))
+                 F.col("price").cast("double") / F.col("base_price").cast("double") - F.lit(1.0))
     return out.select("news_id", F.col("offset_minutes").cast("int").alias("offset_minutes"), "base_price",
-                      F.col("trade_price").alias("price"), ret.alias("ret"))
+                      "price", ret.alias("ret"))

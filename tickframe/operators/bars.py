@@ -119,16 +119,15 @@ def abnormal_bars(bars: DataFrame, n: int = 12, threshold: float = 3.0) -> DataF
 def bar_vwap_of_trades(trades: DataFrame, bar_minutes: int = 5) -> DataFrame:
     """Each trade with its bar's unrounded VWAP as a double, NULL at zero bar volume.
 
-    The bar sums are computed once per bar and joined back on (symbol, bar),
-    a key with one row per bar on the small side.
+    The bar sums are a window over the bar's own trades (one shuffle by
+    symbol and bar, one scan); a bar spans five minutes of one symbol, so its
+    group is bounded by time.
     """
     keyed = trades.withColumn("_bar_us", bar_start_us("trade_timestamp", bar_minutes))
-    sums = keyed.groupBy("symbol", "_bar_us").agg(
-        F.sum(notional_units("price", "volume")).alias("_n"),
-        F.sum(units("volume")).alias("_v"),
-    )
-    vw = F.when(F.col("_v") != 0, F.col("_n").cast("double") / F.col("_v").cast("double") / F.lit(1e4))
-    return keyed.join(sums.select("symbol", "_bar_us", vw.alias("bar_vwap")), ["symbol", "_bar_us"])
+    w = Window.partitionBy("symbol", "_bar_us")
+    n = F.sum(notional_units("price", "volume")).over(w)
+    v = F.sum(units("volume")).over(w)
+    return keyed.withColumn("bar_vwap", F.when(v != 0, n.cast("double") / v.cast("double") / F.lit(1e4)))
 
 
 def bad_ticks(trades: DataFrame, max_deviation_pct: float = 5.0, bar_minutes: int = 5) -> DataFrame:

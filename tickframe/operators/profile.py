@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_us, utc_date
@@ -36,20 +36,24 @@ def _session_trades(trades: DataFrame) -> DataFrame:
 def intraday_volume_profile(trades: DataFrame) -> DataFrame:
     """Mean share of a session day's volume traded in each five-minute slot, per symbol.
 
-    Slot volumes per (symbol, day, slot) and day totals are both small
-    aggregates; every symbol gets all 78 slots by exploding the slot list on
-    its own row, so slots without trades count as a zero share.
+    Slot volumes per (symbol, day, slot) are one aggregate of the trades;
+    day totals and shares follow from that small table. Every symbol gets all
+    78 slots by exploding the slot list on its own row, so slots without
+    trades count as a zero share.
     """
     t = _session_trades(trades)
     slot_vol = t.groupBy("symbol", "day", "slot").agg(F.sum("volume").alias("v"))
-    day_vol = slot_vol.groupBy("symbol", "day").agg(F.sum("v").alias("dv")).where(F.col("dv") != 0)
-    shares = slot_vol.join(day_vol, ["symbol", "day"]).select(
-        "symbol", "slot", (F.col("v").cast("double") / F.col("dv").cast("double")).alias("share"))
-    share_sum = shares.groupBy("symbol", "slot").agg(F.sum("share").alias("_s"))
-    days = day_vol.groupBy("symbol").agg(F.count(F.lit(1)).alias("days"))
+    # Day totals by a window over the (small) slot table, so the trades are aggregated once.
+    day_vol = F.sum("v").over(Window.partitionBy("symbol", "day"))
+    shares = slot_vol.withColumn("dv", day_vol).where(F.col("dv") != 0).select(
+        "symbol", "day", "slot", (F.col("v").cast("double") / F.col("dv").cast("double")).alias("share"))
+    per_slot = shares.groupBy("symbol", "slot").agg(F.sum("share").alias("_s")) \
+        .withColumn("days", F.lit(None).cast("long"))
+    per_symbol = shares.groupBy("symbol").agg(F.count_distinct("day").alias("days")) \
+        .withColumn("slot", F.lit(None).cast("int")).withColumn("_s", F.lit(None).cast("double"))
     names = F.array(*[F.lit(n) for n in slot_names()])
-    grid = days.select("symbol", "days", F.posexplode(names).alias("slot", "slot_name"))
-    out = grid.join(share_sum, ["symbol", "slot"], "left")
+    grid = per_symbol.select("symbol", "days", F.posexplode(names).alias("slot", "slot_name"))
+    out = grid.join(per_slot.select("symbol", "slot", "_s"), ["symbol", "slot"], "left")
     return out.select("symbol", F.col("slot_name").alias("slot"), "days",
                       (F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("days")).alias("mean_share"))
 
