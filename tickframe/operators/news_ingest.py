@@ -38,7 +38,7 @@ def _type_of(e: Column, name: str) -> Column:
 def explode_responses(responses: DataFrame) -> DataFrame:
     """One row per article copy of every response whose payload is a JSON array.
 
-    Keeps the parsed element (``_e``) for later steps next to the contract
+    Keeps the parsed element (``_e``) for later steps next to the output
     columns: response_id, pos, symbol (queried), fetched_at, article_id
     (integer ids only), published_at (epoch seconds; NULL when absent, null
     or 0) and article_json.

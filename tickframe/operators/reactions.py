@@ -139,7 +139,7 @@ def _bucket_join(articles: DataFrame, points: DataFrame, lo_us: int, hi_us: int,
 
 
 def reaction_columns(i: int, with_volume_change: bool = True) -> list:
-    """Contract columns for window i from the sums of ``window_sums``."""
+    """Output columns of window i (counts, volumes, VWAPs, changes) from the sums of ``window_sums``."""
     pre_n, pre_v = F.col(f"pre_nu_{i}"), F.col(f"pre_vu_{i}")
     post_n, post_v = F.col(f"post_nu_{i}"), F.col(f"post_vu_{i}")
     pre_vwap = vwap_from_sums(pre_n, pre_v, zero_as="zero")
