@@ -28,6 +28,7 @@ def T(h, m, s=0, ms=0):
     return datetime(2024, 1, 2, h, m, s, ms * 1000)
 
 
+# Made-up trades of one invented symbol around one article at 14:30, with rows on every window boundary.
 GOLDEN = [
     ("AAA", "90", "5", T(14, 14, 59, 999)),
     ("AAA", "100", "10", T(14, 15)),
@@ -131,3 +132,13 @@ def test_shuffling_input_changes_nothing(spark):
     a = sorted(map(tuple, B.trade_summaries(t, 5).collect()))
     b = sorted(map(tuple, B.trade_summaries(t.orderBy(F.rand(3)).repartition(5), 5).collect()))
     assert a == b
+
+
+def test_bucket_width_does_not_change_windows(spark, golden):
+    from tickframe.functions.time import MICROS_PER_MINUTE, epoch_us
+
+    trades, news = golden
+    art = news.select(F.col("article_id").alias("news_id"), "symbol", epoch_us("published_at").alias("t_us"))
+    hour = R.window_sums(art, trades, [(15, 60)], ["news_id"]).collect()
+    minute = R.window_sums(art, trades, [(15, 60)], ["news_id"], bucket_us=MICROS_PER_MINUTE).collect()
+    assert hour == minute

@@ -20,29 +20,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.time import MICROS_PER_HOUR, epoch_us
+from tickframe.functions.time import MICROS_PER_HOUR, epoch_us, floor_us
 
 _LATEST = Window.unboundedPreceding
 
 
-def _trade_rows(trades: DataFrame) -> DataFrame:
+def _trade_rows(trades: DataFrame, bucket_us: int) -> DataFrame:
     us = epoch_us("trade_timestamp")
-    return trades.select(
-        "symbol", us.alias("_us"), F.floor(us / F.lit(MICROS_PER_HOUR)).cast("long").alias("_h"),
-        "price", "volume")
+    return trades.select("symbol", us.alias("_us"), floor_us(us, bucket_us).alias("_h"), "price", "volume")
 
 
-def asof_trades(points: DataFrame, trades: DataFrame, directions: tuple[str, ...] = ("prev", "next")) -> DataFrame:
+def asof_trades(points: DataFrame, trades: DataFrame, directions: tuple[str, ...] = ("prev", "next"),
+                bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
     """For each point (``pid``, ``symbol``, ``q_us``), the nearest trade on each requested side.
 
     ``prev``: greatest trade by (time, price, volume) with time <= q.
     ``next``: smallest trade by (time, price, volume) with time > q.
     Both sides come from one shuffle of the trades by (symbol, hour), sorted
     once per direction. Returns ``pid`` and, per direction d, ``d_us`` and
-    ``d_price`` (NULL when no such trade exists).
+    ``d_price`` (NULL when no such trade exists). ``bucket_us`` is the time
+    slice of the sorted pass (an hour by default).
     """
-    t = _trade_rows(trades)
-    p = points.select("pid", "symbol", "q_us", F.floor(F.col("q_us") / F.lit(MICROS_PER_HOUR)).cast("long").alias("_h"))
+    t = _trade_rows(trades, bucket_us)
+    p = points.select("pid", "symbol", "q_us", floor_us(F.col("q_us"), bucket_us).alias("_h"))
     val_type = trade_val_type(trades)
     trade_val = F.struct(F.col("_us").alias("trade_us"), F.col("price").alias("trade_price"))
     rows = t.select("symbol", "_h", "_us", F.lit(False).alias("_point"), "price", "volume",

@@ -34,21 +34,23 @@ def _zero_int():
     return F.lit(0).cast(_INT)
 
 
-def cumulative_at(points: DataFrame, trades: DataFrame) -> DataFrame:
+def cumulative_at(points: DataFrame, trades: DataFrame, bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
     """Cumulative count, volume and notional of a symbol's trades up to each query instant.
 
     ``points`` has ``pid``, ``symbol``, ``q_us`` and ``inclusive``; the sums
     cover trades with time < q_us, or <= q_us when ``inclusive``. Returns
     ``pid``, ``cnt``, ``vu`` (1e-4 units), ``nu`` (1e-8 units); a point
-    without an instant gets no row.
+    without an instant gets no row. ``bucket_us`` sets the time slice of the
+    sorted pass: an hour keeps the per-bucket prefix table small; a minute
+    bounds the rows one task sorts when a single symbol trades extremely often.
     """
     us = epoch_us("trade_timestamp")
     t = trades.select(
-        "symbol", us.alias("_us"), floor_us(us, MICROS_PER_HOUR).alias("_h"), F.lit(_TRADE).alias("_k"),
+        "symbol", us.alias("_us"), floor_us(us, bucket_us).alias("_h"), F.lit(_TRADE).alias("_k"),
         F.lit(None).cast(points.schema["pid"].dataType).alias("pid"), F.lit(1).cast("long").alias("cnt"),
         units("volume").alias("vu"), notional_units("price", "volume").alias("nu"))
     p = points.where(F.col("q_us").isNotNull()).select(
-        "symbol", F.col("q_us").alias("_us"), floor_us(F.col("q_us"), MICROS_PER_HOUR).alias("_h"),
+        "symbol", F.col("q_us").alias("_us"), floor_us(F.col("q_us"), bucket_us).alias("_h"),
         F.when(F.col("inclusive"), F.lit(_AT_OR_BEFORE)).otherwise(F.lit(_BEFORE)).alias("_k"), "pid",
         F.lit(0).cast("long").alias("cnt"), _zero_int().alias("vu"), _zero_int().alias("nu"))
     w = Window.partitionBy("symbol", "_h").orderBy("_us", "_k").rowsBetween(Window.unboundedPreceding, 0)
@@ -76,7 +78,7 @@ def cumulative_at(points: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: list[str],
-                span: tuple[int, int] | None = None) -> DataFrame:
+                span: tuple[int, int] | None = None, bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
     """Per article row, count, volume and notional in each window.
 
     ``keys`` must identify the rows of ``articles`` (they are compared
@@ -98,7 +100,7 @@ def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: lis
                                 F.lit(True).alias("inclusive")))
     pts = art.select(F.struct(*keys).alias("_key"), "symbol", F.explode(F.array(*queries)).alias("_q")).select(
         F.struct("_key", F.col("_q.role").alias("role")).alias("pid"), "symbol", "_q.q_us", "_q.inclusive")
-    cum = cumulative_at(pts, trades).select(F.col("pid._key").alias("_key"), F.col("pid.role").alias("role"),
+    cum = cumulative_at(pts, trades, bucket_us).select(F.col("pid._key").alias("_key"), F.col("pid.role").alias("role"),
                                             "cnt", "vu", "nu")
     roles = ["mid"] + [f"{r}{i}" for i in range(len(windows)) for r in ("lo", "hi")]
     wide = cum.groupBy("_key").agg(*[
