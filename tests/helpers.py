@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -37,7 +38,7 @@ def norm_rows(rows) -> Counter:
 
 def duckdb_rows(tables_dir: str, sql: str, tables=MARKET_TABLES):
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{os.environ.get("ORACLE_TZ", "UTC")}'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.sql(sql)
