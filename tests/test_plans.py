@@ -12,7 +12,7 @@ READ_ONLY = [
     "company_events", "daily_trades", "daily_news", "daily_counts", "screen_company_days", "top_movers_daily",
     "top_news_reactions", "news_only_days", "trades_per_symbol", "bar_returns", "rolling_volatility",
     "abnormal_bars", "trading_sessions", "bad_ticks", "conditions_breakdown", "asof_price_at_publication",
-    "price_path_after_news", "category_reactions", "news_bursts", "syndicated_stories",
+    "price_path_after_news", "category_reactions", "source_reactions", "news_bursts", "syndicated_stories",
     "headline_near_duplicates", "intraday_volume_profile", "missing_bars", "return_correlation",
     "trade_frame_decode", "trade_rejects", "trade_dedup", "ingest_counts", "tracked_symbol_trades",
     "frame_replay_report", "conflicting_trade_copies", "news_explode", "news_fetch_range", "news_dedup",

@@ -20,8 +20,17 @@ from tickframe.functions.time import MICROS_PER_DAY, epoch_us
 def category_reactions(windows: DataFrame, news: DataFrame) -> DataFrame:
     """Mean price and volume reaction per normalized news category."""
     cats = news.select(F.col("article_id").alias("news_id"), collapse_spaces_lower(F.col("category")).alias("category"))
-    joined = windows.join(cats, "news_id")
-    return joined.groupBy("category").agg(
+    return _reactions_by(windows.join(cats, "news_id"), "category")
+
+
+def source_reactions(windows: DataFrame, news: DataFrame) -> DataFrame:
+    """Mean price and volume reaction per news source as stored (NULL a group of its own)."""
+    sources = news.select(F.col("article_id").alias("news_id"), "source")
+    return _reactions_by(windows.join(sources, "news_id"), "source")
+
+
+def _reactions_by(joined: DataFrame, key: str) -> DataFrame:
+    return joined.groupBy(key).agg(
         F.count(F.lit(1)).alias("articles"),
         F.count("price_change_pct").alias("with_price_change"),
         F.avg(F.col("price_change_pct").cast("double")).alias("mean_price_change_pct"),

@@ -100,3 +100,5 @@ JOBS.update({
 })
 
 JOBS["replay_rebuild"] = replay.replay_rebuild
+
+JOBS["source_reactions"] = market.source_reactions

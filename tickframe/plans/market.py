@@ -195,3 +195,10 @@ def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickframe.operators import profile
 
     return profile.symbol_clusters(spark, _trades(spark, tables_dir), 5)
+
+
+def source_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average market reaction per news source, to see whose stories move prices."""
+    from tickframe.operators import news_analytics as NA
+
+    return NA.source_reactions(news_trade_windows(spark, tables_dir), _news(spark, tables_dir))
