@@ -53,17 +53,17 @@ def test_trade_ingest_rerun_adds_nothing_and_archive_does_not_grow(spark, sf_dir
     frames = read_table(spark, sf_dir, "trade_frames")
     from datetime import datetime, timezone
 
-    reports = []
-    for _ in range(2):
-        stored = base.unionByName(read_written(spark, f"{out}/trades", TRADES))
-        ingest.ingest_trade_frames(spark, frames, stored, f"{out}/trades", f"{out}/archive", f"{out}/quarantine",
-                                   "same-batch", datetime.now(timezone.utc))
-        # A rerun of the same batch replaces that batch's report.
-        reports.append(spark.read.parquet(f"{out}/trades_counts").collect())
-    assert len(reports[1]) == 1
-    first, second = reports[0][0], reports[1][0]
-    assert first.inserted > 0 and second.inserted == 0
-    assert first.received == first.rejected + first.inserted + first.duplicates
+    sizes, reports = [], []
+    # A retried batch (same label) replaces its own rows; a later run over the same frames inserts nothing.
+    for label in ("batch-1", "batch-1", "batch-2"):
+        ingest.ingest_trade_frames(spark, frames, base, f"{out}/trades", f"{out}/archive", f"{out}/quarantine",
+                                   label, datetime.now(timezone.utc))
+        sizes.append(read_written(spark, f"{out}/trades", TRADES).count())
+        reports.append({r.run_at: r for r in spark.read.parquet(f"{out}/trades_counts").collect()})
+    assert sizes[0] == sizes[1] == sizes[2] > 0
+    last = max(reports[2].values(), key=lambda r: r.run_at)
+    assert last.inserted == 0
+    assert last.received == last.rejected + last.inserted + last.duplicates
     archived = spark.read.parquet(f"{out}/archive").count()
     assert archived == ingest.trade_archive(spark, sf_dir).count()
 

@@ -52,10 +52,10 @@ def test_trade_stream_restarts_without_loss_or_duplicates(spark, small_dir, work
     write(files[2:])
     run(P.trade_ingest_stream(spark, read_table_stream(spark, work, "trade_frames", 1), base, out, ck, drain=True))
     run(P.trade_ingest_stream(spark, read_table_stream(spark, work, "trade_frames", 1), base, out, ck, drain=True))
-    streamed = base.unionByName(read_written(spark, f"{out}/trades", TRADES))
-    batch = ingest.trade_ingest_batch(spark, small_dir)
     key = lambda r: (r.symbol, r.trade_timestamp, r.price, r.volume, tuple(r.conditions or []))
-    assert sorted(map(key, streamed.collect())) == sorted(map(key, batch.collect()))
+    streamed = sorted(map(key, base.unionByName(read_written(spark, f"{out}/trades", TRADES)).collect()))
+    batch = sorted(map(key, ingest.trade_ingest_batch(spark, small_dir).collect()))
+    assert streamed == batch
 
 
 def test_news_stream_handles_polls_split_across_landings(spark, small_dir, work):
@@ -115,3 +115,30 @@ def test_reaction_stream_counts_trades_after_their_article(spark, small_dir, wor
     want = R.news_trade_windows(read_table(spark, small_dir, "news_articles"), read_table(spark, small_dir, "trade_ticks"))
     assert got.count() == want.count()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_trade_stream_earlier_copy_landing_later_wins(spark, work):
+    import json
+    from datetime import datetime
+
+    import pyarrow as pa
+
+    from tickframe.schemas import TRADES as TRADE_SCHEMA
+
+    def frame(seq, second, cond):
+        # Made-up frame for the test: the same trade with different condition codes.
+        payload = json.dumps({"type": "trade", "data": [{"s": "AAA", "p": 10.5, "v": 3, "t": 1704205800000, "c": [cond]}]})
+        return {"frame_seq": seq, "received_at": datetime(2024, 1, 2, 14, 31, second), "payload": payload}
+
+    schema = pa.schema([("frame_seq", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC")), ("payload", pa.string())])
+    folder = os.path.join(work, "trade_frames.parquet")
+    os.makedirs(folder)
+    base = spark.createDataFrame([], TRADE_SCHEMA)
+    out, ck = f"{work}/out", f"{work}/ck"
+    # The copy that arrived later lands first; the earlier-arriving copy lands in a later file.
+    pq.write_table(pa.Table.from_pylist([frame(2, 30, "late")], schema=schema), os.path.join(folder, "part-0.parquet"))
+    run(P.trade_ingest_stream(spark, read_table_stream(spark, work, "trade_frames", 1), base, out, ck, drain=True))
+    pq.write_table(pa.Table.from_pylist([frame(1, 10, "early")], schema=schema), os.path.join(folder, "part-1.parquet"))
+    run(P.trade_ingest_stream(spark, read_table_stream(spark, work, "trade_frames", 1), base, out, ck, drain=True))
+    rows = read_written(spark, f"{out}/trades", TRADES).collect()
+    assert [list(r.conditions) for r in rows] == [["early"]]

@@ -160,10 +160,13 @@ def time_bounded(existing: DataFrame, candidates: DataFrame) -> DataFrame:
                                                            F.timestamp_micros(F.lit(b["hi"]))))
 
 
-def new_trades(deduped: DataFrame, existing: DataFrame) -> DataFrame:
-    """Deduplicated trades whose key is not stored yet; stored rows win whatever their conditions."""
+def new_trades(deduped: DataFrame, existing: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Deduplicated trades whose key is not stored yet; stored rows win whatever their conditions.
+
+    ``keep`` names extra columns of ``deduped`` to carry along.
+    """
     stored = time_bounded(existing, deduped).select(*TRADE_KEY)
-    return deduped.join(stored, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS, "conditions")
+    return deduped.join(stored, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS, "conditions", *(keep or []))
 
 
 def trade_archive(frames: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from tickframe.operators import quality as Q
 from tickframe.operators import reactions as R
 from tickframe.schemas import BARS, DAILY, REACTIONS
 from tickframe.session import checkpoint_dir, prepare, scratch_path
-from tickframe.sources.sinks import read_written
+from tickframe.sources.sinks import overwrite_partitions, read_written
 from tickframe.sources.tables import read_table
 
 # Instant at which reports and refreshes are evaluated when no as_of is given
@@ -90,13 +90,12 @@ def upsert_partitions(spark: SparkSession, path: str, schema, fresh: DataFrame,
         return
     kept = current.where(F.col(part_col).isin(touched)).join(fresh.select(*keys), keys, "left_anti")
     merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy(part_col).parquet(path)
+    overwrite_partitions(merged, path, [part_col])
 
 
 def _seed(spark: SparkSession, rows: DataFrame, path: str, part_col: str | None, part_expr=None) -> None:
     if part_col:
-        rows.withColumn(part_col, part_expr).write.mode("overwrite").partitionBy(part_col).parquet(path)
+        overwrite_partitions(rows.withColumn(part_col, part_expr), path, [part_col])
     else:
         rows.write.mode("overwrite").parquet(path)
 

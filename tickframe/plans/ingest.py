@@ -12,13 +12,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe.functions.time import instant_lit, utc_date
 from tickframe.operators import news_ingest as N
 from tickframe.operators import trade_ingest as TI
 from tickframe.schemas import ARTICLES, TRADES
 from tickframe.session import checkpoint_dir, prepare, scratch_path
-from tickframe.sources.sinks import path_exists, read_written
+from tickframe.sources.sinks import overwrite_partitions, path_exists, read_written
 from tickframe.sources.tables import read_news_responses, read_table, table_path
 
 
@@ -42,11 +43,40 @@ def _now() -> datetime:
 # ---------------------------------------------------------------- trade side
 
 
-def archive_trades(spark: SparkSession, archived: DataFrame, path: str, batch_label: str) -> None:
-    """Write archive rows under (ingest_date, batch); rewriting a batch replaces it, never duplicates."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    archived.withColumn("batch", F.lit(batch_label)).write.mode("overwrite") \
-        .partitionBy("ingest_date", "batch").parquet(path)
+# Frames per archive block: rewrites of the same frames replace rows within their block.
+ARCHIVE_BLOCK_FRAMES = 65536
+
+
+def archive_trades(spark: SparkSession, archived: DataFrame, path: str) -> None:
+    """Merge archive rows into the Parquet archive, partitioned by ingest date and frame-sequence block.
+
+    Rows are identified by (frame_seq, pos): the (ingest_date, block)
+    partitions the new rows touch are read, rows being replaced are dropped,
+    and the merged partitions are written back with dynamic partition
+    overwrite, so archiving the same frames twice (a retried batch, a rerun)
+    never duplicates them. A block holds a bounded number of frames, which
+    bounds the rewrite per run.
+    """
+    rows = archived.withColumn("seq_block", F.floor(F.col("frame_seq") / F.lit(ARCHIVE_BLOCK_FRAMES)).cast("long"))
+    merged = rows
+    if path_exists(spark, path):
+        touched = [(r[0], r[1]) for r in rows.select("ingest_date", "seq_block").distinct().collect()]
+        if not touched:
+            return
+        cond = None
+        for day, block in touched:
+            c = (F.col("ingest_date") == F.lit(day)) & (F.col("seq_block") == F.lit(block))
+            cond = c if cond is None else cond | c
+        old = spark.read.schema(rows.schema).parquet(path).where(cond)
+        kept = old.join(rows.select("frame_seq", "pos"), ["frame_seq", "pos"], "left_anti")
+        merged = kept.unionByName(rows).checkpoint()
+    overwrite_partitions(merged, path, ["ingest_date", "seq_block"])
+
+
+# Stored trades as kept by the ingestion jobs: the table's columns plus each row's arrival order, by batch.
+TRADE_STORE = T.StructType(list(TRADES.fields) + [
+    T.StructField("received_at", T.TimestampType()), T.StructField("frame_seq", T.LongType()),
+    T.StructField("pos", T.IntegerType()), T.StructField("batch", T.StringType())])
 
 
 def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFrame, store_path: str,
@@ -54,11 +84,16 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     """One ingestion run over a set of frames; returns the rows it inserted.
 
     Refused elements go to the quarantine, every parsed element to the archive
-    (not deduplicated), and the first arrival of each unseen key to the store;
-    a one-row report of received, refused, inserted and duplicate elements is
-    written next to the store (``<store>_counts``), per batch.
-    The decoded elements are persisted once, since all three outputs and the
-    insert read them; a lost block is recomputed from the landed frames.
+    (not deduplicated), and the first arrival of each unseen key to the store
+    at ``store_path``, which keeps each row's arrival order and is written per
+    batch with partition overwrite, so a retried batch replaces its own rows.
+    ``stored`` is the given stored table the store extends; rows of earlier
+    batches are read from the store itself. When a batch brings an earlier-arriving copy
+    of a key that an earlier batch of this store inserted, that row is
+    rewritten in place with the earlier copy's conditions. A one-row report
+    of received, refused, inserted and duplicate elements is written next to
+    the store (``<store>_counts``). The decoded elements are persisted once,
+    since all outputs read them; a lost block is recomputed from the frames.
     """
     elements = TI.checked_elements(TI.trade_elements(frames)).persist()
     bad = TI.parse_frames(frames).where(~F.col("_is_object")).select(
@@ -70,26 +105,55 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
         utc_date("received_at").alias("ingest_date"), "frame_seq", "pos", "received_at", "symbol",
         F.col("p").try_cast("double").alias("price"), F.col("v").try_cast("double").alias("volume"),
         "trade_timestamp", "conditions")
-    archive_trades(spark, archived_rows, archive_path, batch_label)
+    archive_trades(spark, archived_rows, archive_path)
     valid = elements.where(F.col("reason").isNull()).select(
         *TI.TRADE_KEY, "conditions", "frame_seq", "pos", "received_at")
-    new = TI.new_trades(TI.dedup_trades(valid), stored).withColumn("ingested_at", instant_lit(run_time))
-    new.write.mode("append").parquet(store_path)
-    report = elements.agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")) \
-        .withColumn("_one", F.lit(1))
-    inserted = spark.read.parquet(store_path).where(F.col("ingested_at") == instant_lit(run_time)) \
-        .agg(F.count(F.lit(1)).alias("inserted")).withColumn("_one", F.lit(1))
-    counts = report.join(inserted, "_one").select(
-        instant_lit(run_time).alias("run_at"), "received", "rejected", "inserted",
-        (F.col("received") - F.col("rejected") - F.col("inserted")).alias("duplicates"))
+    first = valid.groupBy(*TI.TRADE_KEY).agg(
+        F.min_by(F.struct("conditions", "received_at", "frame_seq", "pos"), TI.arrival_order()).alias("_w")) \
+        .select(*TI.TRADE_KEY, "_w.*").checkpoint()
+    own = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") != batch_label)
+    if _correct_earlier_arrivals(spark, first, own, store_path):
+        # The rewrite replaced files of earlier batches; list them again.
+        own = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") != batch_label)
+    candidates = first.select(*TI.TRADE_COLUMNS, "conditions", "received_at", "frame_seq", "pos")
+    new = TI.new_trades(candidates, stored.select(*TI.TRADE_KEY).unionByName(own.select(*TI.TRADE_KEY)),
+                        keep=["received_at", "frame_seq", "pos"])
+    new = new.withColumn("ingested_at", instant_lit(run_time)).withColumn("batch", F.lit(batch_label))
+    overwrite_partitions(new.select(*TRADE_STORE.fieldNames()), store_path, ["batch"])
+    inserted = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") == batch_label).count()
+    counts = elements.agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")).select(
+        instant_lit(run_time).alias("run_at"), "received", "rejected", F.lit(inserted).cast("long").alias("inserted"),
+        (F.col("received") - F.col("rejected") - F.lit(inserted)).cast("long").alias("duplicates"))
     _write_batch_partition(spark, counts, f"{store_path}_counts", batch_label)
     elements.unpersist()
-    return new
+    return new.select(*TRADES.fieldNames())
+
+
+def _correct_earlier_arrivals(spark: SparkSession, first: DataFrame, own: DataFrame, store_path: str) -> bool:
+    """Rewrite, in their own batch partitions, stored rows for which ``first`` holds an earlier copy.
+
+    Returns whether anything was rewritten.
+    """
+    key = TI.TRADE_KEY
+    earlier = own.alias("o").join(first.alias("f"), key).where(
+        F.struct("f.received_at", "f.frame_seq", "f.pos") < F.struct("o.received_at", "o.frame_seq", "o.pos")) \
+        .select(*[F.col(f"o.{k}").alias(k) for k in key], F.col("o.batch").alias("batch"),
+                F.col("f.conditions").alias("_c"), F.col("f.received_at").alias("_r"),
+                F.col("f.frame_seq").alias("_s"), F.col("f.pos").alias("_p")).checkpoint()
+    batches = [r[0] for r in earlier.select("batch").distinct().collect()]
+    if not batches:
+        return False
+    rows = own.where(F.col("batch").isin(batches)).join(earlier.drop("batch"), key, "left")
+    fixed = rows.select(
+        *TI.TRADE_COLUMNS, F.coalesce("_c", "conditions").alias("conditions"), "ingested_at",
+        F.coalesce("_r", "received_at").alias("received_at"), F.coalesce("_s", "frame_seq").alias("frame_seq"),
+        F.coalesce("_p", "pos").alias("pos"), "batch").checkpoint()
+    overwrite_partitions(fixed, store_path, ["batch"])
+    return True
 
 
 def _write_batch_partition(spark: SparkSession, df: DataFrame, path: str, batch_label: str) -> None:
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.withColumn("batch", F.lit(batch_label)).write.mode("overwrite").partitionBy("batch").parquet(path)
+    overwrite_partitions(df.withColumn("batch", F.lit(batch_label)), path, ["batch"])
 
 
 def trade_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,8 +162,7 @@ def trade_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     out = scratch_path(spark, "trade_ingest")
     base = read_table(spark, tables_dir, "trade_ticks")
-    stored = base.unionByName(read_written(spark, f"{out}/trades", TRADES))
-    ingest_trade_frames(spark, _frames(spark, tables_dir), stored, f"{out}/trades", f"{out}/archive",
+    ingest_trade_frames(spark, _frames(spark, tables_dir), base, f"{out}/trades", f"{out}/archive",
                         f"{out}/quarantine", "batch", _now())
     return base.unionByName(read_written(spark, f"{out}/trades", TRADES))
 
@@ -132,7 +195,7 @@ def trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rows = TI.trade_archive(_frames(spark, tables_dir))
     path = scratch_path(spark, "trade_archive")
-    archive_trades(spark, rows, path, "batch")
+    archive_trades(spark, rows, path)
     return spark.read.parquet(path).select(*rows.columns)
 
 
@@ -171,9 +234,8 @@ def archive_news(spark: SparkSession, rows: DataFrame, path: str) -> None:
         touched = rows.select("fetch_date", "symbol").distinct()
         kept = old.join(touched, ["fetch_date", "symbol"], "left_semi").join(rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns)).checkpoint()
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # One writer per (fetch date, symbol): a poll's articles per symbol are few, so this avoids many tiny files.
-    merged.repartition("fetch_date", "symbol").write.mode("overwrite").partitionBy("fetch_date", "symbol").json(path)
+    overwrite_partitions(merged.repartition("fetch_date", "symbol"), path, ["fetch_date", "symbol"], "json")
 
 
 def ingest_news_responses(spark: SparkSession, responses: DataFrame, watchlist: DataFrame, stored: DataFrame,

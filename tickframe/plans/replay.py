@@ -44,7 +44,7 @@ def replay_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "replay")
     run_time = datetime.now(timezone.utc)
     frames = read_table(spark, tables_dir, "trade_frames")
-    archive_trades(spark, TI.trade_archive(frames), f"{root}/trade_archive", "replay")
+    archive_trades(spark, TI.trade_archive(frames), f"{root}/trade_archive")
     archive = spark.read.parquet(f"{root}/trade_archive")
     trades = trades_from_archive(archive).select(*TI.TRADE_COLUMNS, "conditions") \
         .withColumn("ingested_at", instant_lit(run_time))

@@ -30,3 +30,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+    """Replace only the partitions ``df`` holds rows for; other partitions at ``path`` stay.
+
+    The mode is set on the write itself, so it also holds inside streaming
+    micro-batches, which run on their own copy of the session settings.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    getattr(writer, fmt)(path)

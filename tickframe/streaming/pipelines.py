@@ -28,7 +28,8 @@ from tickframe.operators import reactions as R
 from tickframe.plans.curation import upsert_partitions
 from tickframe.plans.ingest import ingest_news_responses, ingest_trade_frames
 from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
-from tickframe.sources.sinks import read_written
+from tickframe.session import prepare
+from tickframe.sources.sinks import overwrite_partitions, read_written
 
 
 def _current(table) -> DataFrame:
@@ -37,6 +38,8 @@ def _current(table) -> DataFrame:
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger_seconds: int, drain: bool, name: str) -> StreamingQuery:
+    # Micro-batches run on a copy of the session's settings taken at start, so pin them first.
+    prepare(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
@@ -47,14 +50,14 @@ def trade_ingest_stream(spark: SparkSession, frames: DataFrame, stored: DataFram
     """Ingest streamed trade frames into ``out_root/trades`` (plus archive and quarantine).
 
     ``stored`` is the stored trade table the stream starts from; rows the
-    stream inserts are read back from ``out_root/trades`` for every batch, so
-    keys stored by earlier batches are never inserted twice.
+    stream inserted are read back from ``out_root/trades`` for every batch, so
+    keys stored by earlier batches are never inserted twice, and a copy that
+    arrived earlier than the stored one (landed late) takes its place.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        current = stored.unionByName(read_written(spark, f"{out_root}/trades", TRADES))
-        ingest_trade_frames(spark, batch, current, f"{out_root}/trades", f"{out_root}/archive",
+        ingest_trade_frames(spark, batch, stored, f"{out_root}/trades", f"{out_root}/archive",
                             f"{out_root}/quarantine", f"b{batch_id:012d}", datetime.now(timezone.utc))
 
     return _start(frames, handle, checkpoint, trigger_seconds, drain, "trade_ingest")
@@ -106,10 +109,8 @@ def news_ingest_stream(spark: SparkSession, responses: DataFrame, watchlist: Dat
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         label = f"b{batch_id:012d}"
-        batch.withColumn("batch", F.lit(label)).write.mode("overwrite").partitionBy("batch") \
-            .parquet(f"{out_root}/landed")
+        overwrite_partitions(batch.withColumn("batch", F.lit(label)), f"{out_root}/landed", ["batch"])
         ingest_complete_polls(spark, watchlist, stored, out_root, label, include_latest=False)
 
     return _start(responses, handle, checkpoint, trigger_seconds, drain, "news_ingest")
