@@ -154,17 +154,19 @@ def co_mention_components(spark: SparkSession, news: DataFrame) -> DataFrame:
 
 
 def co_mention_rank(spark: SparkSession, news: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                    max_rounds: int = 500) -> DataFrame:
+                    max_rounds: int = 1000, rounds_per_job: int = 8) -> DataFrame:
     """Weighted PageRank of symbols in the co-mention graph, from memberships only.
 
     With w(u, v) the number of articles naming both u and v, the neighbour sum
     of v is sum over articles a naming v of (S_a - r(v)/W(v)), where
     S_a = sum over symbols u of a of r(u)/W(u) and W(u) = sum over articles
-    naming u of (k_a - 1), k_a being the number of symbols a names. So each
-    round needs two grouped sums over memberships and no symbol pairs. Mass
-    of symbols without links (W = 0) is spread evenly over all nodes. Rounds
-    run until the summed change falls below ``tol``; each round's ranks are
-    checkpointed, with one small aggregate read back per round.
+    naming u of (k_a - 1), k_a being the number of symbols a names. A round
+    is therefore a window sum per article and a grouped sum per symbol over
+    the memberships, with no symbol pairs. Mass of symbols without links
+    (W = 0) is spread evenly over all nodes. Each round reads the previous
+    ranks once, so ``rounds_per_job`` rounds are planned together and then
+    checkpointed; iteration stops once a round changes the ranks by less than
+    ``tol`` in sum.
     """
     members = named_symbols(news)
     k = members.groupBy("article_id").agg(F.count(F.lit(1)).alias("k"))
@@ -173,21 +175,27 @@ def co_mention_rank(spark: SparkSession, news: DataFrame, damping: float = 0.85,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "symbol string, rank double")
-    ranks = nodes.select("symbol", "W", "m", F.lit(1.0 / n).alias("r"))
-    dangling = ranks.agg(F.sum(F.when(F.col("W") == 0, F.col("r")).otherwise(F.lit(0.0)))).first()[0] or 0.0
-    for _ in range(max_rounds):
+
+    def step(ranks: DataFrame) -> DataFrame:
         share = F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(F.lit(0.0))
-        per_article = members.join(ranks.select("symbol", share.alias("_s")), "symbol") \
-            .groupBy("article_id").agg(F.sum("_s").alias("S"))
-        incoming = members.join(per_article, "article_id").groupBy("symbol").agg(F.sum("S").alias("_in"))
+        rows = members.select("article_id", "symbol").join(ranks, "symbol") \
+            .withColumn("_S", F.sum(share).over(Window.partitionBy("article_id")))
+        per_symbol = rows.groupBy("symbol").agg(
+            F.first("W").alias("W"), F.first("m").alias("m"), F.first("r").alias("r"), F.sum("_S").alias("_in"))
+        # Mass of unlinked symbols, over the symbol table (one row per node).
+        per_symbol = per_symbol.withColumn(
+            "_d", F.sum(F.when(F.col("W") == 0, F.col("r")).otherwise(F.lit(0.0))).over(Window.partitionBy()))
         new_r = F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("m") * share + F.lit(dangling / n))
-        new = ranks.join(incoming, "symbol", "left").select(
-            "symbol", "W", "m", new_r.alias("r"), F.abs(new_r - F.col("r")).alias("_delta")).checkpoint()
-        stats = new.agg(F.sum("_delta").alias("delta"),
-                        F.sum(F.when(F.col("W") == 0, F.col("r")).otherwise(F.lit(0.0))).alias("d")).first()
-        ranks = new.drop("_delta")
-        dangling = stats["d"] or 0.0
-        if (stats["delta"] or 0.0) < tol:
+            F.col("_in") - F.col("m") * share + F.col("_d") / F.lit(n))
+        return per_symbol.select("symbol", "W", "m", new_r.alias("r"), F.abs(new_r - F.col("r")).alias("_delta"))
+
+    ranks = nodes.select("symbol", "W", "m", F.lit(1.0 / n).alias("r"))
+    done = 0
+    while done < max_rounds:
+        for _ in range(min(rounds_per_job, max_rounds - done)):
+            ranks = step(ranks.select("symbol", "W", "m", "r"))
+            done += 1
+        ranks = ranks.checkpoint()
+        if (ranks.agg(F.sum("_delta")).first()[0] or 0.0) < tol:
             break
     return ranks.select("symbol", F.col("r").alias("rank"))
