@@ -227,9 +227,11 @@ def frame_replay_report(frames: DataFrame) -> DataFrame:
     )
     first_payload = frames.groupBy("payload").agg(F.min(F.struct("received_at", "frame_seq")).alias("_f")) \
         .groupBy(F.date_trunc("hour", "_f.received_at").alias("hour")).agg(F.count(F.lit(1)).alias("_firsts"))
-    valid = valid_trades(frames).withColumn("hour", F.date_trunc("hour", "received_at"))
-    valid_per_hour = valid.groupBy("hour").agg(F.count(F.lit(1)).alias("_valid"))
-    first_keys = first_arrivals(valid).groupBy(
+    # Valid copies per (key, hour) once; both per-hour counts derive from that one aggregate.
+    per_key_hour = valid_trades(frames).withColumn("hour", F.date_trunc("hour", "received_at")) \
+        .groupBy(*TRADE_KEY, "hour").agg(F.count(F.lit(1)).alias("_n"), F.min(arrival_order()).alias("_first"))
+    valid_per_hour = per_key_hour.groupBy("hour").agg(F.sum("_n").alias("_valid"))
+    first_keys = per_key_hour.groupBy(*TRADE_KEY).agg(F.min("_first").alias("_first")).groupBy(
         F.date_trunc("hour", "_first.received_at").alias("hour")).agg(F.count(F.lit(1)).alias("_first_keys"))
     out = per_hour.join(first_payload, "hour", "left").join(valid_per_hour, "hour", "left") \
         .join(first_keys, "hour", "left").fillna(0, ["_firsts", "_valid", "_first_keys"])
