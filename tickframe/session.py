@@ -2,14 +2,16 @@
 
 Every job in the package assumes UTC for days and hours, so ``prepare``
 pins the session time zone. Jobs that cut lineage or write tables use the
-folder the cluster names in ``spark.checkpoint.dir``; a private folder is
-created only when the setting is absent, as in local runs and tests.
+folder the cluster names in ``spark.checkpoint.dir``; only a local master may
+do without the setting and gets a private folder.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -41,11 +43,29 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on: UTC days and hours, AQE."""
     for key, value in _SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Give the executors this package, so that Python functions find it wherever the job was started."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tickframe-package-")).resolve() / "tickframe.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in sorted(package.rglob("*.py")):
+            out.write(file, file.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shipped.add(context.applicationId)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one only when none is configured."""
+    """The shared checkpoint folder; a private one only when none is configured and the master is local."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         current = spark.sparkContext.getCheckpointDir()
@@ -55,6 +75,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tickframe-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
