@@ -100,7 +100,7 @@ def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]
 
     One item that fills the room exactly dominates every other filling, and
     two that do leave no waste either. Otherwise each of the largest items
-    that fit is completed by best fit.
+    that fit, with each of the largest beside it, is completed by best fit.
     """
     if room <= 0:
         return [()]
@@ -110,8 +110,13 @@ def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]
     for largest in np.flatnonzero(counts[:room])[::-1][: 4 * width].tolist():
         left = counts.copy()
         left[largest] -= 1
-        found.append((largest, *best_fit(left, room - largest)))
-        if sum(found[-1]) == room:
+        rest = room - largest
+        found.append((largest, *best_fit(left, rest)))
+        for second in np.flatnonzero(left[:rest])[::-1][1 : 2 * width].tolist() if sum(found[-1]) < room else []:
+            without = left.copy()
+            without[second] -= 1
+            found.append((largest, second, *best_fit(without, rest - second)))
+        if max(map(sum, found)) == room:
             break
     return sorted(set(found), key=lambda f: (room - sum(f), len(f)))[:width] or [()]
 
