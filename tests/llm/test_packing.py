@@ -46,7 +46,7 @@ def test_every_token_has_its_place(make_docs, tokenizer_file):
     texts = {1: None, 2: "", 3: "a b c " * 90, 4: "word", 5: "many words " * 31, 6: "q" * 500}
     docs = make_docs([*texts.items(), (4, "word")])
     rows = packing.pack_documents(docs, path, capacity=64).collect()
-    ids = {i: e + b"\0\0\0\0" for i, e in zip(texts, ByteTokenizer(path).encode([t or "" for t in texts.values()]))}
+    ids = {i: e + b"\0\0\0\0" for i, e in zip(texts, map(ByteTokenizer(path).encode, [t or "" for t in texts.values()]))}
     sequences = defaultdict(list)
     for r in rows:
         part = ids[r["doc_id"]][4 * r["start"] : 4 * (r["start"] + r["length"])]

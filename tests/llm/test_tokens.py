@@ -32,7 +32,7 @@ def test_ids_equal_the_library(tokenizer_file, sample_texts):
     path = tokenizer_file("byte_bpe_50k.json")
     texts = ODD + _random_texts(3000) + sample_texts[:150]
     expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(b, "<u4").tolist() for b in ByteTokenizer(path).encode(texts)] == expected
+    assert [np.frombuffer(b, "<u4").tolist() for b in map(ByteTokenizer(path).encode, texts)] == expected
 
 
 def test_counts_of_odd_rows(make_docs, tokenizer_file):

@@ -15,8 +15,6 @@ import re
 import struct
 from functools import lru_cache
 
-import numpy as np
-
 _PIECE_STARTS = re.compile(r" (?=\S)")
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|$)")
 _BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\x84\x86-\u024f]")
@@ -33,7 +31,7 @@ def byte_letters() -> dict[str, int]:
 class ByteTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids, special strings handled as the tokenizer does by default."""
 
-    def __init__(self, path: str, max_pieces: int = 800_000):
+    def __init__(self, path: str, max_pieces: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import tiktoken
         from tokenizers import Tokenizer
@@ -45,31 +43,35 @@ class ByteTokenizer:
                  for token, rank in self.tokenizer.get_vocab(with_added_tokens=False).items()}
         self.latin = tiktoken.Encoding("latin", pat_str=_GROUPS, mergeable_ranks=ranks, special_tokens={})
         self.max_pieces = max_pieces
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as raw bytes, four per token."""
-        if len(self.known) > self.max_pieces:
-            self.known = {}
-        split = [self._pieces(t) for t in texts]
-        others = []
-        for piece in {p for pieces in split for p in pieces if p not in self.known}:
-            if _BEYOND_LATIN.search(piece) or any(s in piece for s in self.specials):
-                others.append(piece)
-            else:
-                ids = self.latin.encode_ordinary(piece)
-                self.known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        for piece, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-
-    def _pieces(self, text: str) -> list[str]:
-        if not text:
-            return []
+        self.after_space = _Pieces(self)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as raw bytes, four per token."""
         if any(s in text for s in self.specials):
-            return [text]
+            return self.ids(text)
+        if len(self.after_space) > self.max_pieces:
+            self.after_space = _Pieces(self)
         first, *rest = _PIECE_STARTS.split(text) if _SPACE_BEFORE_SPACE.search(text) else text.split(" ")
-        return [first, *[" " + p for p in rest]]
+        return self.ids(first) + b"".join(map(self.after_space.__getitem__, rest))
+
+    def ids(self, text: str) -> bytes:
+        if _BEYOND_LATIN.search(text) or any(s in text for s in self.specials):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.latin.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Pieces(dict):
+    """Ids of pieces that follow a space, the space included; encoded on first use."""
+
+    def __init__(self, owner: ByteTokenizer):
+        super().__init__()
+        self.owner = owner
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.owner.ids(" " + piece)
+        return ids
 
 
 @lru_cache(maxsize=2)

@@ -40,8 +40,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
         end = np.array([end_token], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for key, ids in zip(batch["id"], tokenizer.encode(["" if t is None else t for t in batch["text"]])):
-                ids += end
+            for key, text in zip(batch["id"], batch["text"]):
+                ids = tokenizer.encode(text or "") + end
                 n = len(ids) // 4
                 bounds = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [(key, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
