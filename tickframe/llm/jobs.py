@@ -31,7 +31,7 @@ def training_order_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(prepare(spark), tables_dir, "documents")
     path = scratch_path(spark, "training-shards")
     training_shards.write_training_shards(docs, path, tokenizer_file("byte_bpe_50k.json"))
-    return training_shards.read_training_shards(spark, path).drop("tokens")
+    return training_shards.read_training_shards(spark, path, with_tokens=False).drop("tokens")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
