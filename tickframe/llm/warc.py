@@ -29,26 +29,24 @@ DICTIONARY_MAGIC = 0x184D2A5D
 _EMPTY_FRAME = "P*M\x18\0\0\0\0"  # magic number 0x184D2A50 and length 0
 
 
-def _with_first(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """``pages`` with the digest of each payload and the smallest id that holds the same one (null if no other does)."""
-    rows = pages.withColumn("_digest", F.sha1("_payload"))
-    keys = materialise(rows.select("_id", "_digest", F.octet_length("_payload").alias("_bytes")), "payload-digests")
-    first = (keys.where(F.col("_bytes") >= min_revisit_bytes).groupBy("_digest").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
-             .where("_n > 1").drop("_n"))
-    return rows.join(first, "_digest", "left")
+def revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """``(_id, _digest, _first)`` of all rows whose payload a row with a smaller id holds too; ``_first`` is the smallest."""
+    keys = materialise(rows.where(F.octet_length("_payload") >= min_revisit_bytes).select("_id", "_digest"), "payload-digests")
+    first = keys.groupBy("_digest").agg(F.min("_id").alias("_first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    return keys.join(first, "_digest").where("_id <> _first").select("_id", "_digest", "_first").distinct()
 
 
-def sample_dictionary(payloads: DataFrame, samples: int = 1000, sample_bytes: int = 16_384, size: int = 65_536) -> bytes:
-    """A dictionary trained on the first ``sample_bytes`` of ``samples`` payloads in hash order.
+def sample_dictionary(rows: DataFrame, count: int, samples: int = 1000, sample_bytes: int = 16_384, size: int = 65_536) -> bytes:
+    """A dictionary trained on the first ``sample_bytes`` of about ``samples`` of ``count`` payloads, chosen by a hash of the id.
 
     Too few or too uniform payloads cannot train one; their own bytes then serve as a plain dictionary.
     """
-    rows = payloads.select(F.substring("_payload", 1, sample_bytes).alias("p"), F.xxhash64("_id").alias("h")).orderBy("h").limit(samples).collect()
-    found = [bytes(r["p"]) for r in rows if r["p"]]
+    chosen = rows.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) <= 1_000_003 * samples / max(count, 1))
+    found = [bytes(r["p"]) for r in chosen.select("_id", F.substring("_payload", 1, sample_bytes).alias("p")).collect() if r["p"]]
     try:
-        return zstandard.train_dictionary(size, found).as_bytes()
+        return zstandard.train_dictionary(size, sorted(found)).as_bytes()
     except (zstandard.ZstdError, ValueError):
-        return b"".join(found)[-size:]
+        return b"".join(sorted(found))[-size:]
 
 
 def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -90,9 +88,9 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 64_000_000,
     """
     rows = pages.select(F.col(id_column).cast("long").alias("_id"), F.col(url_column).alias("_url"),
                         F.coalesce(F.col(payload_column), F.lit("")).cast("binary").alias("_payload"))
-    dictionary = sample_dictionary(rows)
-    total = rows.agg(F.sum(F.octet_length("_payload"))).first()[0] or 0
-    typed = _with_first(rows, min_revisit_bytes)
+    rows = rows.withColumn("_digest", F.sha1("_payload"))
+    count, total = rows.agg(F.count("*"), F.sum(F.octet_length("_payload"))).first()
+    dictionary = sample_dictionary(rows, count)
 
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -101,10 +99,12 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 64_000_000,
         for batch in batches:
             yield pd.DataFrame({"frame": [
                 writer.compress(_record(i, url, bytes(p), base64.b32encode(bytes.fromhex(d)).decode(),
-                                        None if pd.isna(first) or first == i else int(first), date))
+                                        None if pd.isna(first) else int(first), date))
                 for i, url, p, d, first in zip(batch["_id"], batch["_url"], batch["_payload"], batch["_digest"], batch["_first"])]})
 
-    (typed.repartition(int(total // archive_bytes) + 1, "_id").mapInPandas(compress, "frame binary")
+    keys = ["_id", "_digest"]
+    dealt = rows.repartition(int((total or 0) // archive_bytes) + 1, *keys)
+    (dealt.join(revisits(rows, min_revisit_bytes), keys, "left").mapInPandas(compress, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", _EMPTY_FRAME).text(path))
 
 
