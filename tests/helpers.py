@@ -45,10 +45,22 @@ def duckdb_rows(tables_dir: str, sql: str, tables=MARKET_TABLES):
     return rel.columns, rel.fetchall()
 
 
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_same, a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, cols, expected_rows):
+    """Equal rows in any order; floats may differ by rounding."""
     got = spark_df.collect()
     assert list(spark_df.columns) == list(cols), (spark_df.columns, cols)
     g, e = norm_rows(got), norm_rows(expected_rows)
-    missing = e - g
-    extra = g - e
-    assert not missing and not extra, f"missing={list(missing.items())[:3]} extra={list(extra.items())[:3]} (counts {len(got)} vs {len(expected_rows)})"
+    missing, extra = list((e - g).elements()), list((g - e).elements())
+    for row in list(missing):
+        if twin := next((x for x in extra if _same(x, row)), None):
+            missing.remove(row)
+            extra.remove(twin)
+    assert not missing and not extra, f"missing={missing[:3]} extra={extra[:3]} (counts {len(got)} vs {len(expected_rows)})"

@@ -9,7 +9,7 @@ import pytest
 from tickframe.operators import bars as B
 from tickframe.operators import reactions as R
 from tickframe.plans import ingest
-from tickframe.schemas import ARTICLES, BARS, REACTIONS, TRADES
+from tickframe.schemas import BARS, REACTIONS, TRADES
 from tickframe.sources.sinks import read_written
 from tickframe.sources.tables import read_table, read_table_stream
 from tickframe.streaming import pipelines as P
@@ -58,30 +58,22 @@ def test_trade_stream_restarts_without_loss_or_duplicates(spark, small_dir, work
     assert streamed == batch
 
 
-def test_news_stream_handles_polls_split_across_landings(spark, small_dir, work):
-    import pyarrow.compute as pc
-
+def test_news_stream_loses_nothing(spark, small_dir, work):
+    """Polls land in parts, midway through a drain, and after later polls."""
     table = pq.read_table(f"{small_dir}/news_responses.parquet")
-    polls = sorted(set(table.column("fetched_at").to_pylist()))
     folder = os.path.join(work, "news_responses.parquet")
     os.makedirs(folder)
     base = read_table(spark, small_dir, "news_articles")
     wl = read_table(spark, small_dir, "watchlist")
     out, ck = f"{work}/out", f"{work}/ck"
-    n = 0
-    for i, poll in enumerate(polls):
-        part = table.filter(pc.equal(table.column("fetched_at"), poll))
-        half = part.num_rows // 2
-        # Each poll lands in two files, picked up by different micro-batches.
-        for piece in (part.slice(0, half), part.slice(half)):
-            pq.write_table(piece, os.path.join(folder, f"part-{n:04d}.parquet"))
-            n += 1
-            run(P.news_ingest_stream(spark, read_table_stream(spark, work, "news_responses", 1), wl, base, out, ck,
-                                     drain=True))
-    P.ingest_complete_polls(spark, wl, base, out, "final", include_latest=True)
-    streamed = base.unionByName(read_written(spark, f"{out}/articles", ARTICLES)).drop("ingested_at")
+    for n in range(4):
+        pq.write_table(table.take(list(range((n * 3) % 4, table.num_rows, 4))), os.path.join(folder, f"part-{n:04d}.parquet"))
+        run(P.news_ingest_stream(spark, read_table_stream(spark, work, "news_responses", 1), wl, base, out, ck, drain=True))
+    streamed = base.unionByName(P.streamed_articles(spark, out)).drop("ingested_at")
     batch = ingest.news_ingest_batch(spark, small_dir).drop("ingested_at")
-    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    refused = ingest.news_rejects(spark, small_dir).select("response_id", "pos", "article_id", "reason")
+    assert sorted(map(str, P.streamed_rejects(spark, out).collect())) == sorted(map(str, refused.collect()))
 
 
 def test_bar_stream_counts_late_trades(spark, small_dir, work):

@@ -42,3 +42,13 @@ def collapse_spaces_lower(text: Column) -> Column:
     """Lower-cased text with Unicode white space trimmed and collapsed, NULL as ""."""
     collapsed = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")
+
+
+def whole_json(payload: str) -> Column:
+    """The payload as a variant; NULL unless it is one JSON value and nothing else.
+
+    The parser stops after the first value, so the payload is put in a list before an end mark that must be read too.
+    """
+    end = "end of payload"
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{end}"]'))), "$", "array<variant>")
+    return F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == end), items[0])

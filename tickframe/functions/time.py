@@ -93,3 +93,9 @@ def before(col: str, us: int) -> Column:
 
 def at_or_before(col: str, us: int) -> Column:
     return F.col(col) <= F.timestamp_micros(F.lit(us))
+
+
+def timestamp_from(number: Column, micros_each: int) -> Column:
+    """``number`` units of ``micros_each`` microseconds since 1970 as a timestamp; NULL beyond the years 1 to 9999."""
+    us = F.try_multiply(number, F.lit(micros_each)).try_cast("bigint")
+    return F.when(us.between(-62_135_596_800_000_000, 253_402_300_799_999_999), F.timestamp_micros(us))

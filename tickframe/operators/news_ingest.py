@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.joins import bounded_broadcast, spread
-from tickframe.functions.time import utc_date
+from tickframe.functions.text import whole_json
+from tickframe.functions.time import timestamp_from, utc_date
 from tickframe.schemas import MAX_CATEGORY_CHARS, MAX_SOURCE_CHARS
 
 ARTICLE_COLUMNS = ["article_id", "symbol", "headline", "summary", "source", "url", "published_at",
@@ -43,7 +44,7 @@ def explode_responses(responses: DataFrame) -> DataFrame:
     (integer ids only), published_at (epoch seconds; NULL when absent, null
     or 0) and article_json.
     """
-    v = F.try_parse_json("payload")
+    v = whole_json("payload")
     arr = F.try_variant_get(v, "$", "array<variant>")
     exploded = spread(responses, "response_id").select("response_id", "symbol", "fetched_at", F.posexplode(arr).alias("pos", "_e"))
     e = F.col("_e")
@@ -52,7 +53,7 @@ def explode_responses(responses: DataFrame) -> DataFrame:
     return exploded.select(
         "response_id", F.col("pos").cast("int").alias("pos"), "symbol", "fetched_at",
         F.when(_type_of(e, "id").isin(*_INTEGER_TYPES), _get(e, "id", "bigint")).alias("article_id"),
-        F.when(seconds != 0, F.timestamp_micros((seconds * F.lit(1_000_000)).try_cast(T.LongType()))).alias("published_at"),
+        F.when(seconds != 0, timestamp_from(seconds, 1_000_000)).alias("published_at"),
         F.to_json(e).alias("article_json"),
         e,
     )
@@ -104,7 +105,7 @@ def reject_reason(e: Column) -> Column:
     category = _get(e, "category", "string")
     return (
         F.when(~F.coalesce(headline_ok, F.lit(False)), F.lit("missing_headline"))
-        .when(seconds.isNull() | (seconds == 0), F.lit("missing_datetime"))
+        .when(seconds.isNull() | (seconds == 0) | timestamp_from(seconds, 1_000_000).isNull(), F.lit("missing_datetime"))
         .when(F.coalesce(F.char_length(source) > MAX_SOURCE_CHARS, F.lit(False)), F.lit("source_too_long"))
         .when(F.coalesce(F.char_length(category) > MAX_CATEGORY_CHARS, F.lit(False)), F.lit("category_too_long"))
     )

@@ -113,11 +113,13 @@ def return_correlation(spark: SparkSession, returns: DataFrame, min_common: int
     per bar, and the work per bar is one small matrix product.
     """
     valid = returns.where(F.col("bar_return").isNotNull()).select("symbol", "window_start", "bar_return")
-    symbols = sorted(r["symbol"] for r in valid.select("symbol").distinct().collect())
+    means = dict(sorted((r["symbol"], r["m"]) for r in valid.groupBy("symbol").agg(F.avg("bar_return").alias("m")).collect()))
+    symbols = list(means)
     if len(symbols) < 2:
         return spark.createDataFrame([], "symbol_a string, symbol_b string, n bigint, correlation double")
     names = spark.createDataFrame([(i, s) for i, s in enumerate(symbols)], "idx int, symbol string")
-    indexed = valid.join(F.broadcast(names), "symbol")
+    centre = spark.createDataFrame([(i, s, means[s]) for i, s in enumerate(symbols)], "idx int, symbol string, mean double")
+    indexed = valid.join(F.broadcast(centre), "symbol").withColumn("bar_return", F.col("bar_return") - F.col("mean"))
     columns = [str(i) for i in range(len(symbols))]
     wide = indexed.groupBy("window_start").pivot("idx", list(range(len(symbols)))).agg(F.first("bar_return"))
     schema = "i int, j int, n double, sx double, sxx double, sxy double"
@@ -129,7 +131,9 @@ def return_correlation(spark: SparkSession, returns: DataFrame, min_common: int
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
     vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-    out = both.where((F.col("n") >= min_common) & (vx > 1e-18) & (vy > 1e-18)).select(
+    # Of a constant series only rounding errors of its squares are left.
+    varies = (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))
+    out = both.where((F.col("n") >= min_common) & varies).select(
         "i", "j", F.col("n").cast("long").alias("n"), (cov / F.sqrt(vx * vy)).alias("correlation"))
     out = out.join(F.broadcast(names.withColumnRenamed("idx", "i").withColumnRenamed("symbol", "symbol_a")), "i") \
         .join(F.broadcast(names.withColumnRenamed("idx", "j").withColumnRenamed("symbol", "symbol_b")), "j")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.joins import spread
-from tickframe.functions.time import utc_date
+from tickframe.functions.text import whole_json
+from tickframe.functions.time import timestamp_from, utc_date
 from tickframe.schemas import MAX_SYMBOL_CHARS, PRICE, VOLUME
 
 TRADE_KEY = ["symbol", "trade_timestamp", "price", "volume"]
@@ -51,9 +52,9 @@ def _field_text(element: Column, name: str) -> Column:
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Frames with their parsed payload: ``_v`` (NULL when not JSON), ``_is_object``, ``_type``."""
     frames = spread(frames, "frame_seq")
-    v = F.try_parse_json("payload")
+    v = whole_json("payload")
     # A payload that parses and opens with a brace is an object; this avoids deriving its full schema.
-    is_object = F.col("_v").isNotNull() & F.ltrim(F.col("payload")).startswith("{")
+    is_object = F.col("_v").isNotNull() & F.col("payload").rlike(r"^[ \t\r\n]*\{")
     return frames.withColumn("_v", v).withColumns({
         "_is_object": F.coalesce(is_object, F.lit(False)),
         "_type": F.try_variant_get(F.col("_v"), "$.type", "string"),
@@ -93,11 +94,12 @@ def checked_elements(elements: DataFrame) -> DataFrame:
     t_num = F.col("t").try_cast(T.DecimalType(38, 6))
     price = F.col("p").try_cast(PRICE)
     volume = F.col("v").try_cast(VOLUME)
+    time = timestamp_from(t_num, 1000)
     reason = (
         F.when(F.col("s").isNull() | (F.col("s") == ""), F.lit("missing_symbol"))
         .when(F.col("p").isNull(), F.lit("missing_price"))
         .when(F.col("v").isNull(), F.lit("missing_volume"))
-        .when(t_num.isNull() | (t_num == 0), F.lit("missing_timestamp"))
+        .when(t_num.isNull() | (t_num == 0) | time.isNull(), F.lit("missing_timestamp"))
         .when(~_numeric(F.col("p"), F.col("_p_num")), F.lit("bad_price"))
         .when(~_numeric(F.col("v"), F.col("_v_num")), F.lit("bad_volume"))
         .when(F.length("s") > MAX_SYMBOL_CHARS, F.lit("symbol_too_long"))
@@ -109,7 +111,7 @@ def checked_elements(elements: DataFrame) -> DataFrame:
         "symbol": F.col("s"),
         "price": price,
         "volume": volume,
-        "trade_timestamp": F.timestamp_micros((t_num * F.lit(1000)).try_cast(T.LongType())),
+        "trade_timestamp": time,
         "conditions": F.coalesce(F.col("_c_any"), F.array().cast(T.ArrayType(T.StringType()))),
     })
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.bars import BAR_COLUMNS
-from tickframe.schemas import ARTICLES, BARS, REACTIONS, TRADES
+from tickframe.schemas import BARS, REACTIONS, TRADES
 from tickframe.session import checkpoint_dir, prepare, scratch_path
 from tickframe.sources.sinks import read_written
 from tickframe.sources.tables import read_table, read_table_stream
@@ -44,8 +44,7 @@ def news_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     watchlist = read_table(spark, tables_dir, "watchlist")
     _run(P.news_ingest_stream(spark, read_table_stream(spark, tables_dir, "news_responses"), watchlist, base, root,
                               f"{root}/_checkpoint", drain=True))
-    P.ingest_complete_polls(spark, watchlist, base, root, "final", include_latest=True)
-    return base.unionByName(read_written(spark, f"{root}/articles", ARTICLES))
+    return base.unionByName(P.streamed_articles(spark, root))
 
 
 def stream_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

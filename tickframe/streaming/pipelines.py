@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.time import MICROS_PER_MINUTE, at_or_after, at_or_before, bar_start_us, epoch_us
+from tickframe.functions.time import MICROS_PER_MINUTE, at_or_after, at_or_before, bar_start_us, epoch_us, instant_lit
 from tickframe.operators import bars as B
+from tickframe.operators import news_ingest as N
 from tickframe.operators import reactions as R
 from tickframe.plans.curation import upsert_partitions
-from tickframe.plans.ingest import ingest_news_responses, ingest_trade_frames
+from tickframe.plans.ingest import archive_news, ingest_trade_frames
 from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
 from tickframe.session import prepare
 from tickframe.sources.sinks import overwrite_partitions, read_written
@@ -63,55 +64,70 @@ def trade_ingest_stream(spark: SparkSession, frames: DataFrame, stored: DataFram
     return _start(frames, handle, checkpoint, trigger_seconds, drain, "trade_ingest")
 
 
-def _landed_polls(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_written(spark, f"{out_root}/landed", NEWS_RESPONSES)
+def ingest_landed_articles(spark: SparkSession, watchlist: DataFrame, stored: DataFrame, out_root: str, label: str) -> None:
+    """Bring the articles that batch ``label`` mentions up to date with every response landed so far.
 
+    Which copy of an article counts depends on its whole poll and on earlier
+    polls, any of which may land late or in parts. All landed copies of the
+    touched ids are therefore judged again, and the outcome is appended under
+    the batch's label; an id that cannot be stored (any more) gets a row
+    without a symbol. The last batch that touched an id holds its state.
+    """
+    landed = _logged(spark, f"{out_root}/landed", NEWS_RESPONSES)
+    own = N.explode_responses(landed.where(F.col("batch") == label)).persist()
+    ids = own.select("article_id").where("article_id is not null").distinct().persist()
+    known = N.explode_responses(landed.drop("batch")).join(ids, "article_id", "left_semi")
+    without_id = own.where("article_id is null").select(*known.columns)
+    ranked = N.with_symbol_rank(known.unionByName(without_id), watchlist).persist()
+    normalized = N.normalize(ranked)
+    overwrite_partitions(N.news_rejects(ranked).withColumn("batch", F.lit(label)), f"{out_root}/quarantine", ["batch"])
+    archive_news(spark, N.archive_rows(normalized), f"{out_root}/archive")
+    new = N.new_articles(normalized, stored).withColumn("ingested_at", instant_lit(datetime.now(timezone.utc)))
+    overwrite_partitions(ids.join(new, "article_id", "left").withColumn("batch", F.lit(label)), f"{out_root}/articles", ["batch"])
+    for df in (ranked, ids, own):
+        df.unpersist()
 
-def _done_polls(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_written(spark, f"{out_root}/polls_done", T.StructType([T.StructField("fetched_at", T.TimestampType())]))
 
+REJECTS = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+                        T.StructField("article_id", T.LongType()), T.StructField("reason", T.StringType())])
 
-def ingest_complete_polls(spark: SparkSession, watchlist: DataFrame, stored: DataFrame, out_root: str,
-                          label: str, include_latest: bool) -> None:
-    """Ingest every landed poll not ingested yet, each as a whole.
 
-    A poll counts as complete once a later poll has started landing; with
-    ``include_latest`` (when draining or shutting down) the latest one is
-    taken too. Completed polls are recorded, so reruns skip them.
-    """
-    landed = _landed_polls(spark, out_root)
-    open_polls = landed.select("fetched_at").distinct().join(_done_polls(spark, out_root), "fetched_at", "left_anti")
-    if not include_latest:
-        latest = landed.agg(F.max("fetched_at").alias("m")).first()["m"]
-        if latest is None:
-            return
-        open_polls = open_polls.where(F.col("fetched_at") < F.lit(latest))
-    ready = open_polls.checkpoint()
-    if ready.isEmpty():
-        return
-    responses = landed.join(ready, "fetched_at", "left_semi")
-    current = stored.unionByName(read_written(spark, f"{out_root}/articles", ARTICLES))
-    ingest_news_responses(spark, responses, watchlist, current, f"{out_root}/articles", f"{out_root}/archive",
-                          f"{out_root}/quarantine", label, datetime.now(timezone.utc))
-    ready.write.mode("append").parquet(f"{out_root}/polls_done")
+def _logged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
+    return read_written(spark, path, with_batch)
+
+
+def _last_batches(spark: SparkSession, out_root: str) -> DataFrame:
+    return _logged(spark, f"{out_root}/articles", ARTICLES).groupBy("article_id").agg(F.max("batch").alias("batch"))
+
+
+def streamed_articles(spark: SparkSession, out_root: str) -> DataFrame:
+    """The articles that the news stream has added to the stored ones so far."""
+    log = _logged(spark, f"{out_root}/articles", ARTICLES)
+    return log.join(_last_batches(spark, out_root), ["article_id", "batch"], "left_semi").where("symbol is not null").select(*ARTICLES.names)
+
+
+def streamed_rejects(spark: SparkSession, out_root: str) -> DataFrame:
+    """The article copies that the news stream has refused so far, each with its reason."""
+    log = _logged(spark, f"{out_root}/quarantine", REJECTS)
+    refused = log.where("article_id is not null").join(_last_batches(spark, out_root), ["article_id", "batch"], "left_semi")
+    return refused.unionByName(log.where("article_id is null")).select("response_id", "pos", "article_id", "reason")
 
 
 def news_ingest_stream(spark: SparkSession, responses: DataFrame, watchlist: DataFrame, stored: DataFrame,
                        out_root: str, checkpoint: str, trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
-    """Ingest streamed news responses into ``out_root/articles`` (plus archive and quarantine).
+    """Ingest streamed news responses under ``out_root``; read them with ``streamed_articles`` and ``streamed_rejects``.
 
-    Deduplication and symbol ownership are decided within a poll, so each
-    micro-batch is first landed (per batch id, overwritten on retry) and only
-    polls known to be complete are ingested, each as a whole: a poll is
-    complete when a later poll has begun to land. After a drain, call
-    ``ingest_complete_polls(..., include_latest=True)`` to take the last one.
+    Each micro-batch is first landed (per batch id, overwritten on retry).
+    However polls are split over batches, delayed or drained midway, the
+    result equals that of one batch run over all landed responses.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         label = f"b{batch_id:012d}"
         overwrite_partitions(batch.withColumn("batch", F.lit(label)), f"{out_root}/landed", ["batch"])
-        ingest_complete_polls(spark, watchlist, stored, out_root, label, include_latest=False)
+        ingest_landed_articles(spark, watchlist, stored, out_root, label)
 
     return _start(responses, handle, checkpoint, trigger_seconds, drain, "news_ingest")
 
