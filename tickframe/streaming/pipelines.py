@@ -28,7 +28,7 @@ from tickframe.operators import news_ingest as N
 from tickframe.operators import reactions as R
 from tickframe.plans.curation import upsert_partitions
 from tickframe.plans.ingest import archive_news, ingest_trade_frames
-from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
+from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS
 from tickframe.session import prepare
 from tickframe.sources.sinks import overwrite_partitions, read_written
 
