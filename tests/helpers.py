@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-MARKET_TABLES = ["watchlist", "trade_frames", "trade_ticks", "news_responses", "news_articles",
+MARKET_TABLES = ["watchlist", "trade_frames", "trade_ticks", "trade_landings", "news_responses", "news_articles",
                  "reaction_history", "bar_history", "daily_history"]
 
 

@@ -19,7 +19,8 @@ READ_ONLY = [
     "news_rejects", "news_normalize", "article_revisions", "feed_duplicate_rate", "news_ingest_counts",
     "pending_news", "orphan_reactions", "quality_report", "ingestion_health", "missing_symbols",
     "ingestion_gaps", "late_trades_missed", "ingest_latency_quantiles", "trade_size_quantiles",
-    "news_freshness", "stale_bars", "history_reconciliation",
+    "news_freshness", "stale_bars", "history_reconciliation", "overnight_gaps", "news_backtest",
+    "news_volume_surprise", "market_adjusted_reactions", "news_spillover",
 ]
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.functions.joins import bounded_broadcast
 from tickframe.functions.time import MICROS_PER_HOUR, epoch_us, floor_us
 
 _LATEST = Window.unboundedPreceding
@@ -45,7 +46,9 @@ def asof_trades(points: DataFrame, trades: DataFrame, directions: tuple[str, ...
     p = points.select("pid", "symbol", "q_us", floor_us(F.col("q_us"), bucket_us).alias("_h"))
     val_type = trade_val_type(trades)
     trade_val = F.struct(F.col("_us").alias("trade_us"), F.col("price").alias("trade_price"))
-    rows = t.select("symbol", "_h", "_us", F.lit(False).alias("_point"), "price", "volume",
+    # Only slices that hold a point are sorted; the summary below still covers all of them.
+    near = t.join(bounded_broadcast(p.select("symbol", "_h").distinct()), ["symbol", "_h"], "left_semi")
+    rows = near.select("symbol", "_h", "_us", F.lit(False).alias("_point"), "price", "volume",
                     F.lit(None).cast(points.schema["pid"].dataType).alias("pid"), trade_val.alias("_val")).unionByName(
         p.select("symbol", "_h", F.col("q_us").alias("_us"), F.lit(True).alias("_point"),
                  F.lit(None).cast(trades.schema["price"].dataType).alias("price"),

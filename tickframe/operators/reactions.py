@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.decimals import from_units, notional_units, pct_change_units, units, vwap_change_pct, vwap_from_sums
+from tickframe.functions.joins import bounded_broadcast
 from tickframe.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_us, floor_us
 
 _INT = T.DecimalType(38, 0)
@@ -34,6 +35,12 @@ def _zero_int():
     return F.lit(0).cast(_INT)
 
 
+def in_slices(trades: DataFrame, slices: DataFrame, bucket_us: int) -> DataFrame:
+    """Trades in the time slices listed as ``symbol`` and slice start ``_h``; the list is broadcast after a size check."""
+    sliced = trades.withColumn("_h", floor_us(epoch_us("trade_timestamp"), bucket_us))
+    return sliced.join(bounded_broadcast(slices.distinct()), ["symbol", "_h"], "left_semi").drop("_h")
+
+
 def cumulative_at(points: DataFrame, trades: DataFrame, bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
     """Cumulative count, volume and notional of a symbol's trades up to each query instant.
 
@@ -78,7 +85,7 @@ def cumulative_at(points: DataFrame, trades: DataFrame, bucket_us: int = MICROS_
 
 
 def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: list[str],
-                span: tuple[int, int] | None = None, bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
+                bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
     """Per article row, count, volume and notional in each window.
 
     ``keys`` must identify the rows of ``articles`` (they are compared
@@ -87,8 +94,9 @@ def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: lis
     columns. Output columns per window i: ``pre_cnt_i``, ``pre_vu_i``,
     ``pre_nu_i``, ``post_cnt_i``, ``post_vu_i``, ``post_nu_i`` (zeros when
     empty). Every article row appears once, with or without trades nearby; a
-    side whose size is NULL holds no trades. ``span`` is accepted for callers
-    that know the largest window; it is not needed.
+    side whose size is NULL holds no trades. Trades in time slices that no
+    window touches are left out before any sorting; differences of sums stay
+    exact without them.
     """
     art = articles.select(*keys, "symbol", "t_us")
     minutes = lambda m: (m if isinstance(m, F.Column) else F.lit(m)).cast("long") * F.lit(MICROS_PER_MINUTE)
@@ -98,6 +106,10 @@ def window_sums(articles: DataFrame, trades: DataFrame, windows: list, keys: lis
                                 F.lit(False).alias("inclusive")))
         queries.append(F.struct(F.lit(f"hi{i}").alias("role"), (F.col("t_us") + minutes(post)).alias("q_us"),
                                 F.lit(True).alias("inclusive")))
+    times = F.transform(F.array(*queries), lambda q: q.q_us)
+    touched = art.select("symbol", F.explode(F.sequence(
+        floor_us(F.array_min(times), bucket_us), floor_us(F.array_max(times), bucket_us), F.lit(bucket_us))).alias("_h"))
+    trades = in_slices(trades, touched, bucket_us)
     pts = art.select(F.struct(*keys).alias("_key"), "symbol", F.explode(F.array(*queries)).alias("_q")).select(
         F.struct("_key", F.col("_q.role").alias("role")).alias("pid"), "symbol", "_q.q_us", "_q.inclusive")
     cum = cumulative_at(pts, trades, bucket_us).select(F.col("pid._key").alias("_key"), F.col("pid.role").alias("role"),

@@ -265,3 +265,28 @@ def tracked_symbol_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     from tickframe.operators.filters import for_symbols
 
     return for_symbols(trades, watchlist).select(*trades.columns)
+
+
+def one_sided_trades(landings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Trades that only the landed files or only the stored table holds, on the days the files cover.
+
+    Both sides meet in one grouping by the trade's key, which also removes
+    repeats, so no busy symbol or day gathers in one place.
+    """
+    days = [r[0] for r in landings.select(utc_date("trade_timestamp").alias("d")).distinct().orderBy("d").collect()]  # calendar days
+    if days:
+        covered = F.col("trade_timestamp").between(F.lit(days[0]).cast("timestamp"), F.date_add(F.lit(days[-1]), 1).cast("timestamp"))
+        stored = stored.where(covered & utc_date("trade_timestamp").isin(days))
+    else:
+        stored = stored.limit(0)
+    both = landings.select(*TRADE_KEY, F.lit("landed").alias("side")).union(stored.select(*TRADE_KEY, F.lit("stored")))
+    sides = both.groupBy(*TRADE_KEY).agg(F.min("side").alias("side"), F.max("side").alias("_other"))
+    return sides.where(F.col("side") == F.col("_other")).select("side", *TRADE_KEY)
+
+
+def lost_trades(landings: DataFrame, differences: DataFrame) -> DataFrame:
+    """The landed trades that ``differences`` finds missing from the store, once each, as they first landed."""
+    missing = differences.where("side = 'landed'").select(*TRADE_KEY)
+    first = F.min_by(F.struct("conditions", F.col("landed_at").alias("ingested_at")), F.struct("landed_at", "landing_id"))
+    found = landings.join(missing, TRADE_KEY, "left_semi").groupBy(*TRADE_KEY).agg(first.alias("_f"))
+    return found.select(*TRADE_COLUMNS, "_f.conditions", "_f.ingested_at")

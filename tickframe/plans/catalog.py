@@ -102,3 +102,13 @@ JOBS.update({
 JOBS["replay_rebuild"] = replay.replay_rebuild
 
 JOBS["source_reactions"] = market.source_reactions
+
+JOBS.update({
+    "overnight_gaps": market.overnight_gaps,
+    "news_backtest": market.news_backtest,
+    "news_volume_surprise": market.news_volume_surprise,
+    "market_adjusted_reactions": market.market_adjusted_reactions,
+    "news_spillover": market.news_spillover,
+    "trade_store_recovery": ingest.trade_store_recovery,
+    "curate_lasting_tables": curation.curate_lasting_tables,
+})

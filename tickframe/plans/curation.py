@@ -11,14 +11,14 @@ frozen half-filled (``wait_for_close=False`` processes every pending article).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.time import (
-    MICROS_PER_MINUTE, at_or_after, at_or_before, before, epoch_us, instant_lit, instant_us,
+    MICROS_PER_MINUTE, as_instant, at_or_after, at_or_before, before, epoch_us, instant_lit, instant_us,
 )
 from tickframe.operators import bars as B
 from tickframe.operators.filters import lookback_cutoff_us
@@ -27,7 +27,7 @@ from tickframe.operators import quality as Q
 from tickframe.operators import reactions as R
 from tickframe.schemas import BARS, DAILY, REACTIONS
 from tickframe.session import checkpoint_dir, prepare, scratch_path
-from tickframe.sources.sinks import overwrite_partitions, read_written
+from tickframe.sources.sinks import overwrite_partitions, path_exists, read_written
 from tickframe.sources.tables import read_table
 
 # Instant at which reports and refreshes are evaluated when no as_of is given
@@ -190,21 +190,62 @@ def refresh_news_windows(spark: SparkSession, tables_dir: str, as_of=None, wait_
 def curate_hourly(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One hourly run: refresh bars, reaction rows and daily rows, then the quality report over them."""
     prepare(spark)
-    checkpoint_dir(spark)
-    as_of = resolve_as_of(spark, as_of)
     root = scratch_path(spark, "curated")
-    trades = read_table(spark, tables_dir, "trade_ticks")
-    news = read_table(spark, tables_dir, "news_articles")
-    _seed(spark, read_table(spark, tables_dir, "bar_history"), f"{root}/bars", "bar_date", F.to_date("window_start"))
-    _seed(spark, read_table(spark, tables_dir, "daily_history"), f"{root}/daily", "day", F.col("event_date"))
-    _seed(spark, read_table(spark, tables_dir, "reaction_history"), f"{root}/reactions", None)
-    refresh_bar_table(spark, trades, f"{root}/bars", as_of)
-    refresh_reaction_table(spark, trades, news, f"{root}/reactions", as_of)
+    start_tables(spark, tables_dir, root)
+    return curate_tables(spark, read_table(spark, tables_dir, "trade_ticks"), read_table(spark, tables_dir, "news_articles"), root,
+                         resolve_as_of(spark, as_of))
+
+
+def start_tables(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Start the bar, daily and reaction tables under ``root`` from the stored history; tables that exist stay as they are."""
+    for name, history, part_col, part_expr in [("bars", "bar_history", "bar_date", F.to_date("window_start")),
+                                               ("daily", "daily_history", "day", F.col("event_date")),
+                                               ("reactions", "reaction_history", None, None)]:
+        if not path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            _seed(spark, read_table(spark, tables_dir, history), f"{root}/{name}", part_col, part_expr)
+
+
+def curate_tables(spark: SparkSession, trades: DataFrame, news: DataFrame, root: str, as_of, bar_minutes: int = 5,
+                  pre_minutes: int = 15, post_minutes: int = 60) -> DataFrame:
+    """One run at ``as_of`` on the tables under ``root``, each continuing from what it holds; returns the quality report."""
+    checkpoint_dir(spark)
+    refresh_bar_table(spark, trades, f"{root}/bars", as_of, bar_minutes=bar_minutes)
+    refresh_reaction_table(spark, trades, news, f"{root}/reactions", as_of, pre_minutes, post_minutes)
     refresh_daily_table(spark, trades, news, f"{root}/daily", as_of)
     return Q.quality_report(trades, news, read_written(spark, f"{root}/bars", BARS),
                             read_written(spark, f"{root}/reactions", REACTIONS), as_of)
 
 
+def curate_lasting_tables(spark: SparkSession, tables_dir: str, first_run: str = "2026-03-04T15:00:00+00:00",
+                          last_run: str = "2026-03-04T22:00:00+00:00", root: str | None = None, bar_minutes: int = 5,
+                          pre_minutes: int = 15, post_minutes: int = 60) -> DataFrame:
+    """Hourly runs from ``first_run`` to ``last_run`` on the same tables; returns every row they hold in the end.
+
+    A run sees only what was stored by its hour. The tables are kept under
+    ``root`` (a new folder by default), each run's quality report in
+    ``quality`` beside them.
+    """
+    prepare(spark)
+    root = root or scratch_path(spark, "lasting")
+    start_tables(spark, tables_dir, root)
+    trades, news = read_table(spark, tables_dir, "trade_ticks"), read_table(spark, tables_dir, "news_articles")
+    hour = as_instant(first_run)
+    while hour <= as_instant(last_run):
+        seen = at_or_before("ingested_at", instant_us(hour))
+        report = curate_tables(spark, trades.where(seen), news.where(seen), root, hour, bar_minutes, pre_minutes, post_minutes)
+        overwrite_partitions(report.withColumn("run", F.lit(hour.strftime("%Y-%m-%dT%H"))), f"{root}/quality", ["run"])
+        hour += timedelta(hours=1)
+    no_article = F.lit(None).cast("long").alias("news_id")
+    bars, daily, reactions = (read_written(spark, f"{root}/{name}", schema)
+                              for name, schema in [("bars", BARS), ("daily", DAILY), ("reactions", REACTIONS)])
+    return (bars.select(F.lit("trade_summaries").alias("table_name"), "symbol", F.col("window_start").alias("starts_at"), no_article,
+                        "trade_count", "total_volume", "created_at")
+            .union(reactions.select(F.lit("news_trade_windows"), "symbol", "published_at", "news_id", "post_trade_count",
+                                    "post_total_volume", "created_at"))
+            .union(daily.select(F.lit("company_events"), "symbol", F.col("event_date").cast("timestamp"), no_article, "trade_count",
+                                "total_volume", "created_at")))
+
+
 def pending_news(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return Q.pending_news(read_table(spark, tables_dir, "news_articles"), read_table(spark, tables_dir, "reaction_history"))

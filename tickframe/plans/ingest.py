@@ -190,6 +190,25 @@ def append_new_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written(spark, path, TRADES).select(*TI.TRADE_COLUMNS, "conditions")
 
 
+def repair_trade_store(spark: SparkSession, landings: DataFrame, stored: DataFrame, path: str) -> DataFrame:
+    """Append the landed trades missing from ``stored`` and from the additions at ``path``; returns all differences found.
+
+    ``path`` holds the additions of earlier repairs, so a repeated run, also
+    one after a failed write, adds only what is still missing.
+    """
+    whole = stored.select(*TRADES.fieldNames()).unionByName(read_written(spark, path, TRADES))
+    differences = TI.one_sided_trades(landings, whole).checkpoint()
+    TI.lost_trades(landings, differences).write.mode("append").parquet(path)
+    return differences
+
+
+def trade_store_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades that only the landed files or only the store holds; those lost from the store are added to it."""
+    prepare(spark)
+    path = scratch_path(spark, "recovered_trades")
+    return repair_trade_store(spark, read_table(spark, tables_dir, "trade_landings"), read_table(spark, tables_dir, "trade_ticks"), path)
+
+
 def trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade archive, written as Parquet by ingest date and read back."""
     prepare(spark)

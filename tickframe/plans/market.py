@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import bars as B
 from tickframe.operators import daily as D
+from tickframe.operators import news_studies as NS
 from tickframe.operators import reactions as R
 from tickframe.session import checkpoint_dir, prepare, scratch_path
 from tickframe.sources.sinks import read_written, write_table
@@ -202,3 +203,28 @@ def source_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickframe.operators import news_analytics as NA
 
     return NA.source_reactions(news_trade_windows(spark, tables_dir), _news(spark, tables_dir))
+
+
+def overnight_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stock reopened against its last close, with the news that came while the market was closed."""
+    return NS.overnight_gaps(_trades(spark, tables_dir), _news(spark, tables_dir))
+
+
+def news_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily results of following the first move after each article for an hour."""
+    return NS.news_backtest(_news(spark, tables_dir), _trades(spark, tables_dir), 60)
+
+
+def news_volume_surprise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume in the hour after each article against the stock's usual volume at that time of day."""
+    return NS.news_volume_surprise(_news(spark, tables_dir), _trades(spark, tables_dir), 60)
+
+
+def market_adjusted_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock's return in the hour after an article, beyond that of the rest of the watchlist."""
+    return NS.market_adjusted_reactions(_news(spark, tables_dir), _trades(spark, tables_dir), read_table(spark, tables_dir, "watchlist"), 60)
+
+
+def news_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether news about one company also moves the other companies its articles name."""
+    return NS.news_spillover(_news(spark, tables_dir), _trades(spark, tables_dir), 15, 60)

@@ -43,6 +43,17 @@ TRADES = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# Stored trades as the files in which they landed; a file written again repeats its trades.
+TRADE_LANDINGS = T.StructType([
+    T.StructField("landing_id", T.LongType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("price", PRICE),
+    T.StructField("volume", VOLUME),
+    T.StructField("trade_timestamp", T.TimestampType()),
+    T.StructField("conditions", T.ArrayType(T.StringType())),
+])
+
 ARTICLES = T.StructType([
     T.StructField("article_id", T.LongType()),
     T.StructField("symbol", T.StringType()),
@@ -104,6 +115,7 @@ TABLE_SCHEMAS = {
     "news_responses": NEWS_RESPONSES,
     "watchlist": WATCHLIST,
     "trade_ticks": TRADES,
+    "trade_landings": TRADE_LANDINGS,
     "news_articles": ARTICLES,
     "bar_history": BARS,
     "reaction_history": REACTIONS,
