@@ -1,5 +1,6 @@
 """The exact rounding helpers against Python's Fraction arithmetic."""
 
+import random
 from decimal import Decimal
 from fractions import Fraction
 
@@ -51,3 +52,18 @@ def test_vwap_change_is_exact(spark, rows):
         want = Decimal(half_away(exact * 10000)) / 10000
         if abs(want) < Decimal(10) ** 14:
             assert g == want
+
+
+def test_vwap_change_is_exact_for_tiny_prices_and_huge_volumes(spark):
+    """Prices of 0.0001 to 0.0009 with 10^12 to 2·10^13 shares on each side."""
+    rng = random.Random(5)
+    sums = []
+    for _ in range(200):
+        side = [(rng.randint(1, 9), rng.randint(10 ** 16, 2 * 10 ** 17)) for _ in range(4)]
+        sums.append((side[0][0] * side[0][1] + side[1][0] * side[1][1], side[0][1] + side[1][1],
+                     side[2][0] * side[2][1] + side[3][0] * side[3][1], side[2][1] + side[3][1]))
+    df = spark.createDataFrame([(i, *map(Decimal, r)) for i, r in enumerate(sums)],
+                               "i int, pn decimal(38,0), pv decimal(38,0), qn decimal(38,0), qv decimal(38,0)")
+    got = {r[0]: r[1] for r in df.select("i", vwap_change_pct(F.col("pn"), F.col("pv"), F.col("qn"), F.col("qv"))).collect()}
+    for i, (pn, pv, qn, qv) in enumerate(sums):
+        assert got[i] == Decimal(half_away(Fraction(qn * pv - pn * qv, pn * qv) * 10 ** 6)) / 10000

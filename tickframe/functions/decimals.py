@@ -28,6 +28,11 @@ def notional_units(price: Column | str, volume: Column | str) -> Column:
     return F.try_multiply(units(price), units(volume)).cast(_INT)
 
 
+def _whole(num: Column, den: Column) -> Column:
+    """num / den for integer-valued decimals, cut to a whole number; NULL when den is 0 or NULL."""
+    return F.try_divide((num - num % F.nullif(den, F.lit(0).cast(_INT))).cast(_INT), den).cast(_INT)
+
+
 def round_div_units(num: Column, den: Column) -> Column:
     """round(num / den) half away from zero for integer-valued decimals; NULL when den is 0 or NULL."""
     num = num.cast(_INT)
@@ -74,14 +79,22 @@ def range_pct(max_u: Column, min_u: Column) -> Column:
 def vwap_change_pct(pre_n: Column, pre_v: Column, post_n: Column, post_v: Column) -> Column:
     """Change between two unrounded VWAPs in percent, four places.
 
-    Exact via (post_n·pre_v − pre_n·post_v)·10^6 / (pre_n·post_v). When the
-    products overflow 38 digits, falls back to a 14-place quotient of the two
-    VWAPs carried to ten places.
+    With new = post_n·pre_v and old = pre_n·post_v this is (new − old) / old,
+    exact while ``old`` is below 10^36: the six digits that the percentage
+    needs are taken two at a time from the remainders of a long division.
+    Larger products fall back to a 14-place quotient of the two VWAPs carried
+    to ten places.
     """
-    cross_new = F.try_multiply(post_n.cast(_INT), pre_v.cast(_INT))
-    cross_old = F.try_multiply(pre_n.cast(_INT), post_v.cast(_INT))
-    num = F.try_multiply(F.try_subtract(cross_new, cross_old).cast(_INT), F.lit(10 ** 6).cast(_INT))
-    exact = from_units(round_div_units(num, cross_old), 18)
+    new = F.try_multiply(post_n.cast(_INT), pre_v.cast(_INT)).cast(_INT)
+    old = F.try_multiply(pre_n.cast(_INT), post_v.cast(_INT)).cast(_INT)
+    rest = F.try_subtract(new, old).cast(_INT)
+    value = _whole(rest, old)
+    for _ in range(2):
+        rest = F.try_multiply(rest % F.nullif(old, F.lit(0).cast(_INT)), F.lit(100).cast(_INT)).cast(_INT)
+        value = F.try_add(F.try_multiply(value, F.lit(100).cast(_INT)).cast(_INT), _whole(rest, old)).cast(_INT)
+    rest = F.try_multiply(rest % F.nullif(old, F.lit(0).cast(_INT)), F.lit(100).cast(_INT)).cast(_INT)
+    value = F.try_add(F.try_multiply(value, F.lit(100).cast(_INT)).cast(_INT), round_div_units(rest, old)).cast(_INT)
+    exact = F.when(old != 0, from_units(value, 18))
     pre_vw = F.try_divide(pre_n.cast(_INT), pre_v.cast(_INT))
     post_vw = F.try_divide(post_n.cast(_INT), post_v.cast(_INT))
     approx = F.try_divide(F.try_multiply(post_vw - pre_vw, F.lit(100)), pre_vw).try_cast(T.DecimalType(18, 4))

@@ -52,3 +52,9 @@ def whole_json(payload: str) -> Column:
     end = "end of payload"
     items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{end}"]'))), "$", "array<variant>")
     return F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == end), items[0])
+
+
+def marked_numbers(payload: str) -> Column:
+    """The JSON text with every number turned into a string: ``#`` and the number as written."""
+    other = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+'
+    return F.regexp_replace(payload, rf"\G({other})(-?[0-9][0-9.eE+-]*+)", '$1"#$2"')

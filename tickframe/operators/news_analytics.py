@@ -166,7 +166,7 @@ def co_mention_rank(spark: SparkSession, news: DataFrame, damping: float = 0.85,
     (W = 0) is spread evenly over all nodes. Each round reads the previous
     ranks once, so ``rounds_per_job`` rounds are planned together and then
     checkpointed; iteration stops once a round changes the ranks by less than
-    ``tol`` in sum.
+    ``tol`` in sum, and it is an error if none of ``max_rounds`` does.
     """
     members = named_symbols(news)
     k = members.groupBy("article_id").agg(F.count(F.lit(1)).alias("k"))
@@ -197,5 +197,5 @@ def co_mention_rank(spark: SparkSession, news: DataFrame, damping: float = 0.85,
             done += 1
         ranks = ranks.checkpoint()
         if (ranks.agg(F.sum("_delta")).first()[0] or 0.0) < tol:
-            break
-    return ranks.select("symbol", F.col("r").alias("rank"))
+            return ranks.select("symbol", F.col("r").alias("rank"))
+    raise RuntimeError(f"ranks still changed by {tol} or more after {max_rounds} rounds")

@@ -170,8 +170,12 @@ def archive_rows(normalized: DataFrame) -> DataFrame:
     latest = dated.groupBy("fetch_date", "symbol", "article_id").agg(
         F.max_by(F.struct("fetched_at", "raw_json"), F.struct("fetched_at", "_rank", "response_id", "pos")).alias("_l"))
     latest = latest.withColumn("_tag", F.to_json(F.struct(F.col("symbol").alias("_symbol"))))
-    merged = F.when(F.col("_l.raw_json") == "{}", F.col("_tag")).otherwise(
-        F.expr("concat(substring(_tag, 1, length(_tag) - 1), ',', substring(_l.raw_json, 2))"))
+    # An element may come with a _symbol of its own, which the queried one replaces.
+    fields = F.try_variant_get(F.try_parse_json("_l.raw_json"), "$", "map<string,variant>")
+    element = F.when(F.col("_l.raw_json").contains('"_symbol"'), F.to_json(F.map_filter(fields, lambda k, _: k != "_symbol")))
+    latest = latest.withColumn("_element", F.coalesce(element, F.col("_l.raw_json")))
+    merged = F.when(F.col("_element") == "{}", F.col("_tag")).otherwise(
+        F.expr("concat(substring(_tag, 1, length(_tag) - 1), ',', substring(_element, 2))"))
     return latest.select("fetch_date", "symbol", "article_id", F.col("_l.fetched_at").alias("fetched_at"),
                          merged.alias("article_json"))
 

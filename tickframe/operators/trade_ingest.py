@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.joins import spread
-from tickframe.functions.text import whole_json
+from tickframe.functions.text import marked_numbers, whole_json
 from tickframe.functions.time import timestamp_from, utc_date
 from tickframe.schemas import MAX_SYMBOL_CHARS, PRICE, VOLUME
 
@@ -61,23 +61,32 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     })
 
 
-def trade_elements(frames: DataFrame) -> DataFrame:
+def trade_elements(frames: DataFrame, as_written: bool = False) -> DataFrame:
     """One row per element of every trade frame's ``data`` array, with its raw fields.
 
     ``s``, ``p``, ``v``, ``t`` are the values as text (NULL when absent or
-    JSON null); ``c`` is the list when it is an array of strings.
+    JSON null); ``c`` is the list when it is an array of strings. Numbers are
+    in plain notation, or with ``as_written`` exactly as in the payload, which
+    takes a second parse.
     """
     parsed = parse_frames(frames).where(F.col("_is_object") & (F.col("_type") == "trade"))
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
-    exploded = parsed.select("frame_seq", "received_at", F.posexplode(data).alias("pos", "_e"))
     e = F.col("_e")
+    text = lambda name: _field_text(e, name)
+    if as_written:
+        written = F.try_variant_get(F.try_parse_json(marked_numbers("payload")), "$.data", "array<variant>")
+        both = parsed.select("frame_seq", "received_at", F.posexplode(F.arrays_zip(data.alias("_e"), written.alias("_w"))).alias("pos", "_both"))
+        exploded = both.select("frame_seq", "received_at", "pos", "_both._e", "_both._w")
+        text = lambda name: F.when(_is_number(F.try_variant_get(e, f"$.{name}", "variant")),
+                                   F.substr(_field_text(F.col("_w"), name), F.lit(2))).otherwise(_field_text(e, name))
+    else:
+        exploded = parsed.select("frame_seq", "received_at", F.posexplode(data).alias("pos", "_e"))
     c_items = F.try_variant_get(e, "$.c", "array<variant>")
     c_any = F.try_variant_get(e, "$.c", "array<string>")
     all_strings = F.forall(c_items, lambda x: F.schema_of_variant(x) == "STRING")
     return exploded.select(
         "frame_seq", F.col("pos").cast("int").alias("pos"), "received_at",
-        _field_text(e, "s").alias("s"), _field_text(e, "p").alias("p"),
-        _field_text(e, "v").alias("v"), _field_text(e, "t").alias("t"),
+        text("s").alias("s"), text("p").alias("p"), text("v").alias("v"), text("t").alias("t"),
         F.when(c_items.isNotNull() & all_strings, c_any).alias("c"),
         F.coalesce(_is_number(F.try_variant_get(e, "$.p", "variant")), F.lit(False)).alias("_p_num"),
         F.coalesce(_is_number(F.try_variant_get(e, "$.v", "variant")), F.lit(False)).alias("_v_num"),

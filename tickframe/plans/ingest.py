@@ -168,7 +168,7 @@ def trade_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_frame_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TI.trade_elements(_frames(spark, tables_dir)).select(
+    return TI.trade_elements(_frames(spark, tables_dir), as_written=True).select(
         "frame_seq", "pos", "received_at", "s", "p", "v", "t", "c")
 
 
