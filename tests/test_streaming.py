@@ -8,7 +8,7 @@ import pytest
 
 from tickframe.operators import bars as B
 from tickframe.operators import reactions as R
-from tickframe.plans import ingest
+from tickframe.plans import ingest, streams
 from tickframe.schemas import BARS, REACTIONS, TRADES
 from tickframe.sources.sinks import read_written
 from tickframe.sources.tables import read_table, read_table_stream
@@ -88,6 +88,16 @@ def test_bar_stream_counts_late_trades(spark, small_dir, work):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_landed_files_in_any_order_and_repeated_give_the_same_bars(spark, small_dir, work):
+    files = land(f"{small_dir}/trade_landings.parquet", work, "trade_landings", 4, [("landed_at", "descending")])
+    again = [(path.replace("part-", "again-"), table) for path, table in files[:2]]
+    for landing in (files[:3], files[3:] + again):
+        write(landing)
+        bars = streams.landed_trade_bars(spark, work, root=f"{work}/kept", max_files=2)
+    trades = read_table(spark, small_dir, "trade_landings").select("symbol", "trade_timestamp", "price", "volume").distinct()
+    assert sorted(map(tuple, bars.collect())) == sorted(map(tuple, B.trade_summaries(trades, 5).collect()))
+
+
 def test_reaction_stream_counts_trades_after_their_article(spark, small_dir, work):
     news_files = land(f"{small_dir}/news_articles.parquet", work, "news_articles", 2, [("ingested_at", "ascending")])
     trade_files = land(f"{small_dir}/trade_ticks.parquet", work, "trade_ticks", 3, [("ingested_at", "ascending")])

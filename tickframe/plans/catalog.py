@@ -97,6 +97,7 @@ JOBS.update({
     "news_ingest_stream": streams.news_ingest_stream,
     "stream_trade_bars": streams.stream_trade_bars,
     "stream_news_windows": streams.stream_news_windows,
+    "landed_trade_bars": streams.landed_trade_bars,
 })
 
 JOBS["replay_rebuild"] = replay.replay_rebuild

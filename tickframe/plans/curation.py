@@ -68,11 +68,6 @@ def recent_daily(trades: DataFrame, news: DataFrame, as_of, lookback_days: int =
     return D.company_events(t, n).withColumn("created_at", instant_lit(as_of))
 
 
-def merge_by_key(current: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` not replaced by ``fresh`` (by key), plus ``fresh``."""
-    return current.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh.select(*current.columns))
-
-
 def upsert_partitions(spark: SparkSession, path: str, schema, fresh: DataFrame, keys: list[str],
                       part_col: str, part_expr) -> None:
     """Upsert ``fresh`` into the Parquet table at ``path``, rewriting only the partitions it touches.
@@ -117,8 +112,8 @@ def new_reaction_rows(trades: DataFrame, news: DataFrame, reactions: DataFrame,
                       post_minutes: int = 60, wait_for_close: bool = True) -> DataFrame:
     """Reaction rows for pending articles (closed windows only by default), stamped ``created_at``.
 
-    The trade scan is bounded by the pending articles' window span, read with
-    one small aggregate, so a refresh reads recent trades only.
+    The trade scan is bounded by the pending articles' window span, so a
+    refresh reads recent trades only.
     """
     pending = news.join(
         reactions.select(F.col("news_id").alias("article_id")).where(F.col("article_id").isNotNull()),
@@ -126,15 +121,20 @@ def new_reaction_rows(trades: DataFrame, news: DataFrame, reactions: DataFrame,
     if wait_for_close:
         close_cut = instant_us(as_of) - post_minutes * MICROS_PER_MINUTE
         pending = pending.where(before("published_at", close_cut))
-    span = pending.agg(F.min(epoch_us("published_at")).alias("lo"), F.max(epoch_us("published_at")).alias("hi")).first()
-    t = trades
-    if span["lo"] is not None:
-        lo = span["lo"] - pre_minutes * MICROS_PER_MINUTE
-        hi = span["hi"] + post_minutes * MICROS_PER_MINUTE
-        t = trades.where(at_or_after("trade_timestamp", lo) & at_or_before("trade_timestamp", hi))
+    t = trades_around(trades, pending, pre_minutes, post_minutes)
     return R.news_trade_windows(pending, t, pre_minutes, post_minutes).withColumn("created_at", instant_lit(as_of))
 
 
+def trades_around(trades: DataFrame, articles: DataFrame, pre_minutes: int, post_minutes: int) -> DataFrame:
+    """``trades`` from the first window opening to the last window close of ``articles``, read with one small aggregate."""
+    span = articles.agg(F.min(epoch_us("published_at")).alias("lo"), F.max(epoch_us("published_at")).alias("hi")).first()
+    if span["lo"] is None:
+        return trades
+    lo = span["lo"] - pre_minutes * MICROS_PER_MINUTE
+    hi = span["hi"] + post_minutes * MICROS_PER_MINUTE
+    return trades.where(at_or_after("trade_timestamp", lo) & at_or_before("trade_timestamp", hi))
+
+
 # ------------------------------------------------------------------ jobs
 
 

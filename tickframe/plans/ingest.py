@@ -135,7 +135,7 @@ def _correct_earlier_arrivals(spark: SparkSession, first: DataFrame, own: DataFr
     Returns whether anything was rewritten.
     """
     key = TI.TRADE_KEY
-    earlier = own.alias("o").join(first.alias("f"), key).where(
+    earlier = TI.time_bounded(own, first).alias("o").join(first.alias("f"), key).where(
         F.struct("f.received_at", "f.frame_seq", "f.pos") < F.struct("o.received_at", "o.frame_seq", "o.pos")) \
         .select(*[F.col(f"o.{k}").alias(k) for k in key], F.col("o.batch").alias("batch"),
                 F.col("f.conditions").alias("_c"), F.col("f.received_at").alias("_r"),

@@ -1,9 +1,10 @@
-"""Streaming jobs run to completion over the landed tables.
+"""Streaming jobs over the landed tables.
 
-Each job starts its stream in drain mode (process everything pending, then
-stop), waits for it and returns the table the stream maintains. The same
-functions in ``tickframe.streaming.pipelines`` run continuously when started
-with ``drain=False``.
+By default each job starts its stream in drain mode (process everything
+pending, then stop), waits for it and returns the table the stream maintains.
+With ``every_seconds`` it takes in new files at that interval until it is
+stopped. With ``root`` the tables and the stream's progress stay in that
+folder, and the next run goes on from there.
 """
 
 from __future__ import annotations
@@ -24,48 +25,63 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def trade_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _pace(every_seconds: int) -> dict:
+    return {"trigger_seconds": every_seconds} if every_seconds else {"drain": True}
+
+
+def trade_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0) -> DataFrame:
     """Stored trades after streaming every landed frame through ingestion."""
     prepare(spark)
     checkpoint_dir(spark)
-    root = scratch_path(spark, "trade_stream")
+    root = root or scratch_path(spark, "trade_stream")
     base = read_table(spark, tables_dir, "trade_ticks")
     _run(P.trade_ingest_stream(spark, read_table_stream(spark, tables_dir, "trade_frames"), base, root,
-                               f"{root}/_checkpoint", drain=True))
+                               f"{root}/_checkpoint", **_pace(every_seconds)))
     return base.unionByName(read_written(spark, f"{root}/trades", TRADES))
 
 
-def news_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def news_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0) -> DataFrame:
     """Stored articles after streaming every landed response through ingestion."""
     prepare(spark)
     checkpoint_dir(spark)
-    root = scratch_path(spark, "news_stream")
+    root = root or scratch_path(spark, "news_stream")
     base = read_table(spark, tables_dir, "news_articles")
     watchlist = read_table(spark, tables_dir, "watchlist")
     _run(P.news_ingest_stream(spark, read_table_stream(spark, tables_dir, "news_responses"), watchlist, base, root,
-                              f"{root}/_checkpoint", drain=True))
+                              f"{root}/_checkpoint", **_pace(every_seconds)))
     return base.unionByName(P.streamed_articles(spark, root))
 
 
-def stream_trade_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_trade_bars(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0) -> DataFrame:
     """The bar table kept by the streaming bar job after the trade table is fully read."""
     prepare(spark)
     checkpoint_dir(spark)
-    root = scratch_path(spark, "bar_stream")
+    root = root or scratch_path(spark, "bar_stream")
     _run(P.bar_stream(spark, read_table_stream(spark, tables_dir, "trade_ticks"),
                       lambda: read_table(spark, tables_dir, "trade_ticks"),
-                      f"{root}/bars", f"{root}/_checkpoint", drain=True))
+                      f"{root}/bars", f"{root}/_checkpoint", **_pace(every_seconds)))
     return read_written(spark, f"{root}/bars", BARS).select(*BAR_COLUMNS)
 
 
-def stream_news_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_news_windows(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0) -> DataFrame:
     """Reaction rows kept by the streaming reaction job after both tables are fully read."""
     prepare(spark)
     checkpoint_dir(spark)
-    root = scratch_path(spark, "reaction_stream")
+    root = root or scratch_path(spark, "reaction_stream")
     _run(P.reaction_stream(spark, read_table_stream(spark, tables_dir, "news_articles"),
                            read_table_stream(spark, tables_dir, "trade_ticks"),
                            lambda: read_table(spark, tables_dir, "news_articles"),
                            lambda: read_table(spark, tables_dir, "trade_ticks"), f"{root}/reactions", f"{root}/_checkpoint",
-                           drain=True))
+                           **_pace(every_seconds)))
     return read_written(spark, f"{root}/reactions", REACTIONS).drop("created_at")
+
+
+def landed_trade_bars(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0,
+                      bar_minutes: int = 5, max_files: int = 16) -> DataFrame:
+    """The bar table over the distinct trades of all files landed in ``trade_landings`` so far, up to ``max_files`` a micro-batch."""
+    prepare(spark)
+    checkpoint_dir(spark)
+    root = root or scratch_path(spark, "landed_bars")
+    _run(P.landed_bar_stream(spark, read_table_stream(spark, tables_dir, "trade_landings", max_files), root, f"{root}/_checkpoint",
+                             bar_minutes, **_pace(every_seconds)))
+    return read_written(spark, f"{root}/bars", BARS).select(*BAR_COLUMNS)

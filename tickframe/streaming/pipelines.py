@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.functions.time import MICROS_PER_MINUTE, at_or_after, at_or_before, bar_start_us, epoch_us, instant_lit
+from tickframe.functions.time import (
+    MICROS_PER_HOUR, MICROS_PER_MINUTE, at_or_after, at_or_before, bar_start_us, epoch_us, floor_us, instant_lit, utc_date,
+)
 from tickframe.operators import bars as B
 from tickframe.operators import news_ingest as N
 from tickframe.operators import reactions as R
-from tickframe.plans.curation import upsert_partitions
+from tickframe.operators.trade_ingest import TRADE_KEY
+from tickframe.plans.curation import trades_around, upsert_partitions
 from tickframe.plans.ingest import archive_news, ingest_trade_frames
-from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS
+from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
 from tickframe.session import prepare
 from tickframe.sources.sinks import overwrite_partitions, read_written
 
@@ -143,23 +146,67 @@ def bar_stream(spark: SparkSession, trade_stream: DataFrame, stored_trades: Data
     state is kept, so nothing is dropped for lateness and state does not
     grow with the history.
     """
+    _whole_bars(bar_minutes)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refresh_touched_bars(spark, batch, _current(stored_trades), bar_path, bar_minutes)
+
+    return _start(trade_stream, handle, checkpoint, trigger_seconds, drain, "bar_stream")
+
+
+def _whole_bars(bar_minutes: int) -> None:
     if 60 % bar_minutes:
         raise ValueError("bar_minutes must divide 60 for the streaming bar table")
+
+
+def refresh_touched_bars(spark: SparkSession, arrived: DataFrame, stored: DataFrame, bar_path: str, bar_minutes: int,
+                         day_column: str | None = None, distinct: bool = False) -> None:
+    """Recompute the bars that the ``arrived`` trades fall into from all ``stored`` trades, and upsert them.
+
+    ``day_column`` names the column that holds a stored trade's UTC day, if
+    the store is partitioned by it. With ``distinct``, a trade stored several
+    times counts once.
+    """
     width = bar_minutes * MICROS_PER_MINUTE
+    touched = arrived.select("symbol", bar_start_us("trade_timestamp", bar_minutes).alias("_bar_us")).distinct()
+    span = touched.agg(F.min("_bar_us").alias("lo"), F.max("_bar_us").alias("hi")).first()
+    if span["lo"] is None:
+        return
+    scope = stored.where(at_or_after("trade_timestamp", span["lo"]) & at_or_before("trade_timestamp", span["hi"] + width))
+    if day_column:
+        first, last = (F.to_date(F.timestamp_micros(F.lit(span[end]))) for end in ("lo", "hi"))
+        scope = scope.where(F.col(day_column).between(first, last))
+    scope = scope.withColumn("_bar_us", bar_start_us("trade_timestamp", bar_minutes)) \
+        .join(touched, ["symbol", "_bar_us"], "left_semi").select(*TRADE_KEY)
+    fresh = B.trade_summaries(scope.distinct() if distinct else scope, bar_minutes).withColumn("created_at", F.current_timestamp())
+    upsert_partitions(spark, bar_path, BARS, fresh, ["symbol", "window_start", "window_end"], "bar_date", F.to_date("window_start"))
+
+
+LANDED_TRADES = T.StructType([*(f for f in TRADES.fields if f.name in TRADE_KEY), T.StructField("day", T.DateType()),
+                              T.StructField("batch", T.StringType())])
+
+
+def landed_bar_stream(spark: SparkSession, landings: DataFrame, root: str, checkpoint: str, bar_minutes: int = 5,
+                      trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
+    """Keep the bar table ``root/bars`` current from trades that land as files, in any order and repeatedly.
+
+    The trades of each micro-batch are kept in ``root/trades`` by day and
+    batch (a retried batch replaces its own). The bars they fall into are then
+    recomputed from all trades landed so far, each distinct one counted once,
+    so a file landed again changes nothing and late trades update their bar.
+    """
+    _whole_bars(bar_minutes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("symbol", bar_start_us("trade_timestamp", bar_minutes).alias("_bar_us")).distinct()
-        span = touched.agg(F.min("_bar_us").alias("lo"), F.max("_bar_us").alias("hi")).first()
-        if span["lo"] is None:
+        if batch.isEmpty():
             return
-        scope = _current(stored_trades).where(at_or_after("trade_timestamp", span["lo"]) & at_or_before("trade_timestamp", span["hi"] + width))
-        scope = scope.withColumn("_bar_us", bar_start_us("trade_timestamp", bar_minutes)) \
-            .join(touched, ["symbol", "_bar_us"], "left_semi").drop("_bar_us")
-        fresh = B.trade_summaries(scope, bar_minutes).withColumn("created_at", F.current_timestamp())
-        upsert_partitions(spark, bar_path, BARS, fresh, ["symbol", "window_start", "window_end"], "bar_date",
-                          F.to_date("window_start"))
+        label = F.lit(f"b{batch_id:012d}")
+        arrived = batch.select(*TRADE_KEY).distinct().withColumn("day", utc_date("trade_timestamp")).withColumn("batch", label)
+        overwrite_partitions(arrived, f"{root}/trades", ["day", "batch"])
+        landed = read_written(spark, f"{root}/trades", LANDED_TRADES)
+        refresh_touched_bars(spark, landed.where(F.col("batch") == label), landed, f"{root}/bars", bar_minutes, "day", distinct=True)
 
-    return _start(trade_stream, handle, checkpoint, trigger_seconds, drain, "bar_stream")
+    return _start(landings, handle, checkpoint, trigger_seconds, drain, "landed_bars")
 
 
 def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: DataFrame, stored_news: DataFrame,
@@ -187,16 +234,19 @@ def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: D
         if span["lo"] is not None:
             lo = span["lo"] - post_minutes * MICROS_PER_MINUTE
             hi = span["hi"] + pre_minutes * MICROS_PER_MINUTE
-            near = _current(stored_news).where(at_or_after("published_at", lo) & at_or_before("published_at", hi)).select(
-                "article_id", "symbol", epoch_us("published_at").alias("_t"))
-            hit = near.join(trade_touch.withColumnRenamed("symbol", "_s"),
-                            (near["symbol"] == F.col("_s")) & (F.col("_ts") >= F.col("_t") - F.lit(pre_minutes * MICROS_PER_MINUTE))
-                            & (F.col("_ts") <= F.col("_t") + F.lit(post_minutes * MICROS_PER_MINUTE)), "left_semi")
+            # Articles meet trades hour by hour, so that a busy symbol spreads over many tasks.
+            opens, closes = F.col("_t") - pre_minutes * MICROS_PER_MINUTE, F.col("_t") + post_minutes * MICROS_PER_MINUTE
+            near = _current(stored_news).where(at_or_after("published_at", lo) & at_or_before("published_at", hi)) \
+                .select("article_id", "symbol", epoch_us("published_at").alias("_t")) \
+                .withColumn("_h", F.explode(F.sequence(floor_us(opens, MICROS_PER_HOUR), floor_us(closes, MICROS_PER_HOUR), F.lit(MICROS_PER_HOUR))))
+            times = trade_touch.select(F.col("symbol").alias("_s"), "_ts", floor_us(F.col("_ts"), MICROS_PER_HOUR).alias("_th")).distinct()
+            hit = near.join(times, (F.col("symbol") == F.col("_s")) & (F.col("_h") == F.col("_th")) & F.col("_ts").between(opens, closes), "left_semi")
             ids = ids.unionByName(hit.select("article_id"))
-        articles = _current(stored_news).join(ids.distinct(), "article_id", "left_semi")
+        articles = _current(stored_news).join(ids.distinct(), "article_id", "left_semi").checkpoint()
         if articles.isEmpty():
             return
-        fresh = R.news_trade_windows(articles, _current(stored_trades), pre_minutes, post_minutes) \
+        trades = trades_around(_current(stored_trades), articles, pre_minutes, post_minutes)
+        fresh = R.news_trade_windows(articles, trades, pre_minutes, post_minutes) \
             .withColumn("created_at", F.current_timestamp())
         upsert_partitions(spark, table_path, REACTIONS, fresh, ["news_id"], "pub_date",
                           F.to_date("published_at"))
