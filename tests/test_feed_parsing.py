@@ -43,6 +43,6 @@ def test_correlation_of_constant_and_tiny_returns(spark):
     start = datetime(2026, 3, 2, tzinfo=timezone.utc)
     rows = [(s, start + timedelta(minutes=5 * i), f(i)) for i in range(40)
             for s, f in (("A", lambda i: 1e-11 * (i % 7)), ("B", lambda i: 3e-11 * (i % 7) + 1e-12), ("C", lambda i: 0.013))]
-    found = profile.return_correlation(spark, spark.createDataFrame(rows, "symbol string, window_start timestamp, bar_return double")).collect()
+    found = profile.return_correlation(spark.createDataFrame(rows, "symbol string, window_start timestamp, bar_return double")).collect()
     assert [(r["symbol_a"], r["symbol_b"]) for r in found] == [("A", "B")]
     assert found[0]["correlation"] == pytest.approx(1)

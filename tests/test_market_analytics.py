@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 import feed_model as M
+from tickframe.operators import profile
 from tickframe.plans import curation, market
 
 
@@ -95,6 +96,14 @@ def test_return_correlation(spark, tables):
         assert math.isclose(got[k][1], c, rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_return_correlation_does_not_depend_on_blocks(spark, small_dir, monkeypatch):
+    returns = market.bar_returns(spark, small_dir).persist()
+    pairs = lambda: {(r.symbol_a, r.symbol_b, r.n): r.correlation for r in profile.return_correlation(returns, 5).collect()}
+    whole = pairs()
+    monkeypatch.setattr(profile, "BLOCK_SYMBOLS", 12)
+    assert whole and pairs() == pytest.approx(whole, abs=1e-9)
+
+
 def test_symbol_clusters_cover_every_traded_symbol(spark, tables):
     rows = market.symbol_clusters(spark, tables).collect()
     symbols = {r.symbol for r in rows}

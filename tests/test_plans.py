@@ -5,7 +5,7 @@ import pytest
 from tickframe.plans import catalog, curation
 from tickframe.sources.tables import read_table
 
-# Jobs whose plans legitimately evaluate Python: NFKC text normalization and the per-partition Gramian.
+# Jobs whose plans legitimately evaluate Python: NFKC text normalization and the pairwise sums of returns.
 PYTHON_ALLOWED = {"headline_near_duplicates", "syndicated_stories", "return_correlation"}
 READ_ONLY = [
     "trade_summaries_7min", "news_trade_windows", "multi_window_reactions", "event_trades", "stale_reactions",
@@ -34,7 +34,7 @@ def test_plan_shape(spark, small_dir, name):
     assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
     if name not in PYTHON_ALLOWED:
-        assert "EvalPython" not in plan and "MapInPandas" not in plan and "PythonUDF" not in plan
+        assert "EvalPython" not in plan and "InPandas" not in plan and "PythonUDF" not in plan
 
 
 def test_incremental_scans_are_bounded(spark, small_dir):

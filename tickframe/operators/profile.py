@@ -81,63 +81,48 @@ def missing_bars(watchlist: DataFrame, trades: DataFrame) -> DataFrame:
     return grid.join(occupied, ["symbol", "window_start"], "left_anti")
 
 
-def _pair_sums(batches, columns: list[str]):
-    """Partial pairwise sums of returns over the bars of one partition (a Gramian-style accumulation)."""
-    k = len(columns)
-    n = np.zeros((k, k))
-    sx = np.zeros((k, k))
-    sxx = np.zeros((k, k))
-    sxy = np.zeros((k, k))
-    for pdf in batches:
-        x = pdf[columns].to_numpy(dtype=float)
-        m = ~np.isnan(x)
-        xf = np.where(m, x, 0.0)
-        mf = m.astype(float)
-        n += mf.T @ mf
-        sx += xf.T @ mf
-        sxx += (xf * xf).T @ mf
-        sxy += xf.T @ xf
-    ia, ib = np.nonzero(n)
-    rows = pd.DataFrame({
-        "i": ia.astype("int32"), "j": ib.astype("int32"), "n": n[ia, ib], "sx": sx[ia, ib], "sxx": sxx[ia, ib],
-        "sxy": sxy[ia, ib]})
-    yield rows
-
-
-def return_correlation(spark: SparkSession, returns: DataFrame, min_common: int = 30) -> DataFrame:
+#: Symbols in a block of the pairwise sums; two blocks and one day of bars meet in a task.
+BLOCK_SYMBOLS = 64
+
+
+def _pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums over one day's common bars for the symbol pairs of blocks ``a`` and ``b``, each pair once."""
+    wide = rows.pivot(index="window_start", columns="symbol", values="bar_return").sort_index(axis=1)
+    block = rows.drop_duplicates("symbol").set_index("symbol")["block"].loc[wide.columns].to_numpy()
+    held = wide.notna().to_numpy(float)
+    x = wide.fillna(0.0).to_numpy()
+    n = held.T @ held
+    across = block[:, None] != block[None, :] if rows["a"].iat[0] != rows["b"].iat[0] else np.ones(n.shape, bool)
+    i, j = np.nonzero(np.triu(across & (n > 0), 1))
+    sums = {"n": n, "sx": x.T @ held, "sy": held.T @ x, "sxx": (x * x).T @ held, "syy": held.T @ (x * x), "sxy": x.T @ x}
+    return pd.DataFrame({"symbol_a": wide.columns[i], "symbol_b": wide.columns[j]} | {name: m[i, j] for name, m in sums.items()})
+
+
+def return_correlation(returns: DataFrame, min_common: int = 30) -> DataFrame:
     """Pearson correlation of bar returns for every symbol pair with enough common bars.
 
-    Returns are pivoted to one row per bar start (one column per symbol) and
-    each partition accumulates, with numpy, the pairwise sums over the bars it
-    holds; a grouped sum then combines partitions. No pair rows are emitted
-    per bar, and the work per bar is one small matrix product.
+    Symbols are dealt into blocks of about ``BLOCK_SYMBOLS``. For every two
+    blocks and day of bars, one small matrix product gives the sums of all
+    their pairs, which are then added up over the days. No rows are made per
+    pair and bar, and no task holds more than two blocks.
     """
-    valid = returns.where(F.col("bar_return").isNotNull()).select("symbol", "window_start", "bar_return")
-    means = dict(sorted((r["symbol"], r["m"]) for r in valid.groupBy("symbol").agg(F.avg("bar_return").alias("m")).collect()))
-    symbols = list(means)
-    if len(symbols) < 2:
-        return spark.createDataFrame([], "symbol_a string, symbol_b string, n bigint, correlation double")
-    names = spark.createDataFrame([(i, s) for i, s in enumerate(symbols)], "idx int, symbol string")
-    centre = spark.createDataFrame([(i, s, means[s]) for i, s in enumerate(symbols)], "idx int, symbol string, mean double")
-    indexed = valid.join(F.broadcast(centre), "symbol").withColumn("bar_return", F.col("bar_return") - F.col("mean"))
-    columns = [str(i) for i in range(len(symbols))]
-    wide = indexed.groupBy("window_start").pivot("idx", list(range(len(symbols)))).agg(F.first("bar_return"))
-    schema = "i int, j int, n double, sx double, sxx double, sxy double"
-    partial = wide.mapInPandas(lambda it: _pair_sums(it, columns), schema)
-    sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sxx", "sxy"]])
-    a = sums.alias("a")
-    b = sums.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("sx").alias("sy"), F.col("sxx").alias("syy"))
-    both = a.join(b, ["i", "j"]).where(F.col("i") < F.col("j"))
+    # Centred returns keep the sums of squares exact; the window shares the partitioning of the returns.
+    mean = F.avg("bar_return").over(Window.partitionBy("symbol"))
+    centred = returns.where(F.col("bar_return").isNotNull()).select("symbol", "window_start", (F.col("bar_return") - mean).alias("bar_return"))
+    blocks = -(-returns.select("symbol").distinct().count() // BLOCK_SYMBOLS) or 1
+    block, other = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
+    dealt = centred.select("*", block, utc_date("window_start").alias("day")).select("*", other) \
+        .withColumns({"a": F.least("block", "other"), "b": F.greatest("block", "other")}).drop("other")
+    schema = "symbol_a string, symbol_b string, n double, sx double, sy double, sxx double, syy double, sxy double"
+    pairs = dealt.groupBy("a", "b", "day").applyInPandas(_pair_sums, schema)
+    sums = pairs.groupBy("symbol_a", "symbol_b").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
     vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
     # Of a constant series only rounding errors of its squares are left.
     varies = (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))
-    out = both.where((F.col("n") >= min_common) & varies).select(
-        "i", "j", F.col("n").cast("long").alias("n"), (cov / F.sqrt(vx * vy)).alias("correlation"))
-    out = out.join(F.broadcast(names.withColumnRenamed("idx", "i").withColumnRenamed("symbol", "symbol_a")), "i") \
-        .join(F.broadcast(names.withColumnRenamed("idx", "j").withColumnRenamed("symbol", "symbol_b")), "j")
-    return out.select("symbol_a", "symbol_b", "n", "correlation")
+    return sums.where((F.col("n") >= min_common) & varies).select(
+        "symbol_a", "symbol_b", F.col("n").cast("long").alias("n"), (cov / F.sqrt(vx * vy)).alias("correlation"))
 
 
 def symbol_clusters(spark: SparkSession, trades: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:

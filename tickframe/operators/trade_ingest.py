@@ -61,16 +61,19 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     })
 
 
-def trade_elements(frames: DataFrame, as_written: bool = False) -> DataFrame:
+def trade_elements(frames: DataFrame, as_written: bool = False, keep_unparsed: bool = False) -> DataFrame:
     """One row per element of every trade frame's ``data`` array, with its raw fields.
 
     ``s``, ``p``, ``v``, ``t`` are the values as text (NULL when absent or
     JSON null); ``c`` is the list when it is an array of strings. Numbers are
     in plain notation, or with ``as_written`` exactly as in the payload, which
-    takes a second parse.
+    takes a second parse. With ``keep_unparsed``, a frame that is no JSON
+    object gives one row without fields at ``pos`` -1.
     """
-    parsed = parse_frames(frames).where(F.col("_is_object") & (F.col("_type") == "trade"))
+    parsed = parse_frames(frames)
     data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
+    has_elements = F.col("_is_object") & (F.col("_type") == "trade") & (F.size(data) > 0)
+    parsed = parsed.where(F.coalesce(has_elements, F.lit(False)) | ~F.col("_is_object") if keep_unparsed else has_elements)
     e = F.col("_e")
     text = lambda name: _field_text(e, name)
     if as_written:
@@ -79,6 +82,9 @@ def trade_elements(frames: DataFrame, as_written: bool = False) -> DataFrame:
         exploded = both.select("frame_seq", "received_at", "pos", "_both._e", "_both._w")
         text = lambda name: F.when(_is_number(F.try_variant_get(e, f"$.{name}", "variant")),
                                    F.substr(_field_text(F.col("_w"), name), F.lit(2))).otherwise(_field_text(e, name))
+    elif keep_unparsed:
+        exploded = parsed.select("frame_seq", "received_at", F.posexplode_outer(F.when(F.col("_is_object"), data)).alias("pos", "_e")) \
+            .withColumn("pos", F.coalesce("pos", F.lit(-1)))
     else:
         exploded = parsed.select("frame_seq", "received_at", F.posexplode(data).alias("pos", "_e"))
     c_items = F.try_variant_get(e, "$.c", "array<variant>")
@@ -105,7 +111,8 @@ def checked_elements(elements: DataFrame) -> DataFrame:
     volume = F.col("v").try_cast(VOLUME)
     time = timestamp_from(t_num, 1000)
     reason = (
-        F.when(F.col("s").isNull() | (F.col("s") == ""), F.lit("missing_symbol"))
+        F.when(F.col("pos") < 0, F.lit("bad_json"))
+        .when(F.col("s").isNull() | (F.col("s") == ""), F.lit("missing_symbol"))
         .when(F.col("p").isNull(), F.lit("missing_price"))
         .when(F.col("v").isNull(), F.lit("missing_volume"))
         .when(t_num.isNull() | (t_num == 0) | time.isNull(), F.lit("missing_timestamp"))
@@ -127,11 +134,8 @@ def checked_elements(elements: DataFrame) -> DataFrame:
 
 def trade_rejects(frames: DataFrame) -> DataFrame:
     """Unparsable frames (pos -1, ``bad_json``) and refused trade elements, one reason each."""
-    bad = parse_frames(frames).where(~F.col("_is_object")).select(
-        "frame_seq", F.lit(-1).alias("pos"), "received_at", F.lit("bad_json").alias("reason"))
-    refused = checked_elements(trade_elements(frames)).where(F.col("reason").isNotNull()).select(
+    return checked_elements(trade_elements(frames, keep_unparsed=True)).where(F.col("reason").isNotNull()).select(
         "frame_seq", "pos", "received_at", "reason")
-    return bad.unionByName(refused)
 
 
 def valid_trades(frames: DataFrame) -> DataFrame:

@@ -95,11 +95,9 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     the store (``<store>_counts``). The decoded elements are persisted once,
     since all outputs read them; a lost block is recomputed from the frames.
     """
-    elements = TI.checked_elements(TI.trade_elements(frames)).persist()
-    bad = TI.parse_frames(frames).where(~F.col("_is_object")).select(
-        "frame_seq", F.lit(-1).alias("pos"), "received_at", F.lit("bad_json").alias("reason"))
+    elements = TI.checked_elements(TI.trade_elements(frames, keep_unparsed=True)).persist()
     refused = elements.where(F.col("reason").isNotNull()).select("frame_seq", "pos", "received_at", "reason")
-    _write_batch_partition(spark, bad.unionByName(refused), quarantine_path, batch_label)
+    _write_batch_partition(spark, refused, quarantine_path, batch_label)
     archived_rows = elements.where(F.col("reason").isNull() | F.col("reason").isin(
         "symbol_too_long", "price_out_of_range", "volume_out_of_range")).select(
         utc_date("received_at").alias("ingest_date"), "frame_seq", "pos", "received_at", "symbol",
@@ -121,7 +119,7 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     new = new.withColumn("ingested_at", instant_lit(run_time)).withColumn("batch", F.lit(batch_label))
     overwrite_partitions(new.select(*TRADE_STORE.fieldNames()), store_path, ["batch"])
     inserted = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") == batch_label).count()
-    counts = elements.agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")).select(
+    counts = elements.where("pos >= 0").agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")).select(
         instant_lit(run_time).alias("run_at"), "received", "rejected", F.lit(inserted).cast("long").alias("inserted"),
         (F.col("received") - F.col("rejected") - F.lit(inserted)).cast("long").alias("duplicates"))
     _write_batch_partition(spark, counts, f"{store_path}_counts", batch_label)
@@ -263,10 +261,11 @@ def ingest_news_responses(spark: SparkSession, responses: DataFrame, watchlist:
     """One ingestion run over whole polls of responses; returns the articles it inserted."""
     ranked = N.with_symbol_rank(N.explode_responses(responses), watchlist).persist()
     _write_batch_partition(spark, N.news_rejects(ranked), quarantine_path, batch_label)
-    normalized = N.normalize(ranked)
+    normalized = N.normalize(ranked).persist()
     archive_news(spark, N.archive_rows(normalized), archive_path)
     new = N.new_articles(normalized, stored).withColumn("ingested_at", instant_lit(run_time))
     new.write.mode("append").parquet(store_path)
+    normalized.unpersist()
     ranked.unpersist()
     return new
 

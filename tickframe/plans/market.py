@@ -189,7 +189,7 @@ def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickframe.operators import profile
 
-    return profile.return_correlation(spark, bar_returns(spark, tables_dir), 30)
+    return profile.return_correlation(bar_returns(spark, tables_dir), 30)
 
 
 def symbol_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
