@@ -17,6 +17,24 @@ def test_article_without_furniture():
     assert extract(PAGE) == "Head & line\nFirst paragraph with bold text é and more.\nShort.\nOne\nTwo"
 
 
+FIRST, SECOND = "The first part says a good deal about it. " * 9, "The second part is a bit shorter than that. " * 6
+WHOLE = f"Title\n{FIRST.strip()}\n{SECOND.strip()}"
+BOX = "<aside>Other stories</aside><div class=comments><p>A reader says that it was good.</div>"
+
+
+@pytest.mark.parametrize("start", ["<div class='layout with-sidebar'>", "<div class=no-sidebar>", "<div class='page sidebar'>", "<form action=/>",
+                                   "<form><div class=widget>", "<head><title>T</title>", "<head><meta charset=utf-8><body>"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_of_the_page_are_no_furniture(start, tag):
+    assert extract(f"{start}<{tag}><h1>Title</h1><p>{FIRST}<p>{SECOND}</{tag}>{BOX}") == WHOLE
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_long_comments_stay_out(tag):
+    comments = "".join(f"<article class=comment><p>{SECOND}</article>" for _ in range(3))
+    assert extract(f"<div class=with-sidebar><{tag}><h1>Title</h1><p>{FIRST}<p>{SECOND}</{tag}><div id=comments>{comments}</div></div>") == WHOLE
+
+
 @pytest.mark.parametrize("html, text", [("", ""), ("<p>", ""), ("plain <i>text", "plain text"), ("<nav>a</nav>", ""), ("a<br>b", "a b"),
                                         ("<p>unclosed <b>one<p>two</p>", "unclosed one\ntwo"), ("<p>1 < 2 &amp;&lt;</p></div>", "1 < 2 &<"),
                                         ("<div>" * 3000 + "deep", "deep")])

@@ -8,6 +8,9 @@ regions. Ratios alone cannot tell an article from a long footer or advert
 beside it, so lines inside elements that HTML, their role or their class name
 mark as page furniture have no density, and the regions are completed to all
 lines of the element that holds most of their text.
+
+Class names and forms also mark wrappers of whole pages. Such a mark does not
+count where the page would have next to no text without the element.
 """
 
 from __future__ import annotations
@@ -28,11 +31,15 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code
            "var", "wbr"}
 #: Elements whose text is never shown as such, or never part of an article.
 _HIDDEN = {"script", "style", "template", "noscript", "title", "head", "svg", "iframe", "object", "canvas", "select", "textarea"}
-_FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
-_FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar", "form"}
+#: Elements that leave the head open; anything else starts the body, with or without tags for it.
+_IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+_FURNITURE = {"nav", "footer", "aside", "button", "dialog", "menu"}
+_FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu", "menubar"}
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Parts of names that tell what a layout has or lacks, or that a page builder gives to every block.
+_LAYOUT_NAMES = re.compile(r"(?<![^\s_-])(?:(?:no|has|with|without)[_-]+[^\s_-]+|elementor[_-]widget)(?![^\s_-])", re.I)
 _PARAGRAPH_ENDS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6",
                    "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
 _ARTICLE = {"article", "main", "body", "html"}
@@ -40,20 +47,26 @@ _SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text parts, tags, container path, furniture]`` for every block of a page."""
+    """Collects ``[text parts, tags, container path, furniture, marks]`` for every block of a page.
+
+    ``furniture`` is certain; ``marks`` are the enclosing elements that only their name, or being a form, makes furniture.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, number, hidden, furniture
+        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = []  # tag, number, hidden, furniture, marks
         self.lines: list[list] = []
+        self.articles: set[int] = set()
         self.number = 0
         self.new_line()
 
     def new_line(self) -> None:
         if not self.lines or self.lines[-1][0]:
-            self.lines.append([[], 0, (), False])
+            self.lines.append([[], 0, (), False, ()])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._close_head(tag == "body")
         if tag in _PARAGRAPH_ENDS:
             self._close_paragraph()
         if tag not in _INLINE:
@@ -64,14 +77,28 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             return
         self.number += 1
-        _, _, hidden, furniture = self.open[-1] if self.open else ("", 0, False, False)
-        if not hidden and not furniture and tag not in _ARTICLE:
+        _, _, hidden, furniture, marks = self.open[-1] if self.open else ("", 0, False, False, ())
+        if tag in ("article", "main"):
+            self.articles.add(self.number)
+            if tag == "main":
+                furniture, marks = False, ()
+        elif not hidden and not furniture and tag not in _ARTICLE:
             values = {k: v or "" for k, v in attrs}
             in_article = any(t in ("article", "main") for t, *_ in self.open)
-            furniture = (tag in _FURNITURE or tag == "header" and not in_article or values.get("role", "").lower() in _FURNITURE_ROLES
-                         or bool(_FURNITURE_NAMES.search(f"{values.get('class', '')} {values.get('id', '')}")))
+            role = values.get("role", "").lower()
+            furniture = tag in _FURNITURE or tag == "header" and not in_article or role in _FURNITURE_ROLES
+            names = _LAYOUT_NAMES.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+            if tag == "form" or role == "form" or _FURNITURE_NAMES.search(names):
+                marks += (self.number,)
         hidden = hidden or tag in _HIDDEN or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, self.number, hidden, furniture))
+        self.open.append((tag, self.number, hidden, furniture, marks))
+
+    def _close_head(self, body: bool) -> None:
+        """Content starts: an open head ends without its tag. Only ``body`` also ends what was left open in the head."""
+        for at in range(min(2, len(self.open))):
+            if self.open[at][0] == "head" and (body or at == len(self.open) - 1):
+                del self.open[at:]
+                return
 
     def _close_paragraph(self) -> None:
         """A block starts: an open paragraph ends without its tag, with any inline elements left open in it."""
@@ -92,12 +119,14 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, hidden, furniture = self.open[-1] if self.open else ("", 0, False, False)
+        if not data.isspace():
+            self._close_head(False)
+        _, _, hidden, furniture, marks = self.open[-1] if self.open else ("", 0, False, False, ())
         if hidden:
             return
         line = self.lines[-1]
         if not line[0]:
-            line[2], line[3] = tuple(n for t, n, *_ in self.open if t not in _INLINE and t != "p"), furniture
+            line[2:] = tuple(n for t, n, *_ in self.open if t not in _INLINE and t != "p"), furniture, marks
         line[0].append(data)
 
 
@@ -109,29 +138,59 @@ def density(lengths: np.ndarray, tags: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratio, kernel / kernel.sum(), "valid")
 
 
+def _barred(lengths: np.ndarray, paths: list[tuple[int, ...]], furniture: np.ndarray, marks: list[tuple[int, ...]], articles: set[int]) -> np.ndarray:
+    """Which lines are page furniture, once marks on elements that hold the page's own text are lifted."""
+    marked = [set() if sure else set(m) for sure, m in zip(furniture, marks)]
+    if not any(marked):
+        return furniture
+    barred = furniture | np.array([bool(m) for m in marked])
+    in_article = np.array([not articles.isdisjoint(path) for path in paths])
+    held: dict[int, int] = defaultdict(int)
+    for i in np.flatnonzero(~furniture):
+        for element in {*marked[i], *articles.intersection(paths[i])}:
+            held[element] += int(lengths[i])
+    total = lengths[~furniture].sum()
+    # From the outermost on: a wrapper of the page has over half of its text and leaves little outside.
+    # An article lifts the marks around it if it is longer than all text without marks.
+    for element in sorted(n for n, size in held.items() if n in articles or 2 * size > total):
+        free = lengths[~barred].sum()
+        if (in_article & ~barred).any():
+            break
+        if held[element] <= (free if element in articles else 4 * free):
+            continue
+        for i, path in enumerate(paths):
+            if element in articles and element in path:
+                marked[i] = {m for m in marked[i] if m > element}
+            marked[i].discard(element)
+        barred = furniture | np.array([bool(m) for m in marked])
+    return furniture if barred.all() else barred
+
+
 def extract(html: str, sigma: float = 1.0) -> str:
     """The main text of one page, a line per block; empty if there is none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    lines = [(text, tags, path, furniture) for parts, tags, path, furniture in parser.lines if (text := _SPACE.sub(" ", "".join(parts)).strip())]
+    lines = [(text, *rest) for parts, *rest in parser.lines if (text := _SPACE.sub(" ", "".join(parts)).strip())]
     if not lines:
         return ""
-    barred = np.array([furniture for *_, furniture in lines])
-    lengths = np.array([len(text) for text, *_ in lines]) * ~barred
+    texts, tags, paths, furniture, marks = zip(*lines)
+    lengths = np.array([len(text) for text in texts])
+    barred = _barred(lengths, paths, np.array(furniture), marks, parser.articles)
     if barred.all():
         return ""
-    smooth = density(lengths, np.array([tags for _, tags, *_ in lines]), sigma)
+    lengths = lengths * ~barred
+    smooth = density(lengths, np.array(tags), sigma)
     content = (smooth >= np.std(smooth)) & ~barred
     if not content.any():
         content = ~barred
     # The innermost element that holds over half of the regions' text is the article.
     held: dict[int, int] = defaultdict(int)
     for i in np.flatnonzero(content):
-        for element in lines[i][2]:
+        for element in paths[i]:
             held[element] += int(lengths[i])
     main = max((n for n, size in held.items() if 2 * size > lengths[content].sum()), default=None)
-    return "\n".join(text for i, (text, _, path, furniture) in enumerate(lines) if not furniture and (main is None or main in path))
+    return "\n".join(text for text, path, out in zip(texts, paths, barred) if not out and (main is None or main in path))
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
