@@ -22,6 +22,15 @@ WHOLE = f"Title\n{FIRST.strip()}\n{SECOND.strip()}"
 BOX = "<aside>Other stories</aside><div class=comments><p>A reader says that it was good.</div>"
 
 
+@pytest.mark.parametrize("html", [
+    f"<article><h1>Title</h1><section><p>{FIRST}</section><section><p>{SECOND}</section></article>",
+    f"<article><h1>Title</h1><div class=body><p>{FIRST}<p>{SECOND}</div></article>",
+    f"<article><h1>Title</h1><blockquote>{FIRST}</blockquote><p>{SECOND}</article>",
+    f"<div><h1>Title</h1><div><p>{FIRST}</div><div><p>{SECOND}</div></div>"])
+def test_article_of_several_parts_is_whole(html):
+    assert extract(f"<body>{html}{BOX}<footer>Imprint</footer></body>") == WHOLE
+
+
 @pytest.mark.parametrize("start", ["<div class='layout with-sidebar'>", "<div class=no-sidebar>", "<div class='page sidebar'>", "<form action=/>",
                                    "<form><div class=widget>", "<head><title>T</title>", "<head><meta charset=utf-8><body>"])
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
@@ -29,6 +38,11 @@ def test_wrappers_of_the_page_are_no_furniture(start, tag):
     assert extract(f"{start}<{tag}><h1>Title</h1><p>{FIRST}<p>{SECOND}</{tag}>{BOX}") == WHOLE
 
 
+def test_blocks_of_a_page_builder_are_no_furniture():
+    blocks = "".join(f"<div class='elementor-element elementor-widget'><p>{text}</div>" for text in ("Title", FIRST, SECOND))
+    assert extract(f"<body><div>{blocks}</div>{BOX}") == WHOLE
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_long_comments_stay_out(tag):
     comments = "".join(f"<article class=comment><p>{SECOND}</article>" for _ in range(3))

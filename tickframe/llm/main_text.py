@@ -7,7 +7,7 @@ share their neighbours' density, and lines above a threshold form the content
 regions. Ratios alone cannot tell an article from a long footer or advert
 beside it, so lines inside elements that HTML, their role or their class name
 mark as page furniture have no density, and the regions are completed to all
-lines of the element that holds most of their text.
+lines of the nearest article, or else the nearest element, that encloses them.
 
 Class names and forms also mark wrappers of whole pages. Such a mark does not
 count where the page would have next to no text without the element.
@@ -19,6 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -184,12 +185,13 @@ def extract(html: str, sigma: float = 1.0) -> str:
     content = (smooth >= np.std(smooth)) & ~barred
     if not content.any():
         content = ~barred
-    # The innermost element that holds over half of the regions' text is the article.
-    held: dict[int, int] = defaultdict(int)
-    for i in np.flatnonzero(content):
-        for element in paths[i]:
-            held[element] += int(lengths[i])
-    main = max((n for n, size in held.items() if 2 * size > lengths[content].sum()), default=None)
+    regions = np.flatnonzero(content)
+    # Dense text beside the articles does not count if they hold over half of it all.
+    in_articles = [i for i in regions if not parser.articles.isdisjoint(paths[i])]
+    if 2 * lengths[in_articles].sum() > lengths[regions].sum():
+        regions = in_articles
+    around = commonprefix([paths[i] for i in regions])
+    main = next((n for n in reversed(around) if n in parser.articles), around[-1] if around else None)
     return "\n".join(text for text, path, out in zip(texts, paths, barred) if not out and (main is None or main in path))
 
 
