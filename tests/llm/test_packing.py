@@ -34,6 +34,21 @@ def test_small_packings_are_as_good_as_any():
     assert extra == 0
 
 
+def test_exact_pairs_do_not_hide_other_fillings():
+    for n in (1, 7, 1000):
+        items = {808: n, 620: 2 * n, 714: 4 * n, 400: 2 * n, 440: n}
+        plan = packing.plan_bins(items, 2048)
+        assert sum(times for _, times in plan) == 3 * n
+        assert sum((Counter({x: content.count(x) * times for x in content}) for content, times in plan), Counter()) == Counter(items)
+
+
+def test_a_packing_above_the_bound_is_reported(caplog):
+    packing.plan_bins({5: 4}, 10)
+    assert not caplog.records
+    packing.plan_bins({4: 5}, 10)  # two in each, though the volume would fit two bins
+    assert "uses 3 sequences; the lower bound is 2" in caplog.text
+
+
 def test_bound_never_exceeds_the_fewest_bins():
     rng = random.Random(4)
     for _ in range(150):

@@ -12,9 +12,13 @@ are then placed by their rank among those of equal length.
 
 from __future__ import annotations
 
+import logging
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from heapq import heappop, heappush
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,7 @@ from tickframe.llm.byte_tokens import load_tokenizer
 from tickframe.llm.tables import materialise, rank_within
 
 Plan = list[tuple[tuple[int, ...], int]]
+_LOG = logging.getLogger(__name__)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_token: int = 0, id_column: str = "doc_id",
@@ -95,17 +100,43 @@ def best_fit(counts: np.ndarray, room: int) -> tuple[int, ...]:
     return filling
 
 
-def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
-    """Up to ``width`` undominated fillings of ``room`` from the lengths that are left, tightest first.
-
-    One item that fills the room exactly dominates every other filling, and
-    two that do leave no waste either. Otherwise each of the largest items
-    that fit, with each of the largest beside it, is completed by best fit.
+def _maximal(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...] | None]:
+    """All fillings of ``room`` that leave no space for another item, large items first; None for each try that does."""
+    lengths = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    left, chosen, at = [int(counts[x]) for x in lengths], [], 0
+    while True:
+        while at < len(lengths) and (not left[at] or lengths[at] > room):
+            at += 1
+        if at < len(lengths):
+            chosen.append(at)
+            left[at] -= 1
+            room -= lengths[at]
+            continue
+        smallest = next((x for x, n in zip(reversed(lengths), reversed(left)) if n), room + 1)
+        yield tuple(lengths[i] for i in chosen) if smallest > room else None
+        if not chosen:
+            return
+        at = chosen.pop()
+        left[at] += 1
+        room += lengths[at]
+        at += 1
+
+
+def fillings(counts: np.ndarray, room: int, width: int) -> Iterator[tuple[int, ...] | None]:
+    """The undominated fillings of ``room`` from the lengths that are left, the most promising first.
+
+    One item that fills the room exactly dominates every other filling. Pairs
+    that do come first. Then each of the largest items that fit, with each of
+    the largest beside it, is completed by best fit, and the tightest of these
+    follow. All others come last, with None where a try gave no new one.
     """
-    if room <= 0:
-        return [()]
-    if exact := _exact(counts, room):
-        return exact[:width]
+    if room <= 0 or not counts[: room + 1].any():
+        yield ()
+        return
+    exact = _exact(counts, room)
+    yield from exact
+    if counts[room]:
+        return
     found = []
     for largest in np.flatnonzero(counts[:room])[::-1][: 4 * width].tolist():
         left = counts.copy()
@@ -116,46 +147,96 @@ def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]
             without = left.copy()
             without[second] -= 1
             found.append((largest, second, *best_fit(without, rest - second)))
-        if max(map(sum, found)) == room:
-            break
-    return sorted(set(found), key=lambda f: (room - sum(f), len(f)))[:width] or [()]
+    seen = {tuple(sorted(f)) for f in exact}
+    for filling in chain(sorted(set(found), key=lambda f: (room - sum(f), len(f))), _maximal(counts, room)):
+        known = filling is None or tuple(sorted(filling)) in seen
+        if not known:
+            seen.add(tuple(sorted(filling)))
+        yield None if known else filling
+
+
+@dataclass
+class _Partial:
+    """A plan for some of the items, and the ways to go on that have not been tried."""
+
+    counts: np.ndarray
+    bins: int
+    plan: tuple | None  # a linked list, so that branches share their beginnings
+    least: int  # bins that any completion needs
+    depth: int
+    misses: int  # how often the plan departs from the most promising filling
+    ways: Iterator[tuple[int, ...] | None]
+    largest: int
+    limit: int  # ways to try before others get their turn
+    tried: int = 0
 
 
 def plan_bins(lengths: dict[int, int], capacity: int, width: int = 2, max_steps: int = 2_000) -> Plan:
     """Bin contents and how many bins get each, for ``lengths[length]`` items of each length.
 
-    The search ends when the lower bound is reached, when nothing is left
-    that could beat the incumbent, or ``max_steps`` after the first packing
-    (the incumbent is then a valid packing that may use more bins than needed).
+    After the first packing, up to ``max_steps`` steps try ``width`` fillings
+    at each point, the last points first. As many steps again try the other
+    fillings, plans with the fewest departures from the most promising ones
+    and the earliest points first. The search ends sooner when the lower bound
+    is reached or nothing is left that could beat the incumbent. A packing
+    above the lower bound is logged: it may use more bins than needed.
     """
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in lengths.items():
         counts[length] = n
-    goal, best, best_bins = least_bins(counts), [], None
-    sizes = np.arange(capacity + 1)
-    # Each entry is a partial plan as a linked list, so that branches share their beginnings.
-    stack, steps = [(counts, 0, None)], 0
-    while stack and best_bins != goal and (best_bins is None or steps < max_steps):
-        counts, bins, plan = stack.pop()
-        steps += best_bins is not None
+    goal, best, best_bins = least_bins(counts), None, None
+    sizes, serial = np.arange(capacity + 1), count()
+    stack: list[_Partial] = []
+    later: list[tuple[int, int, int, _Partial]] = []
+    steps, wide = 0, False
+
+    def enter(counts: np.ndarray, bins: int, plan: tuple | None, depth: int, misses: int) -> None:
+        nonlocal best, best_bins
         left = np.flatnonzero(counts)
+        least = bins + -(-int(counts @ sizes) // capacity)
+        if best_bins is not None and least >= best_bins:
+            return
         if not len(left):
-            if best_bins is None or bins < best_bins:
-                best, best_bins = plan, bins
-            continue
-        if best_bins is not None and bins + -(-int(counts @ sizes) // capacity) >= best_bins:
-            continue
+            best, best_bins = plan, bins
+            return
         largest = int(left[-1])
         others = counts.copy()
         others[largest] -= 1
-        ways = fillings(others, capacity - largest, width)
-        for way in reversed(ways):
-            content = (largest, *way)
-            times = min(int(counts[x]) // n for x, n in Counter(content).items())
-            after = counts.copy()
-            for x in content:
-                after[x] -= times
-            stack.append((after, bins + times, (content, times, plan)))
+        stack.append(_Partial(counts, bins, plan, least, depth, misses, fillings(others, capacity - largest, width), largest, 1 if wide else width))
+
+    enter(counts, 0, None, 0, 0)
+    while (stack or later) and best_bins != goal and steps < 2 * max_steps:
+        if not wide and (not stack or steps >= max_steps):
+            wide = True
+            for partial in stack:
+                partial.limit = partial.tried
+        if not stack:
+            stack.append(heappop(later)[-1])
+            stack[-1].limit += 1
+        partial = stack[-1]
+        if best_bins is not None and partial.least >= best_bins:
+            stack.pop()
+            continue
+        if partial.tried >= partial.limit:
+            stack.pop()
+            heappush(later, (partial.misses + partial.tried, partial.depth, next(serial), partial))
+            continue
+        way = next(partial.ways, False)
+        if way is False:
+            stack.pop()
+            continue
+        steps += best_bins is not None
+        if way is None:
+            continue
+        content = (partial.largest, *way)
+        times = min(int(partial.counts[x]) // n for x, n in Counter(content).items())
+        after = partial.counts.copy()
+        for x in content:
+            after[x] -= times
+        partial.tried += 1
+        enter(after, partial.bins + times, (content, times, partial.plan), partial.depth + 1, partial.misses + partial.tried - 1)
+    if best_bins > goal:
+        _LOG.warning("The packing found uses %d sequences; the lower bound is %d.", best_bins, goal)
     out: Plan = []
     while best:
         content, times, best = best
