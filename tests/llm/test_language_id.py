@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from tickframe.llm import language_id
@@ -13,6 +14,14 @@ def test_held_out_accuracy(spark, sf_dir):
     assert rows["score"].between(0, 1).all()
 
 
+def test_sample_is_bounded_when_ids_repeat(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("cast(null as long) doc_id", "concat('some text ', id % 500) text", "if(id % 3 = 0, 'de', 'en') lang")
+    sizes = []
+    monkeypatch.setattr(language_id, "separate", lambda shares, first: sizes.append((len(first), int(first.sum()))) or (np.zeros(shares.shape[1]), 0.0))
+    language_id.train(rows, sample_per_language=20)
+    assert sizes == [(40, 20)]
+
+
 def test_odd_texts_and_no_labels(make_docs):
     docs = make_docs([(1, None), (2, ""), (3, "12 !?"), (4, "the end"), (4, "the end")])
     one_language = language_id.identify(docs, language_id.train(docs)).select("language.lang").collect()

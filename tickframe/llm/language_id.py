@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Languages by family, as ISO 639-1 codes. A language that is not listed is a family of its own.
@@ -105,23 +105,29 @@ def separate(rows: np.ndarray, first: np.ndarray, penalty: float = 1e-3, rounds:
 
 def train(labelled: DataFrame, sample_per_language: int = 300, id_column: str = "doc_id", text_column: str = "text",
           language_column: str = "lang") -> LanguageModel:
-    """Fit the separators on about ``sample_per_language`` texts of each language, chosen by a hash of the id.
+    """Fit the separators on at most ``sample_per_language`` documents of each language, chosen by a hash of id and text.
 
-    The features of the sample, 16 KB for each text, are gathered on Spark's driver.
+    Rows that repeat both id and text count once. The features of the sample,
+    16 KB for each text, are gathered on Spark's driver. Without any labelled
+    text that has letters, the model has no ``families``.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}  # one row per language
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("key", F.xxhash64("id", "text"))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}  # one row per language
     if not counts:
         return LanguageModel({}, [], np.empty((FEATURES, 0)), np.empty(0))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_per_language / n))])
+    # The counts are estimates: more than needed pass the hash, and the smallest keys of each language are kept.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, (1.5 * sample_per_language + 20) / max(1, n)))])
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: gram_shares(t).astype("<f4").tobytes())
 
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) <= share[F.col("lang")] * 1_000_003)
-    sample = chosen.select("id", "lang", features("text").alias("features")).orderBy("id", "features").collect()
+    place = F.pmod("key", F.lit(2**40))
+    chosen = rows.where(place <= share[F.col("lang")] * 2.0**40).dropDuplicates(["lang", "key"])
+    ranked = chosen.select("lang", "key", features("text").alias("features")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(place, "key")))
+    sample = ranked.where(F.col("rank") <= sample_per_language).orderBy("lang", "rank").collect()
     languages = np.array([r["lang"] for r in sample], dtype=object)
     shares = np.stack([np.frombuffer(r["features"], "<f4") for r in sample]) if sample else np.empty((0, FEATURES), "f4")
 
