@@ -20,6 +20,8 @@ from tickframe.sources.tables import read_table
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without an identifiable language: a null text, or one without letters."""
     model = language_id.train(docs)
+    if not model.families:  # no labels to learn from, which says nothing about the texts
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_id.identify(docs, model, name="_language").where(F.col("_language.lang") != "und").drop("_language")
 
 

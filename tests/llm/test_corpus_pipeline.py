@@ -18,3 +18,9 @@ def test_stages_keep_the_columns_and_take_effect(spark, sf_dir):
     assert 20_000 not in kept["language"] and len(kept["language"]) >= 300
     assert len(set(kept["near_duplicates"])) == len(kept["near_duplicates"]) and not {10_000, 10_001} & set(kept["near_duplicates"])
     assert set(kept["pack"]) == set(kept["mix"]) <= set(kept["near_duplicates"])
+
+
+def test_unlabelled_documents_stay(spark, make_docs):
+    docs = make_docs([(1, "some text"), (2, "other words"), (3, "12 !"), (4, None)]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
