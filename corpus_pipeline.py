@@ -25,17 +25,27 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return language_id.identify(docs, model, name="_language").where(F.col("_language.lang") != "und").drop("_language")
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a unique ``_row``, since ids may be null or repeat."""
+    return materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once. Documents without an id are dropped."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each near-duplicate group, the one with the smallest id; null ids come last."""
+    keyed = _with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed, shingle_words=3, max_bits=2, id_column="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    ids = keyed.select("_row", order.alias("_order"))
+    kept = groups.join(ids, "_row").groupBy("component_id").agg(F.min("_order").alias("_first")).select("_first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources weigh 5, 2, 1 in turn. Rows that repeat an id share its largest number of copies."""
-    copies = source_mix.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    mixed = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """Repeat or leave out documents so that sources weigh 5, 2, 1 in turn."""
+    keyed = _with_row_keys(docs)
+    mix = source_mix.mix_sources(keyed.withColumn("_key", F.struct("doc_id", "_row")), id_column="_key")
+    copies = mix.where("copies > 0").select("_key._row", F.col("copies").alias("_copies"))
+    mixed = keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return mixed.select(*docs.columns)
 
 

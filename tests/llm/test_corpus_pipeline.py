@@ -24,3 +24,14 @@ def test_unlabelled_documents_stay(spark, make_docs):
     docs = make_docs([(1, "some text"), (2, "other words"), (3, "12 !"), (4, None)]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_null_and_repeated_ids_lose_no_document(spark, make_docs, sample_texts):
+    texts = list(dict.fromkeys(sample_texts))[:12]
+    docs = make_docs([(None if i < 4 else 7 if i < 8 else i, text) for i, text in enumerate(texts)] + [(None, texts[8]), (3, texts[0])])
+    alone = corpus_pipeline.drop_near_duplicates(spark, make_docs(list(enumerate(texts))), "")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert len(kept) == alone.count() == 12
+    assert {r["text"]: r["doc_id"] for r in kept} == {t: 3 if i == 0 else None if i < 4 else 7 if i < 8 else i for i, t in enumerate(texts)}
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(str, mixed)) == sorted(map(str, docs.select("doc_id", "text").collect()))
