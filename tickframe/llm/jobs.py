@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import (bpe_transducer, language_id, main_text, neighbours, packing, phrase_fingerprint, simhash, source_mix,
-                           training_shards, warc)
+from tickframe.llm import (bpe_transducer, decontamination, language_id, main_text, neighbours, packing, phrase_fingerprint, simhash, source_mix,
+                           training_shards, warc, whitening)
 from tickframe.session import prepare, scratch_path
 from tickframe.sources.tables import read_table
 
@@ -90,3 +90,13 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 2048 tokens as the search finds."""
     return packing.pack_documents(read_table(prepare(spark), tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in a benchmark item, in stretches of ten or more."""
+    return decontamination.contamination(read_table(prepare(spark), tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(read_table(prepare(spark), tables_dir, "embeddings"))
