@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.decimals import round_div_units, vwap_change_pct
+from tickframe.functions.decimals import compare_products, round_div_units, vwap_change_pct
 
 INT = T.DecimalType(38, 0)
 
@@ -67,3 +67,33 @@ def test_vwap_change_is_exact_for_tiny_prices_and_huge_volumes(spark):
     got = {r[0]: r[1] for r in df.select("i", vwap_change_pct(F.col("pn"), F.col("pv"), F.col("qn"), F.col("qv"))).collect()}
     for i, (pn, pv, qn, qv) in enumerate(sums):
         assert got[i] == Decimal(half_away(Fraction(qn * pv - pn * qv, pn * qv) * 10 ** 6)) / 10000
+
+
+def test_products_longer_than_any_decimal_type_compare_exactly(spark):
+    rng = random.Random(6)
+    rows = []
+    for _ in range(300):
+        a, b = (rng.randint(0, 10 ** rng.randint(1, 38) - 1) for _ in range(2))
+        m = rng.randint(1, 10 ** rng.randint(1, 19))
+        # Equal products in another order, and neighbours of them.
+        rows.append((m, a, b, m, b, max(0, a + rng.choice([-1, 0, 0, 1]))))
+        rows.append((m, a, b, rng.randint(1, 10 ** 19), *(rng.randint(0, 10 ** 38 - 1) for _ in range(2))))
+    df = spark.createDataFrame([(i, *map(Decimal, r)) for i, r in enumerate(rows)], "i int, " + ", ".join(f"{c} decimal(38,0)" for c in "mabncd"))
+    got = dict(df.select("i", compare_products(*(F.col(c) for c in "mabncd"))).collect())
+    sign = lambda x: (x > 0) - (x < 0)
+    assert [got[i] for i in range(len(rows))] == [sign(m * a * b - n * c * d) for m, a, b, n, c, d in rows]
+
+
+def test_vwap_change_is_exact_on_rounding_boundaries_of_huge_volumes(spark):
+    """Changes of k + 1/2 units of the fourth place exactly, and one share more or less, with 10^12 to 10^13 shares."""
+    rng = random.Random(7)
+    sums = []
+    for _ in range(200):
+        volume, k = rng.randint(10 ** 16, 10 ** 17), rng.choice([-1, 1]) * rng.randint(0, 900_000)
+        old, new = 2_000_000 * volume, (2_000_000 + 2 * k + 1) * volume
+        sums.append((old, volume, new + rng.choice([-1, 0, 1]), volume))
+    df = spark.createDataFrame([(i, *map(Decimal, r)) for i, r in enumerate(sums)],
+                               "i int, pn decimal(38,0), pv decimal(38,0), qn decimal(38,0), qv decimal(38,0)")
+    got = {r[0]: r[1] for r in df.select("i", vwap_change_pct(F.col("pn"), F.col("pv"), F.col("qn"), F.col("qv"))).collect()}
+    for i, (pn, pv, qn, qv) in enumerate(sums):
+        assert got[i] == Decimal(half_away(Fraction(qn * pv - pn * qv, pn * qv) * 10 ** 6)) / 10000

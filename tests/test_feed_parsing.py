@@ -39,6 +39,13 @@ def test_news_needs_a_whole_array_and_a_storable_time(spark):
     assert sorted((r["article_id"], r["reason"]) for r in N.news_rejects(ranked).collect()) == [(3, "missing_datetime"), (4, "missing_datetime")]
 
 
+def test_a_response_that_is_not_just_an_array_is_an_error(spark):
+    payloads = ['[{"id":1}]', '[{"id":1}] junk', '[]', '{"error":"limit"}', "[", ' [{"id":2},{"id":2}]\n']
+    responses = spark.createDataFrame([(i, "AAA", AT, p) for i, p in enumerate(payloads)], "response_id long, symbol string, fetched_at timestamp, payload string")
+    poll = N.feed_duplicate_rate(responses).first()
+    assert (poll.responses, poll.error_responses, poll.copies, poll.distinct_ids) == (6, 3, 3, 2)
+
+
 def test_correlation_of_constant_and_tiny_returns(spark):
     start = datetime(2026, 3, 2, tzinfo=timezone.utc)
     rows = [(s, start + timedelta(minutes=5 * i), f(i)) for i in range(40)

@@ -41,3 +41,12 @@ def test_incremental_scans_are_bounded(spark, small_dir):
     trades = read_table(spark, small_dir, "trade_ticks")
     plan = plan_text(curation.recent_bars(trades, curation.DEFAULT_AS_OF))
     assert "GreaterThanOrEqual(trade_timestamp" in plan
+
+
+@pytest.mark.parametrize("name", ["trade_dedup", "trade_rejects", "ingest_counts", "news_explode", "news_normalize"])
+def test_payloads_are_parsed_once_per_scan(spark, small_dir, name):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = catalog.JOBS[name](spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    scans = plan.count("Relation [frame_seq") + plan.count("Relation [response_id")
+    assert scans and plan.count("parseJson") == scans

@@ -28,11 +28,6 @@ def notional_units(price: Column | str, volume: Column | str) -> Column:
     return F.try_multiply(units(price), units(volume)).cast(_INT)
 
 
-def _whole(num: Column, den: Column) -> Column:
-    """num / den for integer-valued decimals, cut to a whole number; NULL when den is 0 or NULL."""
-    return F.try_divide((num - num % F.nullif(den, F.lit(0).cast(_INT))).cast(_INT), den).cast(_INT)
-
-
 def round_div_units(num: Column, den: Column) -> Column:
     """round(num / den) half away from zero for integer-valued decimals; NULL when den is 0 or NULL."""
     num = num.cast(_INT)
@@ -76,26 +71,55 @@ def range_pct(max_u: Column, min_u: Column) -> Column:
     return F.when(min_u > 0, pct_change_units(max_u, min_u)).otherwise(F.lit(0).cast(T.DecimalType(18, 4)))
 
 
+def _limbs(value: Column) -> Column:
+    """A non-negative integer as five numbers of eight digits, lowest first."""
+    digits = F.lpad(value.cast(_INT).cast("string"), 40, "0")
+    return F.transform(F.sequence(F.lit(4), F.lit(0)), lambda i: F.substr(digits, i * 8 + 1, F.lit(8)).cast("decimal(8,0)"))
+
+
+def compare_products(m: Column, a: Column, b: Column, n: Column, c: Column, d: Column) -> Column:
+    """Sign of m·a·b − n·c·d, exact for non-negative a, b, c, d of up to 38 digits and m, n of up to 19.
+
+    The products, too long for any decimal type, are taken place by place in
+    base 10^8 and subtracted from the highest place down.
+    """
+    def place(x: Column, y: Column, k: Column) -> Column:
+        pairs = F.sequence(F.greatest(k - 4, F.lit(0)), F.least(k, F.lit(4)))
+        return F.aggregate(pairs, F.lit(0).cast(_INT), lambda total, i: (total + F.get(x, i) * F.get(y, k - i)).cast(_INT))
+
+    # Beyond this size, lower places can't change the sign any more.
+    settled = F.lit("1" + "0" * 29).cast(_INT)
+    sides = F.struct(_limbs(a).alias("a"), _limbs(b).alias("b"), _limbs(c).alias("c"), _limbs(d).alias("d"))
+    difference = lambda s, k: (m.cast(_INT) * place(s["a"], s["b"], k)).cast(_INT) - (n.cast(_INT) * place(s["c"], s["d"], k)).cast(_INT)
+    down = lambda s: F.aggregate(F.sequence(F.lit(8), F.lit(0)), F.lit(0).cast(_INT), lambda high, k: (
+        (F.greatest(F.least(high, settled), -settled) * 10 ** 8).cast(_INT) + difference(s, k)).cast(_INT))
+    return F.signum(F.transform(F.array(sides), down)[0])
+
+
 def vwap_change_pct(pre_n: Column, pre_v: Column, post_n: Column, post_v: Column) -> Column:
-    """Change between two unrounded VWAPs in percent, four places.
+    """Change between two positive unrounded VWAPs in percent, four places, rounded half away from zero.
 
-    With new = post_n·pre_v and old = pre_n·post_v this is (new − old) / old,
-    exact while ``old`` is below 10^36: the six digits that the percentage
-    needs are taken two at a time from the remainders of a long division.
-    Larger products fall back to a 14-place quotient of the two VWAPs carried
-    to ten places.
+    Floating point gives the result unless it lies so near to a rounding
+    boundary that its error matters; then a search among the few candidates
+    decides by exact products. NULL when the result does not fit.
     """
-    new = F.try_multiply(post_n.cast(_INT), pre_v.cast(_INT)).cast(_INT)
-    old = F.try_multiply(pre_n.cast(_INT), post_v.cast(_INT)).cast(_INT)
-    rest = F.try_subtract(new, old).cast(_INT)
-    value = _whole(rest, old)
-    for _ in range(2):
-        rest = F.try_multiply(rest % F.nullif(old, F.lit(0).cast(_INT)), F.lit(100).cast(_INT)).cast(_INT)
-        value = F.try_add(F.try_multiply(value, F.lit(100).cast(_INT)).cast(_INT), _whole(rest, old)).cast(_INT)
-    rest = F.try_multiply(rest % F.nullif(old, F.lit(0).cast(_INT)), F.lit(100).cast(_INT)).cast(_INT)
-    value = F.try_add(F.try_multiply(value, F.lit(100).cast(_INT)).cast(_INT), round_div_units(rest, old)).cast(_INT)
-    exact = F.when(old != 0, from_units(value, 18))
-    pre_vw = F.try_divide(pre_n.cast(_INT), pre_v.cast(_INT))
-    post_vw = F.try_divide(post_n.cast(_INT), post_v.cast(_INT))
-    approx = F.try_divide(F.try_multiply(post_vw - pre_vw, F.lit(100)), pre_vw).try_cast(T.DecimalType(18, 4))
-    return F.coalesce(exact, approx)
+    pre_n, pre_v, post_n, post_v = (F.abs(c) for c in (pre_n, pre_v, post_n, post_v))
+    ratio = F.try_divide(post_n.cast("double") * pre_v.cast("double"), pre_n.cast("double") * post_v.cast("double"))
+    sums = F.struct(pre_n.alias("pre_n"), pre_v.alias("pre_v"), post_n.alias("post_n"), post_v.alias("post_v"), ratio.alias("ratio"))
+
+    def change(s: Column) -> Column:
+        size = F.abs(s["ratio"] - 1) * 1e6  # in units of the fourth place
+        error = 4e-9 * F.greatest(s["ratio"], F.lit(1.0))
+        sign = F.when(s["ratio"] < 1, -1).otherwise(1).cast("long")
+
+        def reaches(k: Column) -> Column:
+            """Whether the exact size is at least k - 1/2."""
+            return compare_products(F.lit(2_000_000), s["post_n"], s["pre_v"], 2_000_000 + sign * (2 * k - 1), s["pre_n"], s["post_v"]) * sign >= 0
+
+        steps = F.sequence(F.ceil(F.log2(2 * error + 2)).cast("int"), F.lit(0))
+        lowest = F.greatest(F.floor(size - error), F.lit(0).cast("long"))
+        searched = F.aggregate(steps, lowest, lambda k, i: F.when(reaches(k + F.pow(F.lit(2), i).cast("long")), k + F.pow(F.lit(2), i).cast("long")).otherwise(k))
+        unsure = F.abs(size - F.floor(size) - 0.5) < error
+        return F.when(size < 1e18, sign * F.when(unsure, searched).otherwise(F.floor(size + 0.5)))
+
+    return from_units(F.transform(F.array(sums), change)[0], 18)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,14 +44,24 @@ def collapse_spaces_lower(text: Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
-def whole_json(payload: str) -> Column:
-    """The payload as a variant; NULL unless it is one JSON value and nothing else.
+def parse_once(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """``df`` with a column ``name`` that is computed once a row, however many later expressions read it.
+
+    As the element of a one-element list that is exploded, it can't be copied into them by the optimizer.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
+def with_whole_json(df: DataFrame, payload: str, name: str) -> DataFrame:
+    """``df`` with ``payload`` parsed as a variant ``name``; NULL unless it is one JSON value and nothing else.
 
     The parser stops after the first value, so the payload is put in a list before an end mark that must be read too.
     """
     end = "end of payload"
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{end}"]'))), "$", "array<variant>")
-    return F.when((F.size(items) == 2) & (F.try_variant_get(items[1], "$", "string") == end), items[0])
+    parsed = parse_once(df, "_list", F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{end}"]'))))
+    item = lambda i, kind: F.try_variant_get("_list", f"$[{i}]", kind)
+    whole = (item(1, "string") == end) & item(2, "variant").isNull()
+    return parse_once(parsed, name, F.when(whole, item(0, "variant"))).drop("_list")
 
 
 def marked_numbers(payload: str) -> Column:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.joins import bounded_broadcast, spread
-from tickframe.functions.text import whole_json
+from tickframe.functions.text import parse_once, with_whole_json
 from tickframe.functions.time import timestamp_from, utc_date
-from tickframe.schemas import MAX_CATEGORY_CHARS, MAX_SOURCE_CHARS
+from tickframe.schemas import ARTICLES, MAX_CATEGORY_CHARS, MAX_SOURCE_CHARS
 
 ARTICLE_COLUMNS = ["article_id", "symbol", "headline", "summary", "source", "url", "published_at",
                    "category", "raw_json"]
@@ -36,6 +36,12 @@ def _type_of(e: Column, name: str) -> Column:
     return F.schema_of_variant(_get(e, name))
 
 
+def _published_at(e: Column) -> Column:
+    """The element's epoch seconds as a time; NULL when absent, null or 0."""
+    seconds = F.coalesce(_get(e, "datetime", "decimal(38,6)"), _get(e, "datetime", "string").try_cast(T.DecimalType(38, 6)))
+    return F.when(seconds != 0, timestamp_from(seconds, 1_000_000))
+
+
 def explode_responses(responses: DataFrame) -> DataFrame:
     """One row per article copy of every response whose payload is a JSON array.
 
@@ -44,16 +50,14 @@ def explode_responses(responses: DataFrame) -> DataFrame:
     (integer ids only), published_at (epoch seconds; NULL when absent, null
     or 0) and article_json.
     """
-    v = whole_json("payload")
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    exploded = spread(responses, "response_id").select("response_id", "symbol", "fetched_at", F.posexplode(arr).alias("pos", "_e"))
+    parsed = with_whole_json(spread(responses, "response_id"), "payload", "_v")
+    elements = F.try_variant_get("_v", "$", "array<variant>")
+    exploded = parsed.select("response_id", "symbol", "fetched_at", F.posexplode(elements).alias("pos", "_e"))
     e = F.col("_e")
-    seconds = F.coalesce(_get(e, "datetime", "decimal(38,6)"),
-                         _get(e, "datetime", "string").try_cast(T.DecimalType(38, 6)))
     return exploded.select(
         "response_id", F.col("pos").cast("int").alias("pos"), "symbol", "fetched_at",
         F.when(_type_of(e, "id").isin(*_INTEGER_TYPES), _get(e, "id", "bigint")).alias("article_id"),
-        F.when(seconds != 0, timestamp_from(seconds, 1_000_000)).alias("published_at"),
+        _published_at(e).alias("published_at"),
         F.to_json(e).alias("article_json"),
         e,
     )
@@ -127,6 +131,12 @@ def _text_field(e: Column, name: str) -> Column:
         .otherwise(_get(e, name, "string"))
 
 
+def _typed_fields(e: Column) -> list[Column]:
+    """The element's fields as columns of the article table."""
+    texts = [_text_field(e, name).alias(name) for name in ("summary", "source", "url")]
+    return [_get(e, "headline", "string").alias("headline"), *texts, _published_at(e).alias("published_at"), _text_field(e, "category").alias("category")]
+
+
 def normalize(ranked: DataFrame) -> DataFrame:
     """Typed article rows from the valid kept copies of each poll.
 
@@ -136,12 +146,7 @@ def normalize(ranked: DataFrame) -> DataFrame:
     e = F.col("_e")
     return valid.select(
         "fetched_at", "article_id", "symbol",
-        _get(e, "headline", "string").alias("headline"),
-        _text_field(e, "summary").alias("summary"),
-        _text_field(e, "source").alias("source"),
-        _text_field(e, "url").alias("url"),
-        "published_at",
-        _text_field(e, "category").alias("category"),
+        *_typed_fields(e),
         F.col("article_json").alias("raw_json"),
         "_rank", "response_id", "pos",
     )
@@ -180,6 +185,31 @@ def archive_rows(normalized: DataFrame) -> DataFrame:
                          merged.alias("article_json"))
 
 
+def articles_from_archive(archive: DataFrame) -> DataFrame:
+    """The article table that the JSON archive stands for: each id's earliest archived copy, typed again.
+
+    ``ingested_at`` is when that copy was fetched. The archive keeps a day's
+    last copy for each symbol, so an article revised on its first day comes
+    back revised.
+    """
+    copy = F.struct("fetched_at", "symbol", "article_json")
+    first = archive.groupBy("article_id").agg(F.min(copy).alias("_c")).select("article_id", "_c.*")
+    e = F.col("_e")
+    # The queried symbol comes first in the text; without it, the element is as received.
+    tag = F.length(F.to_json(F.struct(_get(e, "_symbol", "string").alias("_symbol"))))
+    received = F.when(F.length("article_json") == tag, F.lit("{}")).otherwise(F.concat(F.lit("{"), F.substr("article_json", tag + 1)))
+    return parse_once(first, "_e", F.try_parse_json("article_json")).select(
+        "article_id", _get(e, "_symbol", "string").alias("symbol"), *_typed_fields(e), received.alias("raw_json"), F.col("fetched_at").alias("ingested_at"))
+
+
+def one_sided_articles(archived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Articles whose id only the archive (``side`` archived) or only the store (stored) holds, with their values."""
+    def missing(own: DataFrame, other: DataFrame, side: str) -> DataFrame:
+        return own.join(other.select("article_id"), "article_id", "left_anti").select(F.lit(side).alias("side"), *ARTICLES.names)
+
+    return missing(archived, stored, "archived").unionByName(missing(stored, archived, "stored"))
+
+
 def article_revisions(normalized: DataFrame) -> DataFrame:
     """Articles whose (headline, summary) changed between copies, with first and last version."""
     order = F.struct("fetched_at", "_rank", "response_id", "pos")
@@ -199,8 +229,9 @@ def article_revisions(normalized: DataFrame) -> DataFrame:
 
 def feed_duplicate_rate(responses: DataFrame) -> DataFrame:
     """Per poll: responses, error responses, copies, distinct ids and ids first seen in that poll."""
-    is_array = F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("ARRAY"), F.lit(False))
-    per_poll = responses.groupBy("fetched_at").agg(
+    parsed = with_whole_json(responses.select("fetched_at", "payload"), "payload", "_v")
+    is_array = F.coalesce(F.schema_of_variant("_v").startswith("ARRAY"), F.lit(False))
+    per_poll = parsed.groupBy("fetched_at").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count(F.when(~is_array, 1)).alias("error_responses"))
     copies = news_explode(responses)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.functions.joins import spread
-from tickframe.functions.text import marked_numbers, whole_json
+from tickframe.functions.text import marked_numbers, with_whole_json
 from tickframe.functions.time import timestamp_from, utc_date
 from tickframe.schemas import MAX_SYMBOL_CHARS, PRICE, VOLUME
 
@@ -51,11 +51,10 @@ def _field_text(element: Column, name: str) -> Column:
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Frames with their parsed payload: ``_v`` (NULL when not JSON), ``_is_object``, ``_type``."""
-    frames = spread(frames, "frame_seq")
-    v = whole_json("payload")
+    frames = with_whole_json(spread(frames, "frame_seq"), "payload", "_v")
     # A payload that parses and opens with a brace is an object; this avoids deriving its full schema.
     is_object = F.col("_v").isNotNull() & F.col("payload").rlike(r"^[ \t\r\n]*\{")
-    return frames.withColumn("_v", v).withColumns({
+    return frames.withColumns({
         "_is_object": F.coalesce(is_object, F.lit(False)),
         "_type": F.try_variant_get(F.col("_v"), "$.type", "string"),
     })
@@ -184,17 +183,22 @@ def new_trades(deduped: DataFrame, existing: DataFrame, keep: list[str] | None =
     return deduped.join(stored, TRADE_KEY, "left_anti").select(*TRADE_COLUMNS, "conditions", *(keep or []))
 
 
-def trade_archive(frames: DataFrame) -> DataFrame:
-    """Every element passing the required-field and number checks, unrounded, as doubles."""
-    checked = checked_elements(trade_elements(frames))
-    archived = F.col("reason").isNull() | F.col("reason").isin(
-        "symbol_too_long", "price_out_of_range", "volume_out_of_range")
+def archive_rows(checked: DataFrame) -> DataFrame:
+    """Archive rows of the checked elements that hold all fields and proper numbers, storable or not.
+
+    Prices and volumes are kept as doubles for analysis and as text, which
+    holds every digit, for rebuilding the stored trades.
+    """
+    archived = F.col("reason").isNull() | F.col("reason").isin("symbol_too_long", "price_out_of_range", "volume_out_of_range")
     return checked.where(archived).select(
         utc_date("received_at").alias("ingest_date"), "frame_seq", "pos", "received_at", "symbol",
-        F.col("p").try_cast(T.DoubleType()).alias("price"),
-        F.col("v").try_cast(T.DoubleType()).alias("volume"),
-        "trade_timestamp", "conditions",
-    )
+        F.col("p").try_cast("double").alias("price"), F.col("v").try_cast("double").alias("volume"),
+        "trade_timestamp", "conditions", F.col("p").alias("price_text"), F.col("v").alias("volume_text"))
+
+
+def trade_archive(frames: DataFrame) -> DataFrame:
+    """Archive rows of all frames, not deduplicated."""
+    return archive_rows(checked_elements(trade_elements(frames)))
 
 
 def first_arrivals(valid: DataFrame) -> DataFrame:

@@ -111,5 +111,6 @@ JOBS.update({
     "market_adjusted_reactions": market.market_adjusted_reactions,
     "news_spillover": market.news_spillover,
     "trade_store_recovery": ingest.trade_store_recovery,
+    "news_store_recovery": ingest.news_store_recovery,
     "curate_lasting_tables": curation.curate_lasting_tables,
 })

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tickframe.functions.time import instant_lit, utc_date
 from tickframe.operators import news_ingest as N
 from tickframe.operators import trade_ingest as TI
-from tickframe.schemas import ARTICLES, TRADES
+from tickframe.schemas import ARTICLES, NEWS_ARCHIVE, TRADES
 from tickframe.session import checkpoint_dir, prepare, scratch_path
 from tickframe.sources.sinks import overwrite_partitions, path_exists, read_written
 from tickframe.sources.tables import read_news_responses, read_table, table_path
@@ -98,12 +98,7 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     elements = TI.checked_elements(TI.trade_elements(frames, keep_unparsed=True)).persist()
     refused = elements.where(F.col("reason").isNotNull()).select("frame_seq", "pos", "received_at", "reason")
     _write_batch_partition(spark, refused, quarantine_path, batch_label)
-    archived_rows = elements.where(F.col("reason").isNull() | F.col("reason").isin(
-        "symbol_too_long", "price_out_of_range", "volume_out_of_range")).select(
-        utc_date("received_at").alias("ingest_date"), "frame_seq", "pos", "received_at", "symbol",
-        F.col("p").try_cast("double").alias("price"), F.col("v").try_cast("double").alias("volume"),
-        "trade_timestamp", "conditions")
-    archive_trades(spark, archived_rows, archive_path)
+    archive_trades(spark, TI.archive_rows(elements), archive_path)
     valid = elements.where(F.col("reason").isNull()).select(
         *TI.TRADE_KEY, "conditions", "frame_seq", "pos", "received_at")
     first = valid.groupBy(*TI.TRADE_KEY).agg(
@@ -213,7 +208,7 @@ def trade_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = TI.trade_archive(_frames(spark, tables_dir))
     path = scratch_path(spark, "trade_archive")
     archive_trades(spark, rows, path)
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.parquet(path).select(*rows.columns).drop("price_text", "volume_text")
 
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,6 +231,11 @@ def conflicting_trade_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- news side
 
 
+def read_news_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON archive at ``path`` as rows."""
+    return spark.read.schema(NEWS_ARCHIVE).json(path).select(*NEWS_ARCHIVE.names)
+
+
 def archive_news(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Merge archive rows into the JSON archive by (fetch_date, symbol, article_id).
 
@@ -246,8 +246,7 @@ def archive_news(spark: SparkSession, rows: DataFrame, path: str) -> None:
     keys = ["fetch_date", "symbol", "article_id"]
     merged = rows
     if path_exists(spark, path):
-        old = spark.read.schema("fetch_date date, symbol string, article_id bigint, fetched_at timestamp, article_json string") \
-            .json(path)
+        old = read_news_archive(spark, path)
         touched = rows.select("fetch_date", "symbol").distinct()
         kept = old.join(touched, ["fetch_date", "symbol"], "left_semi").join(rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns)).checkpoint()
@@ -319,8 +318,28 @@ def news_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = N.archive_rows(N.normalize(_ranked(spark, tables_dir)))
     path = scratch_path(spark, "news_archive")
     archive_news(spark, rows, path)
-    return spark.read.schema("article_id bigint, fetched_at timestamp, article_json string, fetch_date date, symbol string") \
-        .json(path).select("fetch_date", "symbol", "article_id", "fetched_at", "article_json")
+    return read_news_archive(spark, path)
+
+
+def repair_news_store(spark: SparkSession, archive_path: str, stored: DataFrame, path: str) -> DataFrame:
+    """Append the archived articles missing from ``stored`` and from the additions at ``path``; returns all differences found.
+
+    ``path`` holds the additions of earlier repairs, so a repeated run, also
+    one after a failed write, adds only what is still missing.
+    """
+    archived = N.articles_from_archive(read_news_archive(spark, archive_path))
+    whole = stored.select(*ARTICLES.names).unionByName(read_written(spark, path, ARTICLES))
+    differences = N.one_sided_articles(archived, whole).checkpoint()
+    differences.where("side = 'archived'").select(*ARTICLES.names).write.mode("append").parquet(path)
+    return differences.drop("raw_json", "ingested_at")
+
+
+def news_store_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles that only the JSON archive or only the store holds; those lost from the store are added to it."""
+    prepare(spark)
+    archive = scratch_path(spark, "news_archive")
+    archive_news(spark, N.archive_rows(N.normalize(_ranked(spark, tables_dir))), archive)
+    return repair_news_store(spark, archive, read_table(spark, tables_dir, "news_articles"), scratch_path(spark, "recovered_news"))
 
 
 def article_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,6 +67,15 @@ ARTICLES = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+# Valid articles as received, per fetch date and queried symbol.
+NEWS_ARCHIVE = T.StructType([
+    T.StructField("fetch_date", T.DateType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("article_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("article_json", T.StringType()),
+])
+
 BARS = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
