@@ -72,6 +72,8 @@ def test_news_stream_loses_nothing(spark, small_dir, work):
     streamed = base.unionByName(P.streamed_articles(spark, out)).drop("ingested_at")
     batch = ingest.news_ingest_batch(spark, small_dir).drop("ingested_at")
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    archived = ingest.read_news_archive(spark, f"{out}/archive").select("fetch_date", "symbol", "article_id", "fetched_at", "article_json")
+    assert sorted(map(str, archived.collect())) == sorted(map(str, ingest.news_archive(spark, small_dir).collect()))
     refused = ingest.news_rejects(spark, small_dir).select("response_id", "pos", "article_id", "reason")
     assert sorted(map(str, P.streamed_rejects(spark, out).collect())) == sorted(map(str, refused.collect()))
 

@@ -98,6 +98,9 @@ JOBS.update({
     "stream_trade_bars": streams.stream_trade_bars,
     "stream_news_windows": streams.stream_news_windows,
     "landed_trade_bars": streams.landed_trade_bars,
+    "closed_trade_bars": streams.closed_trade_bars,
+    "news_price_alerts": streams.news_price_alerts,
+    "live_feed_reactions": streams.live_feed_reactions,
 })
 
 JOBS["replay_rebuild"] = replay.replay_rebuild

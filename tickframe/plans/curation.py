@@ -263,9 +263,10 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
                             resolve_as_of(spark, as_of))
 
 
-def ingestion_health(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def ingestion_health(spark: SparkSession, tables_dir: str, as_of=None, stale_minutes: int = 10) -> DataFrame:
+    """Whether any trade was stored in the last ``stale_minutes``."""
     prepare(spark)
-    return Q.ingestion_health(read_table(spark, tables_dir, "trade_ticks"), resolve_as_of(spark, as_of), 10)
+    return Q.ingestion_health(read_table(spark, tables_dir, "trade_ticks"), resolve_as_of(spark, as_of), stale_minutes)
 
 
 def missing_symbols(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,10 +73,10 @@ def archive_trades(spark: SparkSession, archived: DataFrame, path: str) -> None:
     overwrite_partitions(merged, path, ["ingest_date", "seq_block"])
 
 
-# Stored trades as kept by the ingestion jobs: the table's columns plus each row's arrival order, by batch.
+# Stored trades as kept by the ingestion jobs: the table's columns plus each row's arrival order, by trade day and batch.
 TRADE_STORE = T.StructType(list(TRADES.fields) + [
     T.StructField("received_at", T.TimestampType()), T.StructField("frame_seq", T.LongType()),
-    T.StructField("pos", T.IntegerType()), T.StructField("batch", T.StringType())])
+    T.StructField("pos", T.IntegerType()), T.StructField("day", T.DateType()), T.StructField("batch", T.StringType())])
 
 
 def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFrame, store_path: str,
@@ -86,7 +86,8 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     Refused elements go to the quarantine, every parsed element to the archive
     (not deduplicated), and the first arrival of each unseen key to the store
     at ``store_path``, which keeps each row's arrival order and is written per
-    batch with partition overwrite, so a retried batch replaces its own rows.
+    trade day and batch with partition overwrite, so a retried batch replaces
+    its own rows, and only days with trades in the batch are read again.
     ``stored`` is the given stored table the store extends; rows of earlier
     batches are read from the store itself. When a batch brings an earlier-arriving copy
     of a key that an earlier batch of this store inserted, that row is
@@ -103,17 +104,17 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
         *TI.TRADE_KEY, "conditions", "frame_seq", "pos", "received_at")
     first = valid.groupBy(*TI.TRADE_KEY).agg(
         F.min_by(F.struct("conditions", "received_at", "frame_seq", "pos"), TI.arrival_order()).alias("_w")) \
-        .select(*TI.TRADE_KEY, "_w.*").checkpoint()
-    own = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") != batch_label)
-    if _correct_earlier_arrivals(spark, first, own, store_path):
-        # The rewrite replaced files of earlier batches; list them again.
-        own = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") != batch_label)
-    candidates = first.select(*TI.TRADE_COLUMNS, "conditions", "received_at", "frame_seq", "pos")
-    new = TI.new_trades(candidates, stored.select(*TI.TRADE_KEY).unionByName(own.select(*TI.TRADE_KEY)),
-                        keep=["received_at", "frame_seq", "pos"])
-    new = new.withColumn("ingested_at", instant_lit(run_time)).withColumn("batch", F.lit(batch_label))
-    overwrite_partitions(new.select(*TRADE_STORE.fieldNames()), store_path, ["batch"])
-    inserted = read_written(spark, store_path, TRADE_STORE).where(F.col("batch") == batch_label).count()
+        .select(*TI.TRADE_KEY, "_w.*", utc_date("trade_timestamp").alias("day")).checkpoint()
+    days = [r[0] for r in first.select("day").distinct().collect()]  # calendar days with trades in this batch
+    own_trades = lambda: read_written(spark, store_path, TRADE_STORE).where((F.col("batch") != batch_label) & F.col("day").isin(days))
+    own = own_trades()
+    if _correct_earlier_arrivals(first, own, store_path):
+        own = own_trades()  # the rewrite replaced files of earlier batches; list them again
+    new = TI.new_trades(first, stored.select(*TI.TRADE_KEY).unionByName(own.select(*TI.TRADE_KEY)), keep=["received_at", "frame_seq", "pos", "day"])
+    new = new.withColumn("ingested_at", instant_lit(run_time)).withColumn("batch", F.lit(batch_label)).select(*TRADE_STORE.fieldNames())
+    written = Observation()
+    overwrite_partitions(new.observe(written, F.count(F.lit(1)).alias("rows")), store_path, ["day", "batch"])
+    inserted = written.get["rows"]
     counts = elements.where("pos >= 0").agg(F.count(F.lit(1)).alias("received"), F.count("reason").alias("rejected")).select(
         instant_lit(run_time).alias("run_at"), "received", "rejected", F.lit(inserted).cast("long").alias("inserted"),
         (F.col("received") - F.col("rejected") - F.lit(inserted)).cast("long").alias("duplicates"))
@@ -122,26 +123,26 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     return new.select(*TRADES.fieldNames())
 
 
-def _correct_earlier_arrivals(spark: SparkSession, first: DataFrame, own: DataFrame, store_path: str) -> bool:
-    """Rewrite, in their own batch partitions, stored rows for which ``first`` holds an earlier copy.
+def _correct_earlier_arrivals(first: DataFrame, own: DataFrame, store_path: str) -> bool:
+    """Rewrite, in their own partitions, stored rows for which ``first`` holds an earlier copy.
 
     Returns whether anything was rewritten.
     """
     key = TI.TRADE_KEY
-    earlier = TI.time_bounded(own, first).alias("o").join(first.alias("f"), key).where(
+    earlier = own.alias("o").join(first.alias("f"), key).where(
         F.struct("f.received_at", "f.frame_seq", "f.pos") < F.struct("o.received_at", "o.frame_seq", "o.pos")) \
-        .select(*[F.col(f"o.{k}").alias(k) for k in key], F.col("o.batch").alias("batch"),
+        .select(*[F.col(f"o.{k}").alias(k) for k in key], "o.day", "o.batch",
                 F.col("f.conditions").alias("_c"), F.col("f.received_at").alias("_r"),
                 F.col("f.frame_seq").alias("_s"), F.col("f.pos").alias("_p")).checkpoint()
-    batches = [r[0] for r in earlier.select("batch").distinct().collect()]
-    if not batches:
+    if earlier.isEmpty():
         return False
-    rows = own.where(F.col("batch").isin(batches)).join(earlier.drop("batch"), key, "left")
+    touched = own.join(earlier.select("day", "batch").distinct(), ["day", "batch"], "left_semi")
+    rows = touched.join(earlier.drop("day", "batch"), key, "left")
     fixed = rows.select(
         *TI.TRADE_COLUMNS, F.coalesce("_c", "conditions").alias("conditions"), "ingested_at",
         F.coalesce("_r", "received_at").alias("received_at"), F.coalesce("_s", "frame_seq").alias("frame_seq"),
-        F.coalesce("_p", "pos").alias("pos"), "batch").checkpoint()
-    overwrite_partitions(fixed, store_path, ["batch"])
+        F.coalesce("_p", "pos").alias("pos"), "day", "batch").checkpoint()
+    overwrite_partitions(fixed, store_path, ["day", "batch"])
     return True
 
 
@@ -233,20 +234,28 @@ def conflicting_trade_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_news_archive(spark: SparkSession, path: str) -> DataFrame:
     """The JSON archive at ``path`` as rows."""
-    return spark.read.schema(NEWS_ARCHIVE).json(path).select(*NEWS_ARCHIVE.names)
+    return spark.read.schema(NEWS_ARCHIVE).json(path).select(*NEWS_ARCHIVE.names).where("article_json is not null")
 
 
-def archive_news(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def archive_news(spark: SparkSession, rows: DataFrame, path: str, judged: DataFrame | None = None) -> None:
     """Merge archive rows into the JSON archive by (fetch_date, symbol, article_id).
 
     Only the (fetch_date, symbol) partitions the new rows touch are rewritten;
-    their earlier copies of other ids are carried over. The merged rows are
-    checkpointed before the overwrite, since they are read from the same place.
+    their earlier copies of other ids are carried over. ``judged`` names pairs
+    of (fetch_date, article_id) for which ``rows`` holds everything there is:
+    other archived copies of them are outdated and lose their JSON, which
+    takes them out of the archive. The merged rows are checkpointed before the
+    overwrite, since they are read from the same place.
     """
     keys = ["fetch_date", "symbol", "article_id"]
     merged = rows
     if path_exists(spark, path):
-        old = read_news_archive(spark, path)
+        dated = rows.select("fetch_date") if judged is None else judged.select("fetch_date")
+        dates = [r[0] for r in dated.distinct().collect()]  # days of the polls at hand
+        old = spark.read.schema(NEWS_ARCHIVE).json(path).where(F.col("fetch_date").isin(dates)).select(*NEWS_ARCHIVE.names)
+        if judged is not None:
+            outdated = old.join(judged, ["fetch_date", "article_id"], "left_semi").join(rows.select(*keys), keys, "left_anti")
+            rows = rows.unionByName(outdated.withColumn("article_json", F.lit(None).cast("string")))
         touched = rows.select("fetch_date", "symbol").distinct()
         kept = old.join(touched, ["fetch_date", "symbol"], "left_semi").join(rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns)).checkpoint()

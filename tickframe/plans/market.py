@@ -46,17 +46,17 @@ def trade_summaries_7min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.trade_summaries(_trades(spark, tables_dir), 7)
 
 
-def news_trade_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reaction rows for every stored article: 15 minutes before, 60 after."""
-    return R.news_trade_windows(_news(spark, tables_dir), _trades(spark, tables_dir), 15, 60)
+def news_trade_windows(spark: SparkSession, tables_dir: str, pre_minutes: int = 15, post_minutes: int = 60) -> DataFrame:
+    """Reaction rows for every stored article."""
+    return R.news_trade_windows(_news(spark, tables_dir), _trades(spark, tables_dir), pre_minutes, post_minutes)
 
 
 def multi_window_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.multi_window_reactions(_news(spark, tables_dir), _trades(spark, tables_dir), (5, 15, 30, 60))
 
 
-def event_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.event_trades(_news(spark, tables_dir), _trades(spark, tables_dir), 15, 60)
+def event_trades(spark: SparkSession, tables_dir: str, pre_minutes: int = 15, post_minutes: int = 60) -> DataFrame:
+    return R.event_trades(_news(spark, tables_dir), _trades(spark, tables_dir), pre_minutes, post_minutes)
 
 
 def stale_reactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,16 @@ REACTIONS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+# First price move after each article; without an alert_time where there was none.
+ALERTS = T.StructType([
+    T.StructField("article_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("alert_time", T.TimestampType()),
+    T.StructField("alert_price", PRICE),
+    T.StructField("move_pct", PCT),
+])
+
 DAILY = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("event_date", T.DateType()),
@@ -120,6 +130,8 @@ DAILY = T.StructType([
 ])
 
 TABLE_SCHEMAS = {
+    "live_frames": TRADE_FRAMES,
+    "live_responses": NEWS_RESPONSES,
     "trade_frames": TRADE_FRAMES,
     "news_responses": NEWS_RESPONSES,
     "watchlist": WATCHLIST,

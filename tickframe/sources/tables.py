@@ -8,6 +8,7 @@ so that streaming reads (which need a schema up front) share the same code.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickframe.schemas import TABLE_SCHEMAS
 
@@ -64,3 +65,13 @@ def read_news_responses(spark: SparkSession, path: str, streaming: bool = False)
     """Landed news responses with the explicit envelope schema."""
     reader = spark.readStream if streaming else spark.read
     return reader.schema(TABLE_SCHEMAS["news_responses"]).parquet(path)
+
+
+def follow_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that jobs write under ``path`` as a stream, which may start before the first row is written.
+
+    Rows that are written again come again; files replaced before they were read are left out.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet(path)

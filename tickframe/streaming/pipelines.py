@@ -15,6 +15,7 @@ otherwise batches fire on a processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,14 @@ from tickframe.functions.time import (
 from tickframe.operators import bars as B
 from tickframe.operators import news_ingest as N
 from tickframe.operators import reactions as R
+from tickframe.operators.alerts import price_alerts
 from tickframe.operators.trade_ingest import TRADE_KEY
 from tickframe.plans.curation import trades_around, upsert_partitions
 from tickframe.plans.ingest import archive_news, ingest_trade_frames
-from tickframe.schemas import ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
+from tickframe.schemas import ALERTS, ARTICLES, BARS, NEWS_RESPONSES, REACTIONS, TRADES
 from tickframe.session import prepare
 from tickframe.sources.sinks import overwrite_partitions, read_written
+from tickframe.streaming.stopping import stoppable
 
 
 def _current(table) -> DataFrame:
@@ -41,10 +44,10 @@ def _current(table) -> DataFrame:
     return table() if callable(table) else table
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger_seconds: int, drain: bool, name: str) -> StreamingQuery:
+def start_stream(stream: DataFrame, handler, checkpoint: str, trigger_seconds: int, drain: bool, name: str) -> StreamingQuery:
     # Micro-batches run on a copy of the session's settings taken at start, so pin them first.
     prepare(stream.sparkSession)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+    writer = stream.writeStream.foreachBatch(stoppable(handler)).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
@@ -64,7 +67,7 @@ def trade_ingest_stream(spark: SparkSession, frames: DataFrame, stored: DataFram
         ingest_trade_frames(spark, batch, stored, f"{out_root}/trades", f"{out_root}/archive",
                             f"{out_root}/quarantine", f"b{batch_id:012d}", datetime.now(timezone.utc))
 
-    return _start(frames, handle, checkpoint, trigger_seconds, drain, "trade_ingest")
+    return start_stream(frames, handle, checkpoint, trigger_seconds, drain, "trade_ingest")
 
 
 def ingest_landed_articles(spark: SparkSession, watchlist: DataFrame, stored: DataFrame, out_root: str, label: str) -> None:
@@ -84,7 +87,8 @@ def ingest_landed_articles(spark: SparkSession, watchlist: DataFrame, stored: Da
     ranked = N.with_symbol_rank(known.unionByName(without_id), watchlist).persist()
     normalized = N.normalize(ranked)
     overwrite_partitions(N.news_rejects(ranked).withColumn("batch", F.lit(label)), f"{out_root}/quarantine", ["batch"])
-    archive_news(spark, N.archive_rows(normalized), f"{out_root}/archive")
+    judged = known.select(utc_date("fetched_at").alias("fetch_date"), "article_id").distinct()
+    archive_news(spark, N.archive_rows(normalized), f"{out_root}/archive", judged)
     new = N.new_articles(normalized, stored).withColumn("ingested_at", instant_lit(datetime.now(timezone.utc)))
     overwrite_partitions(ids.join(new, "article_id", "left").withColumn("batch", F.lit(label)), f"{out_root}/articles", ["batch"])
     for df in (ranked, ids, own):
@@ -132,7 +136,7 @@ def news_ingest_stream(spark: SparkSession, responses: DataFrame, watchlist: Dat
         overwrite_partitions(batch.withColumn("batch", F.lit(label)), f"{out_root}/landed", ["batch"])
         ingest_landed_articles(spark, watchlist, stored, out_root, label)
 
-    return _start(responses, handle, checkpoint, trigger_seconds, drain, "news_ingest")
+    return start_stream(responses, handle, checkpoint, trigger_seconds, drain, "news_ingest")
 
 
 def bar_stream(spark: SparkSession, trade_stream: DataFrame, stored_trades: DataFrame, bar_path: str,
@@ -151,7 +155,7 @@ def bar_stream(spark: SparkSession, trade_stream: DataFrame, stored_trades: Data
     def handle(batch: DataFrame, batch_id: int) -> None:
         refresh_touched_bars(spark, batch, _current(stored_trades), bar_path, bar_minutes)
 
-    return _start(trade_stream, handle, checkpoint, trigger_seconds, drain, "bar_stream")
+    return start_stream(trade_stream, handle, checkpoint, trigger_seconds, drain, "bar_stream")
 
 
 def _whole_bars(bar_minutes: int) -> None:
@@ -206,19 +210,18 @@ def landed_bar_stream(spark: SparkSession, landings: DataFrame, root: str, check
         landed = read_written(spark, f"{root}/trades", LANDED_TRADES)
         refresh_touched_bars(spark, landed.where(F.col("batch") == label), landed, f"{root}/bars", bar_minutes, "day", distinct=True)
 
-    return _start(landings, handle, checkpoint, trigger_seconds, drain, "landed_bars")
+    return start_stream(landings, handle, checkpoint, trigger_seconds, drain, "landed_bars")
 
 
-def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: DataFrame, stored_news: DataFrame,
-                    stored_trades: DataFrame, table_path: str, checkpoint: str, pre_minutes: int = 15,
-                    post_minutes: int = 60, trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
-    """Reaction rows kept current as articles and trades stream in; one row per article.
+def touched_article_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: DataFrame, stored_news: DataFrame,
+                           stored_trades: DataFrame, recompute: Callable[[DataFrame, DataFrame], None], checkpoint: str, name: str,
+                           pre_minutes: int, post_minutes: int, trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
+    """Call ``recompute(articles, trades)`` for the articles that each micro-batch touches.
 
     Articles and trades arrive on one unioned stream of "touches". A new
     article touches itself; a trade touches every stored article of its
-    symbol whose window holds it. Touched articles are recomputed from the
-    stored tables and upserted by article id, so a trade that arrives after
-    its article still counts and every article keeps exactly one row.
+    symbol whose window holds it, so a trade that arrives after its article
+    still counts. ``trades`` are all stored ones around the articles.
     ``stored_news`` and ``stored_trades`` may be functions that read the
     tables afresh for every batch.
     """
@@ -245,10 +248,41 @@ def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: D
         articles = _current(stored_news).join(ids.distinct(), "article_id", "left_semi").checkpoint()
         if articles.isEmpty():
             return
-        trades = trades_around(_current(stored_trades), articles, pre_minutes, post_minutes)
-        fresh = R.news_trade_windows(articles, trades, pre_minutes, post_minutes) \
-            .withColumn("created_at", F.current_timestamp())
-        upsert_partitions(spark, table_path, REACTIONS, fresh, ["news_id"], "pub_date",
-                          F.to_date("published_at"))
+        recompute(articles, trades_around(_current(stored_trades), articles, pre_minutes, post_minutes))
+
+    return start_stream(touches, handle, checkpoint, trigger_seconds, drain, name)
+
+
+def reaction_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: DataFrame, stored_news: DataFrame,
+                    stored_trades: DataFrame, table_path: str, checkpoint: str, pre_minutes: int = 15,
+                    post_minutes: int = 60, trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
+    """Reaction rows kept current as articles and trades stream in; one row per article, whatever order they come in."""
+    def recompute(articles: DataFrame, trades: DataFrame) -> None:
+        fresh = R.news_trade_windows(articles, trades, pre_minutes, post_minutes).withColumn("created_at", F.current_timestamp())
+        upsert_partitions(spark, table_path, REACTIONS, fresh, ["news_id"], "pub_date", F.to_date("published_at"))
+
+    return touched_article_stream(spark, news_stream, trade_stream, stored_news, stored_trades, recompute, checkpoint, "reaction_stream",
+                                  pre_minutes, post_minutes, trigger_seconds, drain)
+
+
+def seed_reactions(news: DataFrame, trades: DataFrame, table_path: str, pre_minutes: int = 15, post_minutes: int = 60) -> None:
+    """Start the reaction table with the rows of all stored articles, for ``reaction_stream`` to go on from."""
+    rows = R.news_trade_windows(news, trades, pre_minutes, post_minutes).withColumn("created_at", F.current_timestamp())
+    overwrite_partitions(rows.withColumn("pub_date", F.to_date("published_at")), table_path, ["pub_date"])
+
+
+def alert_stream(spark: SparkSession, news_stream: DataFrame, trade_stream: DataFrame, stored_news: DataFrame, stored_trades: DataFrame,
+                 table_path: str, checkpoint: str, pre_minutes: int = 15, post_minutes: int = 60, threshold_pct: float = 0.5,
+                 trigger_seconds: int = 60, drain: bool = False) -> StreamingQuery:
+    """Price alerts raised as articles and trades stream in.
+
+    The table keeps a row for every article seen, without an ``alert_time``
+    while it has no alert, so that late trades can also withdraw one.
+    """
+    def recompute(articles: DataFrame, trades: DataFrame) -> None:
+        alerts = price_alerts(articles, trades, pre_minutes, post_minutes, threshold_pct).drop("symbol", "published_at")
+        fresh = articles.select("article_id", "symbol", "published_at").join(alerts, "article_id", "left")
+        upsert_partitions(spark, table_path, ALERTS, fresh, ["article_id"], "pub_date", F.to_date("published_at"))
 
-    return _start(touches, handle, checkpoint, trigger_seconds, drain, "reaction_stream")
+    return touched_article_stream(spark, news_stream, trade_stream, stored_news, stored_trades, recompute, checkpoint, "alert_stream",
+                                  pre_minutes, post_minutes, trigger_seconds, drain)
