@@ -23,7 +23,7 @@ def test_sample_is_bounded_when_ids_repeat(spark, monkeypatch):
 
 
 def test_odd_texts_and_no_labels(make_docs):
-    docs = make_docs([(1, None), (2, ""), (3, "12 !?"), (4, "the end"), (4, "the end")])
+    docs = make_docs([(1, None), (2, ""), (3, "12 !? ½ ² ①"), (4, "the end"), (4, "the end")])
     one_language = language_id.identify(docs, language_id.train(docs)).select("language.lang").collect()
     assert sorted(r["lang"] for r in one_language) == ["en", "en", "und", "und", "und"]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))

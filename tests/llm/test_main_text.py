@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tickframe.llm.main_text import extract, main_texts
@@ -56,6 +58,24 @@ def test_odd_pages(html, text):
     assert extract(html) == text
 
 
+@pytest.mark.parametrize("name", ["social-policy", "share-price", "navy", "banner-image", "related-work", "cookie-recipes"])
+def test_sections_named_after_their_subject_stay(name):
+    page = f"<body><article><h1>Title</h1><section class='{name}'><p>{FIRST}</section><p>{SECOND}<div class=share-buttons>Send this to your friends</div></article>{BOX}"
+    assert extract(page) == WHOLE
+
+
+def test_named_lists_of_links_in_an_article_go():
+    links = "".join(f"<li><a href=/{i}><span>Story {i}</span></a></li>" for i in range(5))
+    assert extract(f"<article><h1>Title</h1><p>{FIRST}<p>{SECOND}<ul class=related-reading>{links}</ul></article>") == WHOLE
+
+
+@pytest.mark.parametrize("start, item", [("<ul>", "<li>item"), ("<dl>", "<dt>term<dd>item"), ("<table>", "<tr><td>cell<td>item"), ("", "<div>item"), ("", "<p class=ad><i>item")])
+def test_unclosed_items_take_linear_time_and_memory(start, item):
+    began = time.process_time()
+    text = extract(f"<article><p>{FIRST}</p>" + start + item * 50_000)
+    assert text.startswith(FIRST.strip()) and time.process_time() - began < 15
+
+
 def test_every_row_gives_a_text(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (2, "u", "<p>é</p>", "x"), (2, "u", "<p>é</p>", "x")], "page_id long, url string, html string, text string")
     assert sorted(map(tuple, main_texts(pages).collect()), key=str) == [(1, None, "", 0), (2, "u", "é", 1), (2, "u", "é", 1)]

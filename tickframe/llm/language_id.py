@@ -9,7 +9,6 @@ them read the same hashed character n-grams, so a text is scanned once.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -29,7 +28,6 @@ FAMILIES = {
     "indic": "bn gu hi mr ne pa ur",
 }
 FEATURES = 4096
-_LETTER = re.compile(r"[^\W\d_]")
 _SLICE = 262_144
 
 
@@ -62,7 +60,7 @@ class LanguageModel:
     biases: np.ndarray
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.families or text is None or not _LETTER.search(text):
+        if not self.families or text is None or not any(map(str.isalpha, text)):
             return "und", 0.0
         total, count = np.zeros(len(self.pairs)), 0
         for grams in _grams(text):
