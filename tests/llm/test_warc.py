@@ -25,6 +25,13 @@ def test_round_trip_and_revisits(spark):
     assert {i: r["refers_to"] for i, r in found.items()} == {1: None, 2: None, 3: 2, 4: 1, 5: None, -6: None}
 
 
+def test_pages_without_an_id_and_spaces_in_urls(spark):
+    big = 2**53 + 1
+    found = _round_trip(spark, [(None, " http://a.example/b c\n", "<p>x"), (big, "u", "<p>x"), (big + 2, "u", "<p>x")])
+    assert {i: (r["record_type"], r["refers_to"]) for i, r in found.items()} == {None: ("response", None), big: ("response", None), big + 2: ("revisit", big)}
+    assert found[None]["url"] == "http://a.example/b%20c" and found[None]["payload"] == b"<p>x"
+
+
 def test_small_payloads_can_stay_responses(spark):
     assert [r["record_type"] for _, r in sorted(_round_trip(spark, PAGES, min_revisit_bytes=1).items())].count("revisit") == 1
 

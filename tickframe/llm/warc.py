@@ -17,6 +17,7 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 import zstandard
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.tables import materialise
 
 DICTIONARY_MAGIC = 0x184D2A5D
+_NO_PAGE = "ffffffff"
 _EMPTY_FRAME = "P*M\x18\0\0\0\0"  # magic number 0x184D2A50 and length 0
 
 
@@ -37,28 +39,30 @@ def revisits(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def sample_dictionary(rows: DataFrame, count: int, samples: int = 1000, sample_bytes: int = 16_384, size: int = 65_536) -> bytes:
-    """A dictionary trained on the first ``sample_bytes`` of about ``samples`` of ``count`` payloads, chosen by a hash of the id.
+    """A dictionary trained on ``sample_bytes`` of about ``samples`` of ``count`` payloads.
 
+    Hashes of id and payload choose the payloads and the place in each to read from.
     Too few or too uniform payloads cannot train one; their own bytes then serve as a plain dictionary.
     """
-    chosen = rows.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) <= 1_000_003 * samples / max(count, 1))
-    found = [bytes(r["p"]) for r in chosen.select("_id", F.substring("_payload", 1, sample_bytes).alias("p")).collect() if r["p"]]
+    chosen = rows.where(F.pmod(F.xxhash64("_id", "_digest"), F.lit(1_000_003)) <= 1_000_003 * samples / max(count, 1))
+    start = F.pmod(F.xxhash64("_digest"), F.greatest(F.octet_length("_payload") - sample_bytes, F.lit(0)) + 1) + 1
+    found = [bytes(r["p"]) for r in chosen.select(F.substr("_payload", start.cast("int"), F.lit(sample_bytes)).alias("p")).collect() if r["p"]]
     try:
         return zstandard.train_dictionary(size, sorted(found)).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b"".join(sorted(found))[-size:]
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
-    name = _record_id(page_id)
+    name = _record_id(page_id, digest)
     head = [
         "WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {name}",
         f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
     ]
     if url:
-        head.append("WARC-Target-URI: " + "".join(url.split()))
+        head.append("WARC-Target-URI: " + "".join(quote(c) if c.isspace() else c for c in url.strip()))
     if refers_to is not None:
         head += [f"WARC-Refers-To: {_record_id(refers_to)}",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -66,13 +70,16 @@ def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
     return "\r\n".join(head).encode("utf-8", "surrogatepass") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _record_id(page_id: int) -> str:
-    """A record id that carries the page id in its last 64 bits."""
-    h = f"{page_id % 2**64:016x}"
-    return f"<urn:uuid:00000000-0000-8000-{h[:4]}-{h[4:]}>"
+def _record_id(page_id: int | None, digest: str = "") -> str:
+    """A record id that carries the page id in its last 64 bits; without one, they come from the payload's digest."""
+    kind = "00000000" if page_id is not None else _NO_PAGE
+    h = f"{page_id % 2**64:016x}" if page_id is not None else base64.b32decode(digest)[:8].hex()
+    return f"<urn:uuid:{kind}-0000-8000-{h[:4]}-{h[4:]}>"
 
 
-def _page_of(record_id: str) -> int:
+def _page_of(record_id: str) -> int | None:
+    if record_id.startswith(f"<urn:uuid:{_NO_PAGE}"):
+        return None
     n = int(record_id.rstrip(">").replace("-", "")[-16:], 16)
     return n - 2**64 if n >= 2**63 else n
 
@@ -82,7 +89,7 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 64_000_000,
     """Write one record per row of ``pages`` to archives under ``path``, which must not exist.
 
     A null payload is written as an empty one, a null url without a target.
-    Ids must not be null. Rows that repeat an id and its payload become
+    A page without an id is always a response, and no other page refers to it. Rows that repeat an id and its payload become
     responses of their own, since the id is the one others would refer to.
     Archives hold about ``archive_bytes`` of payload, and other columns are ignored.
     """
@@ -98,13 +105,15 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 64_000_000,
         yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]})
         for batch in batches:
             yield pd.DataFrame({"frame": [
-                writer.compress(_record(i, url, bytes(p), base64.b32encode(bytes.fromhex(d)).decode(),
-                                        None if pd.isna(first) else int(first), date))
+                writer.compress(_record(None if i is None else int(i), url, bytes(p), base64.b32encode(bytes.fromhex(d)).decode(),
+                                        None if first is None else int(first), date))
                 for i, url, p, d, first in zip(batch["_id"], batch["_url"], batch["_payload"], batch["_digest"], batch["_first"])]})
 
     keys = ["_id", "_digest"]
     dealt = rows.repartition(int((total or 0) // archive_bytes) + 1, *keys)
-    (dealt.join(revisits(rows, min_revisit_bytes), keys, "left").mapInPandas(compress, "frame binary")
+    # As text, ids next to nulls keep all their digits in pandas.
+    records = dealt.join(revisits(rows, min_revisit_bytes), keys, "left").withColumns({c: F.col(c).cast("string") for c in ("_id", "_first")})
+    (records.mapInPandas(compress, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", _EMPTY_FRAME).text(path))
 
 
@@ -125,9 +134,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     records.append(_parse(record))
                     held += len(record)
                     if held > 16_000_000:
-                        yield pd.DataFrame(records, columns=_COLUMNS).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(records, columns=_COLUMNS, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
                         records, held = [], 0
-                yield pd.DataFrame(records, columns=_COLUMNS).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(records, columns=_COLUMNS, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     return files.mapInPandas(parse, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
