@@ -28,6 +28,15 @@ def test_transducer_counts_like_the_library(tokenizer_file, sample_texts, monkey
     assert [bpe_transducer.load_transducer(path).count_text(t) for t in texts] == expected
 
 
+def test_a_long_word_takes_bounded_memory(tokenizer_file):
+    """Random letters without white space, made up for the test, lead to ever new states."""
+    path = tokenizer_file("word_bpe_49k.json")
+    word = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=300_000))
+    transducer = bpe_transducer.BpeTransducer(path, max_states=20_000)
+    assert transducer.count_text(word) == len(Tokenizer.from_file(path).encode(word, add_special_tokens=False).ids)
+    assert len(transducer.states) <= 20_000 + bpe_transducer.CHUNK_CHARS
+
+
 def test_ids_equal_the_library(tokenizer_file, sample_texts):
     path = tokenizer_file("byte_bpe_50k.json")
     texts = ODD + _random_texts(3000) + sample_texts[:150]

@@ -10,8 +10,9 @@ words, as in a lazy DFA.
 
 Texts are cut into chunks. White space brings the transducer back to its
 start, so what a chunk does to any entry state is given by its first and last
-partial words and the count between them. These maps are composed pairwise,
-level by level.
+partial words and the count between them. A word longer than a chunk is cut
+too; each part of it maps the state before it to the state after it and the
+tokens between. Both kinds of maps are composed pairwise, level by level.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import json
 import math
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,12 +45,34 @@ class _State(dict):
     """One state: symbol -> (next state, change in token count); transitions appear on first use."""
 
     __slots__ = ("owner", "window", "marks")
+    __hash__ = object.__hash__
+    __eq__ = object.__eq__
 
     def __missing__(self, symbol: str) -> tuple[_State, int]:
         move = self[symbol] = self.owner.transition(self, symbol)
         return move
 
 
+class _PartMap(dict):
+    """What a part of a word does: entry state -> (exit state, change in token count), worked out for the states that occur."""
+
+    def __init__(self, move: Callable[[_State], tuple[_State, int]]):
+        super().__init__()
+        self.move = move
+
+    def __missing__(self, entry: _State) -> tuple[_State, int]:
+        result = self[entry] = self.move(entry)
+        return result
+
+    def then(self, second: _PartMap) -> _PartMap:
+        def move(entry: _State) -> tuple[_State, int]:
+            middle, first_change = self[entry]
+            end, change = second[middle]
+            return end, first_change + change
+
+        return _PartMap(move)
+
+
 class BpeTransducer:
     """Counts the tokens of words for a byte-level BPE vocabulary with word-end symbols.
 
@@ -58,7 +81,7 @@ class BpeTransducer:
     beyond them, ``trim`` drops what was compiled, to be built again as needed.
     """
 
-    def __init__(self, path: str, max_states: int = 500_000, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_states: int = 200_000, max_words: int = 1_000_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters = byte_letters()
@@ -91,6 +114,9 @@ class BpeTransducer:
     def trim(self) -> None:
         if len(self.words) > self.max_words:
             self.words = _WordCounts(self)
+        self._trim_states()
+
+    def _trim_states(self) -> None:
         if len(self.states) > self.max_states:
             self.states = {}
             self.start = self._state("", ((0, "", 0),))
@@ -132,13 +158,30 @@ class BpeTransducer:
         cut = kept[0][0]
         return self._state(window[cut:], tuple((at - cut, before, ahead) for at, before, ahead in kept)), change
 
-    def count_word(self, word: str) -> int:
-        data = word.encode("utf-8", "surrogatepass")
-        state, total = self.start, 0
-        for symbol in data[:-1].decode("latin-1") + chr(data[-1] + 256):
+    def _run(self, state: _State, symbols: str) -> tuple[_State, int]:
+        total = 0
+        for symbol in symbols:
             state, change = state[symbol]
             total += change
-        return total
+        return state, total
+
+    def count_word(self, word: str) -> int:
+        data = word.encode("utf-8", "surrogatepass")
+        symbols = data[:-1].decode("latin-1") + chr(data[-1] + 256)
+        if len(symbols) <= CHUNK_CHARS:
+            return self._run(self.start, symbols)[1]
+
+        def part(own: str) -> _PartMap:
+            def move(entry: _State) -> tuple[_State, int]:
+                self._trim_states()
+                return self._run(entry, own)
+
+            return _PartMap(move)
+
+        maps = [part(symbols[i : i + CHUNK_CHARS]) for i in range(0, len(symbols), CHUNK_CHARS)]
+        while len(maps) > 1:
+            maps = [maps[i].then(maps[i + 1]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
+        return maps[0][self.start][1]
 
     def count_text(self, text: str) -> int:
         """Tokens of one text; a special token's own string counts as one token."""
@@ -191,7 +234,9 @@ class _WordCounts(dict):
 
     def __missing__(self, word: str) -> int:
         pieces = [word] if word.isascii() and word.isalpha() else self.owner._pieces.findall(word)
-        self[word] = total = sum(map(self.owner.count_word, pieces))
+        total = sum(map(self.owner.count_word, pieces))
+        if len(word) <= CHUNK_CHARS:
+            self[word] = total
         return total
 
 
