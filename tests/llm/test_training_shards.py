@@ -30,6 +30,16 @@ def test_shards_hold_every_token_once(spark, make_docs, tokenizer_file):
     assert found == sorted([t for e in encoded for t in np.frombuffer(e, "<u4").tolist()] + [50256] * len(texts))
 
 
+def test_reading_goes_on_at_any_slot(spark, make_docs, tokenizer_file):
+    stored, target = scratch_path(spark, "stored"), scratch_path(spark, "shards")
+    make_docs([(i, f"text {i} " * 40) for i in range(60)]).write.parquet(stored)
+    S.write_training_shards(spark.read.parquet(stored), target, tokenizer_file("byte_bpe_50k.json"), sequence_tokens=64, shard_sequences=10)
+    rows = S.read_training_shards(spark, target, 64).orderBy("slot").collect()
+    assert rows[-1]["shard"] > 1
+    for first in (1, len(rows) // 2, len(rows) - 1, len(rows)):
+        assert S.read_training_shards(spark, target, 64, first_slot=first).orderBy("slot").collect() == rows[first:]
+
+
 def test_no_documents(spark, make_docs, tokenizer_file):
     target = scratch_path(spark, "shards")
     S.write_training_shards(make_docs([]), target, tokenizer_file("byte_bpe_50k.json"))

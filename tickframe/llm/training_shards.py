@@ -123,10 +123,11 @@ def write_training_shards(docs: DataFrame, path: str, tokenizer_path: str, seque
      .select(F.col("record").cast("string")).write.option("lineSep", "\n").text(path))
 
 
-def read_training_shards(spark: SparkSession, path: str, sequence_tokens: int = 2048, with_tokens: bool = True) -> DataFrame:
+def read_training_shards(spark: SparkSession, path: str, sequence_tokens: int = 2048, with_tokens: bool = True, first_slot: int = 0) -> DataFrame:
     """What the shards hold: ``(slot, shard, byte_offset, n_tokens, first_doc_id, ids_crc32, tokens)``, one row per sequence.
 
-    ``tokens`` is null unless asked for. Each shard is read whole by one task.
+    ``tokens`` is null unless asked for. Training that stopped goes on with
+    ``first_slot``; shards before it are not read. Each shard is read whole by one task.
     """
     stride = HEADER.itemsize + 2 * sequence_tokens + 1
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
@@ -134,12 +135,16 @@ def read_training_shards(spark: SparkSession, path: str, sequence_tokens: int =
     sizes = sorted((int(_SHARD.search(r["path"])[1]), r["length"] // stride) for r in files.select("path", "length").collect())
     firsts = dict(zip([shard for shard, _ in sizes], np.cumsum([0] + [n for _, n in sizes]).tolist()))
 
+    unread = [shard for shard, n in sizes if firsts[shard] + n > first_slot]
+    if first_slot:
+        files = files.where(F.regexp_extract("path", _SHARD.pattern, 1).cast("int").isin(unread)) if unread else files.limit(0)
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
                 shard = int(_SHARD.search(name)[1])
                 data = np.frombuffer(content, np.uint8).reshape(-1, stride)
-                for at in range(0, len(data), 1024):
+                for at in range(max(0, first_slot - firsts[shard]), len(data), 1024):
                     rows = np.ascontiguousarray(data[at : at + 1024])
                     heads = np.ascontiguousarray(rows[:, : HEADER.itemsize]).view(HEADER)[:, 0]
                     tokens = [r[HEADER.itemsize : -1].view("<u2")[:n] for r, n in zip(rows, heads["n_tokens"])]
