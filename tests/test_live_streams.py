@@ -8,9 +8,12 @@ from collections import defaultdict
 from datetime import timedelta
 from fractions import Fraction
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from tickframe.operators import bars as B
+from tickframe.operators import reactions as R
 from tickframe.plans import ingest, market, streams
 from tickframe.sources.tables import read_table
 from tickframe.streaming.stopping import allow_streams
@@ -124,3 +127,31 @@ def test_live_feeds_end_as_batch_runs_do_whatever_order_files_land_in(spark, sma
     assert rows.columns == want.columns
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, want.collect()))
     assert want.count() > read_table(spark, small_dir, "news_articles").count()
+
+
+def land_in_time(tables_dir, table, column, folder, parts=3):
+    """Write a table as files of successive times, so that no row is late."""
+    rows = pq.read_table(f"{tables_dir}/{table}.parquet").sort_by(column)
+    os.makedirs(f"{folder}/{table}.parquet")
+    times = pd.Series(rows[column].to_pandas()).dt.tz_localize(None)
+    edges = [pd.Timestamp("2026-01-01"), *(pd.Timestamp("2026-03-02") + pd.Timedelta(days=2 * i) for i in range(1, parts)), pd.Timestamp("2027-01-01")]
+    for i, (start, end) in enumerate(zip(edges, edges[1:])):
+        pq.write_table(rows.filter(((times >= start) & (times < end)).tolist()), f"{folder}/{table}.parquet/{i}.parquet")
+        os.utime(f"{folder}/{table}.parquet/{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_early_results_equal_the_final_ones_once_the_watermark_has_passed(spark, small_dir, tmp_path):
+    land_in_time(small_dir, "trade_ticks", "trade_timestamp", tmp_path)
+    land_in_time(small_dir, "news_articles", "published_at", tmp_path)
+    trades, news = (read_table(spark, small_dir, name) for name in ("trade_ticks", "news_articles"))
+    last_trade, last_news = trades.agg({"trade_timestamp": "max"}).first()[0], news.agg({"published_at": "max"}).first()[0]
+    delay = timedelta(minutes=10)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    bars = streams.early_trade_bars(spark, str(tmp_path))
+    final = B.trade_summaries(trades)
+    assert bars.columns == final.columns
+    assert rows(bars) == [r for r in rows(final) if r[2] <= last_trade - delay]
+    found, want = rows(streams.early_news_reactions(spark, str(tmp_path))), rows(R.news_trade_windows(news, trades))
+    seen = min(last_trade, last_news) - delay
+    assert set(found) <= set(want) and len(found) == len(set(found))
+    assert {r for r in want if r[2] + timedelta(minutes=75) < seen} <= set(found)

@@ -98,6 +98,8 @@ JOBS.update({
     "stream_trade_bars": streams.stream_trade_bars,
     "stream_news_windows": streams.stream_news_windows,
     "landed_trade_bars": streams.landed_trade_bars,
+    "early_trade_bars": streams.early_trade_bars,
+    "early_news_reactions": streams.early_news_reactions,
     "closed_trade_bars": streams.closed_trade_bars,
     "news_price_alerts": streams.news_price_alerts,
     "live_feed_reactions": streams.live_feed_reactions,

@@ -18,6 +18,7 @@ from tickframe.session import checkpoint_dir, prepare, scratch_path
 from tickframe.sources.sinks import path_exists, read_written
 from tickframe.sources.tables import follow_written, read_table, read_table_stream
 from tickframe.streaming import closed_bars as C
+from tickframe.streaming import early
 from tickframe.streaming import pipelines as P
 from tickframe.streaming.stopping import wait_for
 
@@ -142,3 +143,24 @@ def live_feed_reactions(spark: SparkSession, tables_dir: str, landed_dir: str |
     # An article whose first valid copy turned up late may have been judged under another symbol or time before.
     current = all_news().select(F.col("article_id").alias("news_id"), "symbol", "published_at")
     return read_written(spark, f"{root}/reactions", REACTIONS).drop("created_at").join(current, current.columns, "left_semi")
+
+
+def early_trade_bars(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0, bar_minutes: int = 5,
+                     delay_minutes: int = 10) -> DataFrame:
+    """Bars written while trades stream in, as soon as trades ``delay_minutes`` past their end have come."""
+    prepare(spark)
+    root = root or scratch_path(spark, "early_bars")
+    rows = early.early_bars(read_table_stream(spark, tables_dir, "trade_ticks"), bar_minutes, delay_minutes)
+    wait_for(early.append_stream(rows, f"{root}/bars", f"{root}/_checkpoint", **_pace(every_seconds)))
+    return spark.read.schema(rows.schema).parquet(f"{root}/bars")
+
+
+def early_news_reactions(spark: SparkSession, tables_dir: str, root: str | None = None, every_seconds: int = 0, pre_minutes: int = 15,
+                         post_minutes: int = 60, delay_minutes: int = 10) -> DataFrame:
+    """Reaction rows written while both feeds stream in, as soon as both are ``delay_minutes`` past an article's window."""
+    prepare(spark)
+    root = root or scratch_path(spark, "early_reactions")
+    news, trades = (read_table_stream(spark, tables_dir, name) for name in ("news_articles", "trade_ticks"))
+    rows = early.early_reactions(news, trades, pre_minutes, post_minutes, delay_minutes)
+    wait_for(early.append_stream(rows, f"{root}/reactions", f"{root}/_checkpoint", **_pace(every_seconds)))
+    return spark.read.schema(rows.schema).parquet(f"{root}/reactions")
