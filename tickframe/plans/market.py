@@ -15,6 +15,7 @@ from tickframe.operators import bars as B
 from tickframe.operators import daily as D
 from tickframe.operators import news_studies as NS
 from tickframe.operators import reactions as R
+from tickframe.operators import training_set as TS
 from tickframe.session import checkpoint_dir, prepare, scratch_path
 from tickframe.sources.sinks import read_written, write_table
 from tickframe.sources.tables import read_table
@@ -228,3 +229,11 @@ def market_adjusted_reactions(spark: SparkSession, tables_dir: str) -> DataFrame
 def news_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether news about one company also moves the other companies its articles name."""
     return NS.news_spillover(_news(spark, tables_dir), _trades(spark, tables_dir), 15, 60)
+
+
+def reaction_training_set(spark: SparkSession, tables_dir: str, horizon_minutes: int = 60) -> DataFrame:
+    """Training examples of market reaction for every article, written as a table and read back."""
+    rows = TS.reaction_training_set(_news(spark, tables_dir), _trades(spark, tables_dir), horizon_minutes)
+    path = scratch_path(spark, "reaction_training_set")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
