@@ -112,6 +112,7 @@ JOBS["source_reactions"] = market.source_reactions
 JOBS.update({
     "overnight_gaps": market.overnight_gaps,
     "reaction_training_set": market.reaction_training_set,
+    "misfiled_articles": market.misfiled_articles,
     "news_backtest": market.news_backtest,
     "news_volume_surprise": market.news_volume_surprise,
     "market_adjusted_reactions": market.market_adjusted_reactions,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.operators import article_subjects as AS
 from tickframe.operators import bars as B
 from tickframe.operators import daily as D
 from tickframe.operators import news_studies as NS
@@ -237,3 +238,15 @@ def reaction_training_set(spark: SparkSession, tables_dir: str, horizon_minutes:
     path = scratch_path(spark, "reaction_training_set")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def misfiled_articles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every article with the company its text is about; the learned ``model`` and its ``quality`` are stored under ``root``."""
+    articles = AS.with_words(_news(spark, tables_dir))
+    root = root or scratch_path(spark, "article_subjects")
+    AS.learn_subjects(articles).write.mode("overwrite").parquet(f"{root}/model")
+    judged = AS.judge_subjects(articles, spark.read.parquet(f"{root}/model"))
+    judged.write.mode("overwrite").parquet(f"{root}/judged")
+    judged = spark.read.schema(judged.schema).parquet(f"{root}/judged")
+    AS.share_right(articles, judged).write.mode("overwrite").parquet(f"{root}/quality")
+    return judged
