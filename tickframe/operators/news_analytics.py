@@ -85,17 +85,18 @@ def headline_near_duplicates(news: DataFrame, threshold: float = 0.9, max_hours:
     |s| - ceil(t·|s|) + 1 words of each. Candidates therefore join on
     (symbol, prefix word, day bucket), each article also sent to the next day
     bucket so that pairs straddling midnight meet once; every candidate's
-    similarity is then computed exactly from the two word sets.
+    similarity is then computed exactly from the two word sets. Word sets and
+    prefixes are read several times, so both are checkpointed.
     """
     words = news.select(F.col("article_id").alias("id"), "symbol", epoch_us("published_at").alias("_us"),
-                        word_set(F.col("headline")).alias("words")).where(F.size("words") > 0)
+                        word_set(F.col("headline")).alias("words")).where(F.size("words") > 0).checkpoint()
     exploded = words.select("id", F.explode("words").alias("w"))
     freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("_f"))
     ranked = exploded.join(freq, "w").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("_f", "w"))).alias("_ordered"))
     prefixes = ranked.select("id", F.expr("transform(slice(_ordered, 1, {}), x -> x.w)".format(
         "size(_ordered) - cast(ceil(size(_ordered) * {t}) as int) + 1".format(t=threshold))).alias("_prefix"))
-    keyed = words.join(prefixes, "id").withColumn("_day", F.floor(F.col("_us") / F.lit(MICROS_PER_DAY)).cast("long"))
+    keyed = words.join(prefixes, "id").withColumn("_day", F.floor(F.col("_us") / F.lit(MICROS_PER_DAY)).cast("long")).checkpoint()
     left = keyed.select(F.col("id").alias("id_l"), "symbol", F.col("_us").alias("us_l"), F.col("words").alias("words_l"),
                         F.explode(F.sequence(F.col("_day"), F.col("_day") + 1)).alias("_day"),
                         F.explode("_prefix").alias("w"))
@@ -131,7 +132,8 @@ def co_mention_components(spark: SparkSession, news: DataFrame) -> DataFrame:
 
     Min-label propagation over article memberships: each round, an article
     takes the smallest label among its symbols and each symbol the smallest
-    label among its articles. Rounds stop when no label changes; each round's
+    label among its articles, then the label of the symbol it is labelled
+    with, which halves the way that is left in a long chain. Rounds stop when no label changes; each round's
     labels are checkpointed, which cuts the growing lineage and survives the
     loss of an executor.
     """
@@ -141,8 +143,9 @@ def co_mention_components(spark: SparkSession, news: DataFrame) -> DataFrame:
         art = members.join(labels, "symbol").groupBy("article_id").agg(F.min("label").alias("label"))
         new = members.join(art, "article_id").groupBy("symbol").agg(F.min("label").alias("label"))
         new = labels.join(new.withColumnRenamed("label", "_n"), "symbol", "left").select(
-            "symbol", F.least(F.col("label"), F.coalesce(F.col("_n"), F.col("label"))).alias("label"))
-        new = new.checkpoint()
+            "symbol", F.least(F.col("label"), F.coalesce(F.col("_n"), F.col("label"))).alias("label")).checkpoint()
+        new = new.join(new.select(F.col("symbol").alias("label"), F.col("label").alias("_first")), "label").select(
+            "symbol", F.col("_first").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "symbol").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -78,7 +78,7 @@ def news_backtest(news: DataFrame, trades: DataFrame, hold_minutes: int = 60) ->
     of = lambda role, column: F.max(F.when(F.col("pid.role") == role, F.col(column)))
     moves = asof_trades(points, trades).groupBy(F.col("pid.article_id").alias("article_id"), F.col("pid.symbol").alias("symbol")).agg(
         of("published", "prev_price").alias("before"), of("known", "next_us").alias("entry_us"), of("known", "next_price").alias("entry"))
-    moves = moves.where((F.col("before") > 0) & (F.col("entry") > 0) & (F.col("before") != F.col("entry")))
+    moves = moves.where((F.col("before") > 0) & (F.col("entry") > 0) & (F.col("before") != F.col("entry"))).checkpoint()
     exits = asof_trades(
         moves.select(F.struct("article_id", "before", "entry", "entry_us").alias("pid"), "symbol",
                      (F.col("entry_us") + hold_minutes * MICROS_PER_MINUTE).alias("q_us")), trades, ("prev",))

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from tickframe.functions.decimals import units, vwap_from_sums
 from tickframe.functions.time import (
     MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, at_or_after, bar_start, before, ceil_hour, epoch_us,
-    instant_us, utc_date,
+    floor_us, instant_us, utc_date,
 )
-from tickframe.operators.bars import bar_aggregates
+from tickframe.operators.bars import bar_aggregates, trade_order
 from tickframe.schemas import PRICE, VOLUME
 
 
@@ -155,39 +155,47 @@ def news_freshness(news: DataFrame, late_after_s: int = 1800, accuracy: int = 10
                       F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p95_s"))
 
 
+# Steps of time in which trades can be summed up before they meet bars: hours, five minutes, minutes and so on.
+_STEPS_US = (60 * MICROS_PER_MINUTE, 5 * MICROS_PER_MINUTE, MICROS_PER_MINUTE, 1_000_000, 1_000, 1)
+
+
 def stale_bars(history: DataFrame, trades: DataFrame) -> DataFrame:
     """Stored bars that differ from a recomputation over the trades of their own interval.
 
-    Stored bars are unique by (symbol, window_start, window_end). Each is
-    matched to trades with an equi-join on (symbol, time bucket) plus its
-    exact ``[window_start, window_end)`` range, buckets being
-    as wide as the widest stored bar; the trade scan is limited to the stored
+    Stored bars are unique by (symbol, window_start, window_end). Trades are
+    first summed up in the widest steps of time that no stored bar begins or
+    ends within (whole bars, if all have the usual length), which combines
+    them before any shuffle. Each bar is then matched to its steps with an
+    equi-join on (symbol, time bucket) plus its exact range, buckets being as
+    wide as the widest stored bar; the trade scan is limited to the stored
     bars' time span by literal bounds that reach the Parquet reader.
     """
     keys = ["symbol", "window_start", "window_end"]
     rows = history.withColumns({"_s": epoch_us("window_start"), "_e": epoch_us("window_end")})
-    span = rows.agg(F.max(F.col("_e") - F.col("_s")).alias("w"), F.min("_s").alias("lo"), F.max("_e").alias("hi")).first()
+    span = rows.agg(F.max(F.col("_e") - F.col("_s")).alias("w"), F.min("_s").alias("lo"), F.max("_e").alias("hi"),
+                    *[F.bool_and((F.col("_s") % s == 0) & (F.col("_e") % s == 0)).alias(str(s)) for s in _STEPS_US]).first()
     width = max(int(span["w"] or 1), 1)
+    step = next(s for s in _STEPS_US if span[str(s)] is not False)
     lo, hi = span["lo"], span["hi"]
     t = trades
     if lo is not None:
         t = trades.where(at_or_after("trade_timestamp", lo) & before("trade_timestamp", hi))
-    t = t.select(F.col("symbol").alias("_tsym"), "price", "volume", "trade_timestamp",
-                 epoch_us("trade_timestamp").alias("_us"))
+    t = t.groupBy(F.col("symbol").alias("_tsym"), floor_us(epoch_us("trade_timestamp"), step).alias("_us")).agg(
+        F.min(trade_order()).alias("_first"), F.max(trade_order()).alias("_last"), *bar_aggregates("_"))
     t = t.withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
     spans = rows.select(*keys, "_s", "_e").withColumn(
         "_b", F.explode(F.sequence(F.floor(F.col("_s") / F.lit(width)).cast("long"),
                                    F.floor((F.col("_e") - 1) / F.lit(width)).cast("long"))))
     pairs = spans.join(t, (spans["symbol"] == t["_tsym"]) & (spans["_b"] == t["_b"])
                        & (t["_us"] >= spans["_s"]) & (t["_us"] < spans["_e"]))
-    fresh = pairs.groupBy(*keys).agg(*bar_aggregates("fresh_")).select(
-        *keys,
-        F.col("fresh_open_price").cast(PRICE).alias("fresh_open_price"),
-        F.col("fresh_close_price").cast(PRICE).alias("fresh_close_price"),
-        F.col("fresh_high_price").cast(PRICE).alias("fresh_high_price"),
-        F.col("fresh_low_price").cast(PRICE).alias("fresh_low_price"),
-        "fresh_total_volume", "fresh_trade_count",
-        vwap_from_sums(F.col("fresh__notional_u"), F.col("fresh__volume_u")).alias("fresh_vwap"))
+    fresh = pairs.groupBy(*keys).agg(
+        F.min("_first")["price"].cast(PRICE).alias("fresh_open_price"),
+        F.max("_last")["price"].cast(PRICE).alias("fresh_close_price"),
+        F.max("_high_price").cast(PRICE).alias("fresh_high_price"),
+        F.min("_low_price").cast(PRICE).alias("fresh_low_price"),
+        F.sum("_total_volume").cast(VOLUME).alias("fresh_total_volume"),
+        F.sum("_trade_count").alias("fresh_trade_count"),
+        vwap_from_sums(F.sum("__notional_u"), F.sum("__volume_u")).alias("fresh_vwap"))
     both = rows.join(fresh, keys, "left").withColumn(
         "fresh_trade_count", F.coalesce(F.col("fresh_trade_count"), F.lit(0).cast("long")))
     compared = ["open_price", "close_price", "high_price", "low_price", "total_volume", "trade_count", "vwap"]

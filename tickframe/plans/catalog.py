@@ -113,6 +113,8 @@ JOBS.update({
     "overnight_gaps": market.overnight_gaps,
     "reaction_training_set": market.reaction_training_set,
     "misfiled_articles": market.misfiled_articles,
+    "news_sentiment": market.news_sentiment,
+    "news_tone_returns": market.news_tone_returns,
     "news_backtest": market.news_backtest,
     "news_volume_surprise": market.news_volume_surprise,
     "market_adjusted_reactions": market.market_adjusted_reactions,

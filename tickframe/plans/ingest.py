@@ -108,7 +108,7 @@ def ingest_trade_frames(spark: SparkSession, frames: DataFrame, stored: DataFram
     days = [r[0] for r in first.select("day").distinct().collect()]  # calendar days with trades in this batch
     own_trades = lambda: read_written(spark, store_path, TRADE_STORE).where((F.col("batch") != batch_label) & F.col("day").isin(days))
     own = own_trades()
-    if _correct_earlier_arrivals(first, own, store_path):
+    if path_exists(spark, store_path) and _correct_earlier_arrivals(first, own, store_path):
         own = own_trades()  # the rewrite replaced files of earlier batches; list them again
     new = TI.new_trades(first, stored.select(*TI.TRADE_KEY).unionByName(own.select(*TI.TRADE_KEY)), keep=["received_at", "frame_seq", "pos", "day"])
     new = new.withColumn("ingested_at", instant_lit(run_time)).withColumn("batch", F.lit(batch_label)).select(*TRADE_STORE.fieldNames())

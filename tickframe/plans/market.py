@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import article_subjects as AS
+from tickframe.operators import article_tone as AT
 from tickframe.operators import bars as B
 from tickframe.operators import daily as D
 from tickframe.operators import news_studies as NS
@@ -159,6 +160,7 @@ def syndicated_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def headline_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickframe.operators import news_analytics as NA
 
+    checkpoint_dir(spark)
     return NA.headline_near_duplicates(_news(spark, tables_dir), 0.9, 24)
 
 
@@ -214,6 +216,7 @@ def overnight_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def news_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily results of following the first move after each article for an hour."""
+    checkpoint_dir(spark)
     return NS.news_backtest(_news(spark, tables_dir), _trades(spark, tables_dir), 60)
 
 
@@ -240,6 +243,19 @@ def reaction_training_set(spark: SparkSession, tables_dir: str, horizon_minutes:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def news_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good or bad each article is for its company, written as a table, beside the return of the hour after it."""
+    rows = AT.news_sentiment(_news(spark, tables_dir), _trades(spark, tables_dir), 60)
+    path = scratch_path(spark, "news_sentiment")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def news_tone_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean return in the hour after articles, by their tone."""
+    return AT.tone_returns(news_sentiment(spark, tables_dir))
+
+
 def misfiled_articles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every article with the company its text is about; the learned ``model`` and its ``quality`` are stored under ``root``."""
     articles = AS.with_words(_news(spark, tables_dir))
