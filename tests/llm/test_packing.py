@@ -42,6 +42,19 @@ def test_exact_pairs_do_not_hide_other_fillings():
         assert sum((Counter({x: content.count(x) * times for x in content}) for content, times in plan), Counter()) == Counter(items)
 
 
+def test_sequences_cut_into_pieces_are_found_again():
+    rng = random.Random(5)
+    for n, parts, least in ((200, 3, 520), (2000, 3, 520), (2000, 4, 300)):
+        items = Counter()
+        for _ in range(n):
+            cuts = sorted(rng.randint(0, 2048 - parts * least) for _ in range(parts - 1))
+            items.update(b - a + least for a, b in zip([0, *cuts], [*cuts, 2048 - parts * least]))
+        plan = packing.plan_bins(items, 2048)
+        assert sum((Counter({x: content.count(x) * times for x in content}) for content, times in plan), Counter()) == items
+        assert all(sum(content) <= 2048 for content, _ in plan)
+        assert sum(times for _, times in plan) <= n * 1.001
+
+
 def test_a_packing_above_the_bound_is_reported(caplog):
     packing.plan_bins({5: 4}, 10)
     assert not caplog.records

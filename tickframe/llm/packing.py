@@ -6,15 +6,18 @@ per length however many documents there are. The plan is found by bin
 completion: take the largest length left, list the undominated ways to fill
 the room beside it, apply the tightest to as many sequences as the counts
 allow, and backtrack while the waste bound leaves room for a better plan. The
-first descent is the best-fit packing and serves as the incumbent. Documents
-are then placed by their rank among those of equal length.
+first descent is the best-fit packing and serves as the incumbent. If the best
+plan found is still above the lower bound, exchanges between sequences bring
+their free room together until whole sequences become empty. Documents are
+then placed by their rank among those of equal length.
 """
 
 from __future__ import annotations
 
 import logging
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
@@ -155,6 +158,85 @@ def fillings(counts: np.ndarray, room: int, width: int) -> Iterator[tuple[int, .
         yield None if known else filling
 
 
+class _Exchanges:
+    """A plan whose bins exchange items, so that free room gathers in few of them."""
+
+    def __init__(self, plan: Plan, capacity: int) -> None:
+        self.capacity, self.bins = capacity, 0
+        self.times: Counter[tuple[int, ...]] = Counter()
+        self.loose: dict[tuple[int, ...], int] = {}  # free room by content
+        self.full: dict[int, dict[tuple[int, ...], None]] = defaultdict(dict)  # full contents by item
+        for content, n in plan:
+            self._add(content, n)
+
+    def _add(self, content: tuple[int, ...] | list[int], n: int) -> None:
+        content = tuple(sorted(content))
+        if not content:
+            return
+        self.bins += n
+        self.times[content] += n
+        room = self.capacity - sum(content)
+        if not self.times[content]:
+            del self.times[content]
+            self.loose.pop(content, None)
+            for x in content:
+                self.full[x].pop(content, None)
+        elif room:
+            self.loose[content] = room
+        else:
+            for x in content:
+                self.full[x][content] = None
+
+    def exchange(self, a: tuple[int, ...], x: int, b: tuple[int, ...], y: int) -> None:
+        """Give every ``a`` item ``y`` of a ``b`` for its item ``x``, or for nothing if ``x`` is 0."""
+        n = self.times[a] // 2 if a == b else min(self.times[a], self.times[b])
+        for content, given, taken in ((a, x, y), (b, y, x)):
+            rest = list(content)
+            if given:
+                rest.remove(given)
+            self._add(content, -n)
+            self._add(rest + [taken] if taken else rest, n)
+
+    def gathering(self, b: tuple[int, ...]) -> tuple | None:
+        """The exchange that moves the most free room to ``b`` from a bin that is fuller afterwards than ``b`` was."""
+        best, room = None, self.loose[b]
+        for a, free in self.loose.items():
+            if a == b and self.times[a] < 2:
+                continue
+            for x in (0, *a):
+                for y in b:
+                    moved = y - x
+                    gain = moved * (moved + room - free)
+                    if 0 < moved <= free and gain > 0 and (best is None or gain > best[0]):
+                        best = (gain, a, x, b, y)
+        return best and best[1:]
+
+
+def gather_room(plan: Plan, capacity: int, goal: int, max_moves: int = 10_000) -> Plan:
+    """``plan`` with as many bins or fewer, after up to ``max_moves`` exchanges of items between its bins.
+
+    Free room is moved to the emptiest bin, or else to any other. Where no
+    exchange gathers more of it, a bin swaps its room with a full one, which
+    opens new ways. Ends at ``goal`` bins.
+    """
+    state, rng = _Exchanges(plan, capacity), random.Random(0)
+    for _ in range(max_moves):
+        if state.bins <= goal or not state.loose:
+            break
+        emptiest = max(state.loose, key=lambda c: (state.loose[c], c))
+        if found := state.gathering(emptiest) or state.gathering(rng.choice(list(state.loose))):
+            state.exchange(*found)
+            continue
+        others = [c for c in state.loose if c != emptiest]
+        if not others:
+            break
+        a = rng.choice(others)
+        if ways := [(x, x + state.loose[a]) for x in a if state.full.get(x + state.loose[a])]:
+            x, y = rng.choice(ways)
+            state.exchange(a, x, rng.choice(list(state.full[y])), y)
+    return list(state.times.items())
+
+
 @dataclass
 class _Partial:
     """A plan for some of the items, and the ways to go on that have not been tried."""
@@ -178,8 +260,9 @@ def plan_bins(lengths: dict[int, int], capacity: int, width: int = 2, max_steps:
     at each point, the last points first. As many steps again try the other
     fillings, plans with the fewest departures from the most promising ones
     and the earliest points first. The search ends sooner when the lower bound
-    is reached or nothing is left that could beat the incumbent. A packing
-    above the lower bound is logged: it may use more bins than needed.
+    is reached or nothing is left that could beat the incumbent. ``gather_room``
+    then improves a plan that the search could not prove best. A packing above
+    the lower bound is logged: it may use more bins than needed.
     """
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in lengths.items():
@@ -235,13 +318,16 @@ def plan_bins(lengths: dict[int, int], capacity: int, width: int = 2, max_steps:
             after[x] -= times
         partial.tried += 1
         enter(after, partial.bins + times, (content, times, partial.plan), partial.depth + 1, partial.misses + partial.tried - 1)
-    if best_bins > goal:
-        _LOG.warning("The packing found uses %d sequences; the lower bound is %d.", best_bins, goal)
     out: Plan = []
     while best:
         content, times, best = best
         out.append((content, times))
-    return out[::-1]
+    out.reverse()
+    if best_bins > goal and (stack or later):
+        out = gather_room(out, capacity, goal)
+    if (used := sum(times for _, times in out)) > goal:
+        _LOG.warning("The packing found uses %d sequences; the lower bound is %d.", used, goal)
+    return out
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, id_column: str = "id") -> DataFrame:
