@@ -45,14 +45,6 @@ def bar_start(ts: Column | str, minutes: int) -> Column:
     return F.timestamp_micros(bar_start_us(ts, minutes))
 
 
-def plus_minutes(ts: Column | str, minutes: int) -> Column:
-    return F.timestamp_micros(epoch_us(ts) + F.lit(minutes * MICROS_PER_MINUTE))
-
-
-def floor_hour(ts: Column | str) -> Column:
-    return F.timestamp_micros(floor_us(epoch_us(ts), MICROS_PER_HOUR))
-
-
 def ceil_hour(ts: Column | str) -> Column:
     """Round up to a whole hour; whole hours stay unchanged."""
     us = epoch_us(ts)

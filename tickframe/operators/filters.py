@@ -37,8 +37,3 @@ def lookback(df: DataFrame, col: str, as_of: datetime | str, minutes: int, align
 def stamp(df: DataFrame, col: str, as_of: datetime | str) -> DataFrame:
     """Add an ``ingested_at`` or ``created_at`` column holding the run's instant."""
     return df.withColumn(col, instant_lit(as_of))
-
-
-def newest_first(df: DataFrame, col: str = "published_at") -> DataFrame:
-    """Order for display, newest first."""
-    return df.orderBy(F.desc(col))

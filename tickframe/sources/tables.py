@@ -26,13 +26,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_table_since(spark: SparkSession, tables_dir: str, name: str, column: str, since_us: int) -> DataFrame:
-    """Scan of a table restricted to ``column >= since``; the bound reaches the Parquet reader."""
-    from tickframe.functions.time import at_or_after
-
-    return read_table(spark, tables_dir, name).where(at_or_after(column, since_us))
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,12 +48,6 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
-def read_trade_frames(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Landed trade frames with the explicit envelope schema."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(TABLE_SCHEMAS["trade_frames"]).parquet(path)
-
-
 def read_news_responses(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Landed news responses with the explicit envelope schema."""
     reader = spark.readStream if streaming else spark.read
