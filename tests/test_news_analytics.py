@@ -138,3 +138,8 @@ def test_category_reactions(spark, articles):
             assert math.isclose(r.mean_price_change_pct, sum(pc) / len(pc), rel_tol=1e-9, abs_tol=1e-12)
         if vc:
             assert math.isclose(r.mean_volume_change_pct, sum(vc) / len(vc), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_near_duplicate_candidates_are_judged_where_they_meet(spark, small_dir):
+    plan = market.headline_near_duplicates(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert any("Join" in line and "array_union" in line for line in plan.splitlines())
