@@ -16,6 +16,7 @@ from tickframe.operators import bars as B
 from tickframe.operators import reactions as R
 from tickframe.plans import ingest, market, streams
 from tickframe.sources.tables import read_table
+from tickframe.streaming import early
 from tickframe.streaming.stopping import allow_streams
 
 
@@ -155,3 +156,10 @@ def test_early_results_equal_the_final_ones_once_the_watermark_has_passed(spark,
     seen = min(last_trade, last_news) - delay
     assert set(found) <= set(want) and len(found) == len(set(found))
     assert {r for r in want if r[2] + timedelta(minutes=75) < seen} <= set(found)
+
+
+def test_articles_meet_trades_hour_by_hour_in_early_reactions(spark, small_dir):
+    news, trades = (read_table(spark, small_dir, name) for name in ("news_articles", "trade_ticks"))
+    plan = early.early_reactions(news, trades)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and all("_near_hour" in line.split("]")[0] for line in joins)
