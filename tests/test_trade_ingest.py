@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 import feed_model as M
+from tickframe.functions import joins
 from tickframe.plans import ingest
 
 DIRS = ["sf0.01", "odd"]
@@ -125,3 +126,11 @@ def test_conflicting_copies(spark, tables):
     got = {(r.symbol, r.trade_timestamp, r.price, r.volume, r.copies, r.variants, tuple(r.stored_conditions))
            for r in ingest.conflicting_trade_copies(spark, d).collect()}
     assert got == want
+
+
+def test_frames_are_spread_by_the_text_they_hold(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PARSE_TEXT_BYTES", 10_000)
+    frames = spark.range(2000).selectExpr("id as frame_seq", "repeat('x', 100) as payload").coalesce(1)
+    parts = joins.spread(frames, "payload", "frame_seq")
+    assert parts.rdd.getNumPartitions() == max(20, spark.sparkContext.defaultParallelism)
+    assert parts.count() == 2000
