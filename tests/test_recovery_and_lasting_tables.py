@@ -1,7 +1,8 @@
 """Repairs of the trade store and hourly runs on lasting tables continue from what earlier runs left."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,28 @@ def test_repeated_runs_on_lasting_tables_change_nothing(spark, small_dir, tmp_pa
     assert rows() == first
 
 
+def test_hourly_runs_share_sums_of_the_trades_they_see(spark, tmp_path):
+    curation.checkpoint_dir(spark)
+    start = datetime(2026, 3, 4, 12, tzinfo=timezone.utc)
+    stored_after = [timedelta(seconds=5), timedelta(hours=1), timedelta(hours=3, minutes=30), None]
+    rows = [("AB"[i % 2], Decimal(100 + i * 37 % 11), Decimal(i % 5), at := start + timedelta(minutes=7 * (i // 3) - 1440 * (i % 4)), wait and at + wait)
+            for i in range(240) for wait in [stored_after[i * 7 % 4]]]
+    rows.append(("A", Decimal(99), Decimal(1), start + timedelta(hours=2), start + timedelta(hours=3)))  # stored as a run begins
+    trades = spark.createDataFrame(rows, "symbol string, price decimal(12,4), volume decimal(18,4), trade_timestamp timestamp, ingested_at timestamp")
+    news = spark.createDataFrame([(1, "A", "made up", start)], "article_id long, symbol string, headline string, published_at timestamp")
+    trades.write.parquet(str(tmp_path / "trades"))
+    trades = spark.read.parquet(str(tmp_path / "trades"))
+    sums = curation.run_sums(trades, start + timedelta(hours=2), start + timedelta(hours=4), bar_minutes=7)
+    for hour in (2, 3, 4):
+        as_of = start + timedelta(hours=hour)
+        seen = trades.where(F.col("ingested_at") <= F.lit(as_of))
+        for shared, own in [(sums.recent_bars(as_of), curation.recent_bars(seen, as_of, bar_minutes=7)),
+                            (sums.recent_daily(news, as_of), curation.recent_daily(seen, news, as_of))]:
+            assert shared.columns == own.columns and [t for _, t in shared.dtypes] == [t for _, t in own.dtypes]
+            assert sorted(map(str, shared.collect())) == sorted(map(str, own.collect())) != []
+            assert not shared.inputFiles() or not any("trades" in f for f in shared.inputFiles())  # the trades aren't read again
+
+
 def test_decoded_numbers_are_as_written(spark):
     payload = r'{"type":"trade","data":[{"s":"A\"1","p":12.50,"v":1e2,"t":-0.10,"c":["1","2"]},{"s":"#7","p":"#7","v":7,"t":null}]}'
     frames = spark.createDataFrame([(1, datetime(2026, 3, 2), payload)], "frame_seq long, received_at timestamp, payload string")
