@@ -6,8 +6,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from tickframe.functions import joins
 from tickframe.operators import bars as B
 from tickframe.operators import reactions as R
+from tickframe.operators import trade_ingest as TI
 from tickframe.plans import ingest, streams
 from tickframe.schemas import BARS, REACTIONS, TRADES
 from tickframe.sources.sinks import read_written
@@ -146,3 +148,20 @@ def test_trade_stream_earlier_copy_landing_later_wins(spark, work):
     run(P.trade_ingest_stream(spark, read_table_stream(spark, work, "trade_frames", 1), base, out, ck, drain=True))
     rows = read_written(spark, f"{out}/trades", TRADES).collect()
     assert [list(r.conditions) for r in rows] == [["early"]]
+
+
+def test_trade_ingestion_spreads_its_shuffles_over_more_tasks_for_more_rows(spark, small_dir, work, monkeypatch):
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts, new_trades = [], TI.new_trades
+
+    def recorded(deduped, *args, **kwargs):
+        parts.append(int(deduped.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return new_trades(deduped, *args, **kwargs)
+
+    monkeypatch.setattr(TI, "new_trades", recorded)
+    monkeypatch.setattr(joins, "SHUFFLE_ROWS", 500)
+    stored = read_table(spark, small_dir, "trade_ticks")
+    run(P.trade_ingest_stream(spark, read_table_stream(spark, small_dir, "trade_frames"), stored, f"{work}/out", f"{work}/ck", drain=True))
+    ingest.trade_ingest_batch(spark, small_dir)
+    assert len(parts) == 2 and min(parts) >= stored.count() / 500 > configured
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == configured
