@@ -36,6 +36,8 @@ def refined_eigenvectors(matrix: np.ndarray, rounds: int = 20) -> tuple[np.ndarr
     for _ in range(rounds):
         skew = unit - x.T @ x
         image = x.T @ a @ x
+        # Rounding that differs between the halves would, over a narrow gap, tilt the vectors towards each other.
+        image = (image + image.T) / 2
         values = np.diag(image) / (1 - np.diag(skew))
         order = np.argsort(-values, kind="stable")
         x, values, skew, image = x[:, order], values[order], skew[np.ix_(order, order)], image[np.ix_(order, order)]
